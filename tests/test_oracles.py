@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from opinio.plans import batch, dashboard, insights, profiling
+from opinio.plans import batch, dashboard, events, insights, profiling
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -52,6 +52,13 @@ CASES = {
     "product_rating_stats": (insights.product_rating_stats, insights.PRODUCT_RATING_STATS_SQL),
     "product_scorecard": (insights.product_scorecard, insights.PRODUCT_SCORECARD_SQL),
     "reviewer_activity": (insights.reviewer_activity, insights.REVIEWER_ACTIVITY_SQL),
+    "parse_event_bodies": (events.parse_event_bodies, events.PARSE_EVENT_BODIES_SQL),
+    "landed_file_times": (events.landed_file_times, events.LANDED_FILE_TIMES_SQL),
+    "event_reception_per_second": (events.event_reception_per_second,
+                                   events.EVENT_RECEPTION_PER_SECOND_SQL),
+    "events_after_mark": (events.events_after_mark, events.EVENTS_AFTER_MARK_SQL),
+    "events_dropped_by_mark": (events.events_dropped_by_mark, events.EVENTS_DROPPED_BY_MARK_SQL),
+    "dedupe_event_batch": (events.dedupe_event_batch, events.DEDUPE_EVENT_BATCH_SQL),
 }
 
 
