@@ -83,3 +83,40 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    When the package is installed on the executors (or passed with
+    ``--py-files``) workers already import it; otherwise it is zipped once
+    per driver process and added with ``addPyFile``, which Spark serves to
+    every executor.
+    """
+    import importlib.util
+    import tempfile
+    import zipfile
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    name = os.path.basename(pkg_dir)
+    spec = importlib.util.find_spec(name)
+    if spec is None:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            if "__pycache__" in folder:
+                continue
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from opinio.plans import batch, dashboard, events, insights, profiling
+from opinio.plans import batch, dashboard, events, insights, profiling, scoring
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -59,6 +59,8 @@ CASES = {
     "events_after_mark": (events.events_after_mark, events.EVENTS_AFTER_MARK_SQL),
     "events_dropped_by_mark": (events.events_dropped_by_mark, events.EVENTS_DROPPED_BY_MARK_SQL),
     "dedupe_event_batch": (events.dedupe_event_batch, events.DEDUPE_EVENT_BATCH_SQL),
+    "sentiment_batches": (scoring.sentiment_batches, scoring.SENTIMENT_BATCHES_SQL),
+    "build_problem_prompts": (scoring.build_problem_prompts, scoring.BUILD_PROBLEM_PROMPTS_SQL),
 }
 
 
