@@ -13,6 +13,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinio.session import new_run_folder, prepare_session
 
@@ -106,12 +107,30 @@ class TableStore:
             raise ValueError(f"append to {table}: missing columns {sorted(missing)}")
         df.select(*target).write.insertInto(self.qualified(table))
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace exactly the partitions present in ``df`` (idempotent replay)."""
-        target = self.columns(table)
-        (df.select(*target).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.qualified(table)))
+    def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> None:
+        """Replace exactly the partition ``column = value`` with the rows of ``df``.
+
+        A static partition overwrite touches no other partition, so writing
+        the same micro-batch again replaces its own rows and nothing else.
+        """
+        target = [c for c in self.columns(table) if c != column]
+        view = f"_opinio_part_{uuid.uuid4().hex[:12]}"
+        df.select(*target).createOrReplaceTempView(view)
+        literal = value if isinstance(value, int) else "'" + str(value).replace("'", "\\'") + "'"
+        session = df.sparkSession
+        try:
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (`{column}` = {literal}) "
+                f"SELECT {', '.join(f'`{c}`' for c in target)} FROM {view}")
+        finally:
+            session.catalog.dropTempView(view)
+
+    def write_partition(self, df: DataFrame, table: str, column: str, value) -> None:
+        """Create the table partitioned by ``column`` if needed, then replace one partition."""
+        if not self.exists(table):
+            empty = df.limit(0).withColumn(column, F.lit(value))
+            self.create(empty, table, partition_by=[column])
+        self.overwrite_partition(df.drop(column) if column in df.columns else df, table, column, value)
 
     def set_comment(self, table: str, comment: str) -> None:
         text = comment.replace("\\", "\\\\").replace("'", "\\'")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from opinio.plans import batch, dashboard, events, insights, profiling, scoring
+from opinio.plans import batch, dashboard, events, insights, profiling, scoring, streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -61,6 +61,12 @@ CASES = {
     "dedupe_event_batch": (events.dedupe_event_batch, events.DEDUPE_EVENT_BATCH_SQL),
     "sentiment_batches": (scoring.sentiment_batches, scoring.SENTIMENT_BATCHES_SQL),
     "build_problem_prompts": (scoring.build_problem_prompts, scoring.BUILD_PROBLEM_PROMPTS_SQL),
+    "capture_review_events": (streams.capture_review_events, streams.CAPTURE_REVIEW_EVENTS_SQL),
+    "dedupe_event_stream": (streams.dedupe_event_stream, streams.DEDUPE_EVENT_STREAM_SQL),
+    "event_volume_per_minute": (streams.event_volume_per_minute,
+                                streams.EVENT_VOLUME_PER_MINUTE_SQL),
+    "stream_category_summary": (streams.stream_category_summary,
+                                streams.STREAM_CATEGORY_SUMMARY_SQL),
 }
 
 
