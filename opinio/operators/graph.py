@@ -43,6 +43,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(out)
 
 
+def _is_min_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star centred on its least node.
+
+    That is the fixed point of both rewriting steps: each edge links a node
+    to its least neighbour, and that neighbour has no smaller neighbour.
+    """
+    m = _least_neighbour(edges)
+    down = edges.where(F.col("y") < F.col("x")).join(m, "x")
+    centre = m.select(F.col("x").alias("y"), F.col("m").alias("my"))
+    bad = down.join(centre, "y").where((F.col("y") != F.col("m")) | (F.col("my") != F.col("y")))
+    return bad.isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the least node of its component.
 
@@ -52,11 +65,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _symmetric(edges.select("x", "y")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if unchanged:
+        if _is_min_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
     labels = _least_neighbour(current).select(F.col("x").alias("node"), F.col("m").alias("group_id"))

@@ -37,6 +37,16 @@ def load_reviews_table(store: TableStore, raw: DataFrame, table: str = "reviews"
     return store.create(rows, table, partition_by=[LOAD_ID])
 
 
+def load_numbered_reviews_table(store: TableStore, raw: DataFrame, table: str = "reviews",
+                                load_id: str = "batch-load") -> DataFrame:
+    """Load raw review records and number them in a single write."""
+    if "source_file" not in raw.columns:
+        raw = with_source_file(raw)
+    rows = numbered(conform_reviews(raw, keep=("source_file",)))
+    rows = rows.select(*NUMBERED_COLUMNS, "source_file").withColumn(LOAD_ID, F.lit(load_id))
+    return store.create(rows, table, partition_by=[LOAD_ID])
+
+
 def load_catalog_table(store: TableStore, raw: DataFrame, table: str = "products_metadata",
                        detail_keys: list[str] | None = None) -> DataFrame:
     """Store raw product records with expanded details and cleaned names."""
@@ -119,9 +129,13 @@ def join_reviews_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build ``summary_score_reviews``: monthly rating statistics per category."""
+    """Build ``summary_score_reviews``: monthly rating statistics per category.
+
+    The summary reads the stored reviews and catalog directly; the wide
+    joined table is not needed for it and is dropped if an earlier run left
+    one behind.
+    """
     store = prepared_store(spark, data_dir, "category_summary")
-    join_reviews_table(store)
     return summarize_table(store)
 
 

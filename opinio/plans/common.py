@@ -30,11 +30,14 @@ def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_store(spark: SparkSession, data_dir: str, label: str,
                    catalog: bool = True) -> TableStore:
-    """A fresh store holding numbered ``reviews`` and, optionally, ``products_metadata``."""
-    from opinio.plans.batch import load_catalog_table, load_reviews_table, number_reviews_table
+    """A fresh store holding numbered ``reviews`` and, optionally, ``products_metadata``.
+
+    The reviews are loaded and numbered in one write; the stored table is
+    the same as loading first and numbering in place.
+    """
+    from opinio.plans.batch import load_catalog_table, load_numbered_reviews_table
     store = TableStore.fresh(spark, label)
-    load_reviews_table(store, source(spark, data_dir, "reviews"))
-    number_reviews_table(store)
+    load_numbered_reviews_table(store, source(spark, data_dir, "reviews"))
     if catalog:
         load_catalog_table(store, source(spark, data_dir, "products"))
     return store

@@ -54,8 +54,8 @@ def event_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and late events per enqueue minute and broker partition."""
     store = TableStore.fresh(spark, "event_volume")
     ckpt = store.path_for("_checkpoints/volume")
-    run_until_caught_up(dedupe.volume_stream(store, _events(spark, data_dir), ckpt))
-    return dedupe.minute_volume(store)
+    run_until_caught_up(dedupe.dedupe_stream(store, _events(spark, data_dir), ckpt))
+    return dedupe.minute_volume(dedupe.distinct_events(store))
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,10 @@ def scan_landing(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("body")))
 
 
+# Headed RFC 4180 CSV: quotes doubled inside quoted fields, NULL as an empty
+# field, an empty string as "".
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""', "dateFormat": "yyyy-MM-dd"}
+               "dateFormat": "yyyy-MM-dd"}
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
@@ -69,9 +71,21 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> s
     return path
 
 
+# Marks a quoted empty field while reading, so it can be told from NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_summary_csv(spark: SparkSession, path: str,
                      schema: T.StructType = SUMMARY_SCHEMA) -> DataFrame:
-    """Read the exported summary CSV back with declared types."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST")
-            .csv(path))
+    """Read the exported summary CSV back with declared types.
+
+    An empty field is NULL and a quoted empty field an empty string.
+    """
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+          .option("emptyValue", _EMPTY_MARK)
+          .option("multiLine", "true").option("mode", "FAILFAST")
+          .csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields]
+    return df.select(*cols)

@@ -83,12 +83,14 @@ class TableStore:
         table is dropped and the staging table renamed.
         """
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-        self.create(df, staging, comment=comment, partition_by=partition_by)
+        self.create(df, staging, partition_by=partition_by)
         self.drop(table)
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
         if partition_by:
             # The rename moves the files; the catalog relearns the partitions.
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+        if comment is not None:
+            self.set_comment(table, comment)
         return self.read(table)
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
@@ -134,11 +136,10 @@ class TableStore:
 
     def set_comment(self, table: str, comment: str) -> None:
         text = comment.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('comment' = '{text}')")
+        self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS '{text}'")
 
     def comment(self, table: str) -> str | None:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('comment')").collect()
-        return rows[0]["value"] if rows else None
+        return self.spark.catalog.getTable(f"{self.database}.{table}").description
 
     def drop(self, table: str) -> None:
         """Drop a stored table, or a temporary view of that name."""

@@ -1,88 +1,52 @@
 """One row per event from an at-least-once delivery stream.
 
-A keyed state per ``(partition_id, event_seq)`` keeps the event's first
-delivery and its delivery count. State expires 15 minutes (event time)
-after the first delivery, which bounds it by the event rate rather than by
-the stream's length. Each micro-batch emits the events it touched; the
-emitted rows go to a changelog table partitioned by micro-batch, which a
-replay overwrites, so the final view never counts a delivery twice.
+Deliveries of one event share ``(partition_id, event_seq, enqueued_at)``.
+A streaming aggregation over that key keeps the earliest delivery, its
+body and the delivery count, entirely in the JVM. The watermark is on
+``enqueued_at`` with a delay covering the longest delivery lag, so late
+first deliveries are still counted and state is evicted once no delivery
+of the event can arrive any more; state is bounded by the event rate times
+that delay, not by the stream's length.
+
+Each micro-batch emits the events it touched (update mode) into a changelog
+table partition named by the micro-batch ID; a replay overwrites its own
+partition, so the latest row per event never counts a delivery twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from opinio.session import ship_package
 from opinio.sources.tables import TableStore
 
-STATE_SCHEMA = "enqueued_us BIGINT, first_us BIGINT, body STRING, deliveries BIGINT"
-TRACKED_SCHEMA = ("partition_id INT, event_seq BIGINT, enqueued_us BIGINT, first_us BIGINT, "
-                  "body STRING, deliveries BIGINT, is_new BOOLEAN")
-
-
-def _micros(series: pd.Series) -> pd.Series:
-    s = pd.to_datetime(series)
-    if getattr(s.dt, "tz", None) is not None:
-        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-    return s.astype("datetime64[us]").astype("int64")
-
-
-def _tracker(retention_ms: int):
-    def track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        received = _micros(rows["received_at"])
-        first = int(received.idxmin())
-        cand = (int(_micros(rows["enqueued_at"]).iloc[first]), int(received.iloc[first]),
-                rows["body"].iloc[first])
-        if state.exists:
-            enq, first_us, body, n = state.get
-            is_new = False
-            if cand[1] < first_us:
-                enq, first_us, body = cand
-        else:
-            (enq, first_us, body), n, is_new = cand, 0, True
-        n += len(rows)
-        state.update((enq, first_us, body, n))
-        state.setTimeoutTimestamp(first_us // 1000 + retention_ms)
-        yield pd.DataFrame({"partition_id": [key[0]], "event_seq": [key[1]],
-                            "enqueued_us": [enq], "first_us": [first_us], "body": [body],
-                            "deliveries": [n], "is_new": [is_new]})
-    return track
-
-
-def tracked_events(events: DataFrame, retention: str = "15 minutes",
-                   retention_ms: int = 15 * 60 * 1000) -> DataFrame:
-    """Per micro-batch, the current first delivery and count of each touched event."""
-    ship_package(events.sparkSession)
-    return (events.withWatermark("received_at", retention)
-            .groupBy("partition_id", "event_seq")
-            .applyInPandasWithState(_tracker(retention_ms), TRACKED_SCHEMA, STATE_SCHEMA,
-                                    "update", GroupStateTimeout.EventTimeTimeout))
-
-
-def _to_ts(col: str):
-    return F.timestamp_micros(F.col(col))
+# Longest time between enqueue and any delivery that the state must cover.
+MAX_DELIVERY_LAG = "4 days"
+
+
+def event_state(events: DataFrame, max_delivery_lag: str = MAX_DELIVERY_LAG) -> DataFrame:
+    """Per event: earliest delivery time, its body and the number of deliveries."""
+    first = F.min_by(F.struct("received_at", "body"), F.col("received_at"))
+    return (events.withWatermark("enqueued_at", max_delivery_lag)
+            .groupBy("partition_id", "event_seq", "enqueued_at")
+            .agg(first.alias("_first"), F.count(F.lit(1)).alias("deliveries"))
+            .select("partition_id", "event_seq", "enqueued_at",
+                    F.col("_first.received_at").alias("first_received_at"),
+                    F.col("_first.body").alias("body"), "deliveries"))
 
 
 def dedupe_stream(store: TableStore, events: DataFrame, checkpoint: str,
                   changelog: str = "event_first_delivery_log",
+                  max_delivery_lag: str = MAX_DELIVERY_LAG,
                   available_now: bool = True) -> StreamingQuery:
     """Start the dedupe stream; every micro-batch lands in its own changelog partition."""
-    tracked = tracked_events(events)
+    state = event_state(events, max_delivery_lag)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write_partition(batch, changelog, "batch_id", int(batch_id))
 
-    writer = (tracked.writeStream.foreachBatch(write)
+    writer = (state.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint).outputMode("update"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -90,43 +54,23 @@ def dedupe_stream(store: TableStore, events: DataFrame, checkpoint: str,
 
 
 def distinct_events(store: TableStore, changelog: str = "event_first_delivery_log") -> DataFrame:
-    """The latest state of every event: one row per (partition_id, event_seq)."""
+    """The latest row of every event: one row per (partition_id, event_seq).
+
+    Rows of one event are few (one per micro-batch that saw a delivery), so
+    the window partitions are small.
+    """
     log = store.read(changelog)
     latest = Window.partitionBy("partition_id", "event_seq").orderBy(
         F.col("deliveries").desc(), F.col("batch_id").desc())
     last = log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-    return last.select("partition_id", "event_seq", _to_ts("enqueued_us").alias("enqueued_at"),
-                       _to_ts("first_us").alias("first_received_at"), "body", "deliveries")
-
-
-def volume_stream(store: TableStore, events: DataFrame, checkpoint: str,
-                  counts: str = "event_minute_counts", late_after_s: int = 60,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start counting new events per (enqueue minute, partition) as they are first seen.
-
-    Each micro-batch writes the counts of the events it saw for the first
-    time into its own partition; the totals are their sum.
-    """
-    tracked = tracked_events(events)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("is_new"))
-        lag_us = F.col("first_us") - F.col("enqueued_us")
-        part = (fresh.groupBy(F.date_trunc("minute", _to_ts("enqueued_us")).alias("window_start"),
-                              "partition_id")
-                .agg(F.count(F.lit(1)).alias("events"),
-                     F.count_if(lag_us > F.lit(late_after_s * 1_000_000)).alias("late_events")))
-        store.write_partition(part, counts, "batch_id", int(batch_id))
-
-    writer = (tracked.writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint).outputMode("update"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return last.select("partition_id", "event_seq", "enqueued_at", "first_received_at",
+                       "body", "deliveries")
 
 
-def minute_volume(store: TableStore, counts: str = "event_minute_counts") -> DataFrame:
-    """Distinct events and late events per (enqueue minute, partition)."""
-    return (store.read(counts).groupBy("window_start", "partition_id")
-            .agg(F.sum("events").cast("long").alias("events"),
-                 F.sum("late_events").cast("long").alias("late_events")))
+def minute_volume(events: DataFrame, late_after_s: int = 60) -> DataFrame:
+    """Distinct and late events per (enqueue minute, partition) from distinct events."""
+    lag_us = F.unix_micros("first_received_at") - F.unix_micros("enqueued_at")
+    return (events.groupBy(F.date_trunc("minute", "enqueued_at").alias("window_start"),
+                           "partition_id")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(lag_us > F.lit(late_after_s * 1_000_000)).alias("late_events")))
