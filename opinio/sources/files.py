@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,14 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None =
 
 
 def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
-    """Add the path each row was read from, taken from the scan's metadata."""
-    return df.withColumn(column, F.col("_metadata.file_path"))
+    """Add the path each row was read from, taken from the scan's metadata.
+
+    Rows that do not come from a file scan get NULL.
+    """
+    try:
+        return df.withColumn(column, F.col("_metadata.file_path"))
+    except AnalysisException:
+        return df.withColumn(column, F.lit(None).cast("string"))
 
 
 def scan_landing(spark: SparkSession, path: str) -> DataFrame:
