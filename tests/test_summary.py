@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from opinio.operators.summary import category_month_summary, summary_from_joined
 from opinio.schemas import REVIEW_SCHEMA
