@@ -13,7 +13,8 @@ from opinio.operators.conform import clean_catalog, conform_reviews
 from opinio.operators.ids import number_reviews as numbered
 from opinio.operators.joins import join_products
 from opinio.operators.summary import category_month_summary as summarize
-from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source
+from opinio.plans.common import (NUMBERED_COLUMNS, numbered_reviews, prepared_store, source,
+                                 source_catalog, source_reviews)
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
 from opinio.plans.sqlparts import CONFORMED_REVIEWS
 from opinio.schemas import REVIEW_COLUMNS, SUMMARY_COLUMNS
@@ -81,7 +82,12 @@ def summarize_table(store: TableStore, reviews: str = "reviews",
     reviews pre-aggregated before the join (see :mod:`opinio.operators.summary`),
     which gives the same rows as aggregating the saved join.
     """
-    rows = summarize(store.read(reviews), store.read(catalog))
+    return save_summary(store, summarize(store.read(reviews), store.read(catalog)), table, joined)
+
+
+def save_summary(store: TableStore, rows: DataFrame, table: str = "summary_score_reviews",
+                 joined: str | None = "reviews_x_product") -> DataFrame:
+    """Create or replace the summary table from ``rows``; drop the joined relation."""
     store.replace(rows, table)
     if joined:
         store.drop(joined)
@@ -128,28 +134,36 @@ def join_reviews_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_reviews_table(store)
 
 
+def _summary_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+    """A fresh store holding the summary built straight from the source tables.
+
+    Review IDs play no part in the summary, so the source reviews are read
+    as they are (4 of their columns) instead of being stored and numbered
+    first.
+    """
+    store = TableStore.fresh(spark, label)
+    save_summary(store, summarize(source_reviews(spark, data_dir), source_catalog(spark, data_dir)))
+    return store
+
+
 def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``summary_score_reviews``: monthly rating statistics per category.
 
-    The summary reads the stored reviews and catalog directly; the wide
-    joined table is not needed for it and is dropped if an earlier run left
-    one behind.
+    The wide joined table is not needed for the summary and is dropped if
+    an earlier run left one behind.
     """
-    store = prepared_store(spark, data_dir, "category_summary")
-    return summarize_table(store)
+    return summary_rows(_summary_store(spark, data_dir, "category_summary"))
 
 
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly summary as one CSV file; return the file read back."""
-    store = prepared_store(spark, data_dir, "export_summary")
-    summarize_table(store)
+    store = _summary_store(spark, data_dir, "export_summary")
     return publish_summary(store, store.path_for("exports/summary_score_reviews"))
 
 
 def reload_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported summary CSV back with declared types."""
-    store = prepared_store(spark, data_dir, "reload_summary")
-    summarize_table(store)
+    store = _summary_store(spark, data_dir, "reload_summary")
     path = store.path_for("exports/summary_score_reviews")
     export_csv(store.read("summary_score_reviews").select(*SUMMARY_COLUMNS), path, order_by=["date"])
     return read_summary_csv(spark, path)

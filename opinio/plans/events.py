@@ -7,10 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinio.functions.columns import time_from_filename
 from opinio.operators import events as ev
 from opinio.operators.ids import REVIEW_ORDER, continue_ids
 from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, summarize_table
-from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source
+from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source, source_reviews
 from opinio.plans.sqlparts import CONFORMED_REVIEWS
 from opinio.schemas import REVIEW_COLUMNS
 from opinio.sources.tables import TableStore
@@ -98,13 +99,15 @@ def event_reception_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marked(spark: SparkSession, data_dir: str):
-    store = prepared_store(spark, data_dir, "event_mark", catalog=False)
-    events = _landed(spark, data_dir)
-    d = ev.decode_events(events).where(F.col("_is_object"))
-    from opinio.functions.columns import time_from_filename
+    """JSON-object events with their file-name time, and the stored reviews.
+
+    The mark only needs the reviews' times, so the source reviews are read
+    directly.
+    """
+    d = ev.decode_events(_landed(spark, data_dir)).where(F.col("_is_object"))
     rows = d.select("event_seq", "partition_id", "file_name",
                     time_from_filename("file_name").alias("unixReviewTime"))
-    return rows, numbered_reviews(store)
+    return rows, source_reviews(spark, data_dir)
 
 
 def events_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
