@@ -110,3 +110,18 @@ def json_integer(text: Column | str) -> Column:
     """An integer literal as a long; anything else (including 2.5) NULL."""
     t = _col(text)
     return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("long"))
+
+
+def decode_model_response(ids: Column | str, reply: Column | str,
+                          label_key: str = "0") -> Column:
+    """Pair a batch's IDs with the labels of a model reply, by position.
+
+    ``reply`` is JSON text of a list with one object per text, holding the
+    label under ``label_key``. Returns an array of ``(ID, label)`` structs
+    for ``inline``; a reply that does not parse or holds a different number
+    of labels gives NULL, so the caller can treat the batch as failed.
+    """
+    items = F.from_json(_col(reply), "array<map<string,string>>")
+    labels = F.transform(items, lambda m: m[label_key])
+    ok = items.isNotNull() & (F.size(items) == F.size(_col(ids)))
+    return F.when(ok, F.arrays_zip(_col(ids).alias("ID"), labels.alias("label")))

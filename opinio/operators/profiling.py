@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.columns import review_month
 from opinio.operators.conform import catalog_columns
+from opinio.operators.transforms import filter_verified, sort_by_month
 
 
 def row_counts(df: DataFrame) -> DataFrame:
@@ -35,18 +36,16 @@ def repeated_rows(df: DataFrame, min_copies: int = 2) -> DataFrame:
 
 def monthly_average_rating(reviews: DataFrame, verified: bool = True) -> DataFrame:
     """Unrounded mean rating per UTC month over reviews with that verified flag."""
-    return (reviews.where(F.col("verified") == F.lit(verified))
-            .groupBy(review_month("unixReviewTime").alias("date"))
-            .agg(F.avg("overall").alias("avg_overall"))
-            .orderBy(F.col("date").asc_nulls_first()))
+    return sort_by_month(filter_verified(reviews, verified)
+                         .groupBy(review_month("unixReviewTime").alias("date"))
+                         .agg(F.avg("overall").alias("avg_overall")))
 
 
 def monthly_review_count(reviews: DataFrame, verified: bool = False) -> DataFrame:
     """Non-NULL ``reviewerID`` values per UTC month (not a distinct count)."""
-    return (reviews.where(F.col("verified") == F.lit(verified))
-            .groupBy(review_month("unixReviewTime").alias("date"))
-            .agg(F.count("reviewerID").alias("review_count"))
-            .orderBy(F.col("date").asc_nulls_first()))
+    return sort_by_month(filter_verified(reviews, verified)
+                         .groupBy(review_month("unixReviewTime").alias("date"))
+                         .agg(F.count("reviewerID").alias("review_count")))
 
 
 def max_review_time(reviews: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opinio.operators import profiling as prof
 from opinio.operators.conform import catalog_columns
 from opinio.operators.ids import max_id
+from opinio.operators.transforms import filter_id_range, preview
 from opinio.plans.common import numbered_reviews, prepared_store, source, source_catalog, source_reviews
 from opinio.plans.sqlparts import CONFORMED_REVIEWS, month_of
 from opinio.schemas import REVIEW_COLUMNS
@@ -71,14 +72,13 @@ REVIEW_ID_BASE_SQL = "SELECT count(*) AS max_id FROM reviews"
 def review_id_slice(spark: SparkSession, data_dir: str, lo: int = 401, hi: int = 800) -> DataFrame:
     """Numbered reviews with ``lo <= ID <= hi``: one scoring batch's input."""
     store = prepared_store(spark, data_dir, "id_slice", catalog=False)
-    return (numbered_reviews(store).where(F.col("ID").between(lo, hi))
-            .select("ID", "reviewText"))
+    return filter_id_range(numbered_reviews(store), lo, hi).select("ID", "reviewText")
 
 
 def review_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` numbered reviews with the smallest IDs, ordered by ID."""
     store = prepared_store(spark, data_dir, "preview", catalog=False)
-    return numbered_reviews(store).orderBy("ID").limit(n)
+    return preview(numbered_reviews(store), n, order_by=["ID"])
 
 
 # Numbering order of stored reviews, as SQL.

@@ -20,6 +20,13 @@ from opinio.session import new_run_folder, prepare_session
 _SAFE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table by catalog name, or a table folder by path."""
+    if "/" in name_or_path or ":" in name_or_path:
+        return spark.read.format(fmt).load(name_or_path)
+    return spark.table(name_or_path)
+
+
 class TableStore:
     """Managed tables in one catalog database."""
 
