@@ -25,18 +25,39 @@ def review_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in REVIEW_ORDER]
 
 
+def review_range_key(prefix_chars: int = 64) -> list[Column]:
+    """A compact key, monotone in :data:`REVIEW_ORDER`, to range-partition on.
+
+    Range partitioning samples its key on the driver to pick boundaries;
+    sampling the full order key would ship whole review texts there. This
+    key keeps the short leading columns and a prefix of the reviewer code,
+    and stops after the first truncated column, so rows in key order are
+    also in full order across partitions.
+    """
+    return [F.col("overall").asc_nulls_first(), F.col("asin").asc_nulls_first(),
+            F.col("unixReviewTime").asc_nulls_first(),
+            F.substring("reviewerID", 1, prefix_chars).asc_nulls_first()]
+
+
 def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
-               start: int = 1, start_from: DataFrame | None = None) -> DataFrame:
+               start: int = 1, start_from: DataFrame | None = None,
+               range_by: list[Column] | None = None) -> DataFrame:
     """Number all rows start, start+1, ... in ``order_by`` order.
 
     ``start_from`` may be a one-row DataFrame with a column ``start`` that
     replaces ``start``, so the base can come from a table without a trip
-    through the driver. The result does not depend on how the input is
-    partitioned or ordered, apart from the order among rows that tie on
+    through the driver. ``range_by`` is an optional compact key, monotone in
+    ``order_by``, used to pick the range partitions (see
+    :func:`review_range_key`). The result does not depend on how the input
+    is partitioned or ordered, apart from the order among rows that tie on
     every key.
     """
     cols = df.columns
-    tagged = (df.orderBy(*order_by)
+    if range_by:
+        ordered = df.repartitionByRange(*range_by).sortWithinPartitions(*order_by)
+    else:
+        ordered = df.orderBy(*order_by)
+    tagged = (ordered
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -59,19 +80,20 @@ def max_id(reviews: DataFrame, id_col: str = "ID") -> DataFrame:
 
 
 def continue_ids(new_rows: DataFrame, existing: DataFrame, order_by: list[Column],
-                 gap: int = 1, id_col: str = "ID") -> DataFrame:
+                 gap: int = 1, id_col: str = "ID",
+                 range_by: list[Column] | None = None) -> DataFrame:
     """Number new rows after the highest stored ID, skipping ``gap`` IDs.
 
     With ``gap=1`` the first new ID is the stored maximum plus 2 (an empty
     table counts as maximum 0).
     """
     base = max_id(existing, id_col).select((F.col("max_id") + F.lit(1 + gap)).alias("start"))
-    return assign_ids(new_rows, order_by, id_col=id_col, start_from=base)
+    return assign_ids(new_rows, order_by, id_col=id_col, start_from=base, range_by=range_by)
 
 
 def number_reviews(reviews: DataFrame) -> DataFrame:
     """Dense IDs 1..N over stored reviews ordered by rating (NULL first)."""
-    return assign_ids(reviews, review_order())
+    return assign_ids(reviews, review_order(), range_by=review_range_key())
 
 
 __all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "continue_ids", "max_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.columns import time_from_filename
 from opinio.operators import events as ev
-from opinio.operators.ids import REVIEW_ORDER, continue_ids
+from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
 from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, summarize_table
 from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source, source_reviews
 from opinio.plans.sqlparts import CONFORMED_REVIEWS
@@ -24,6 +24,10 @@ def _new_row_order():
             + [F.col(c).asc_nulls_first() for c in REVIEW_ORDER])
 
 
+def _new_row_range():
+    return [F.col("partition_number").asc_nulls_first()] + review_range_key()
+
+
 def _quarantine(store: TableStore, rows: DataFrame) -> None:
     rows = rows.select("file_name", "body")
     if store.exists(QUARANTINE_TABLE):
@@ -41,7 +45,7 @@ def append_new_reviews(store: TableStore, rows: DataFrame, table: str = "reviews
     """
     stored = numbered_reviews(store, table)
     unique = ev.collapse_repeats(rows, [F.min("file_name").alias("source_file")])
-    numbered = continue_ids(unique, stored, _new_row_order(), gap=1)
+    numbered = continue_ids(unique, stored, _new_row_order(), gap=1, range_by=_new_row_range())
     # Materialize the new rows before they are appended to the table they were numbered against.
     numbered = numbered.checkpoint(eager=True)
     load_id = load_id or f"events-{uuid.uuid4().hex[:12]}"

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opinio.functions.columns import epoch_seconds
 from opinio.operators.events import FIELD_ORDER, decode_events, typed_fields
-from opinio.operators.ids import REVIEW_ORDER, continue_ids
+from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
 from opinio.operators.joins import product_categories
 from opinio.operators.summary import merge_parts, monthly_product_parts, summary_measures
 from opinio.schemas import PRODUCT_KEY, REVIEW_COLUMNS, SUMMARY_COLUMNS
@@ -51,6 +51,10 @@ def _order():
             + [F.col(c).asc_nulls_first() for c in REVIEW_ORDER])
 
 
+def _range():
+    return [F.col("partition_number").asc_nulls_first()] + review_range_key()
+
+
 def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_name: str = "events",
                   table: str = "reviews",
                   on_appended: Callable[[DataFrame, int], None] | None = None,
@@ -67,7 +71,8 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
             good = batch.where(F.col("_is_object")).select(
                 *REVIEW_COLUMNS, "partition_number", F.col("file_name").alias("source_file"))
             stored = store.read(table).where(F.col(LOAD_ID) != F.lit(load_id))
-            numbered = continue_ids(good, stored, _order(), gap=1).checkpoint(eager=True)
+            numbered = continue_ids(good, stored, _order(), gap=1,
+                                    range_by=_range()).checkpoint(eager=True)
             store.overwrite_partition(numbered, table, LOAD_ID, load_id)
             if on_appended is not None:
                 on_appended(numbered.select(*REVIEW_COLUMNS, "ID"), batch_id)
