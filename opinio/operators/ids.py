@@ -41,7 +41,7 @@ def review_range_key(prefix_chars: int = 64) -> list[Column]:
 
 def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
                start: int = 1, start_from: DataFrame | None = None,
-               range_by: list[Column] | None = None) -> DataFrame:
+               range_by: list[Column] | None = None, weight: str | None = None) -> DataFrame:
     """Number all rows start, start+1, ... in ``order_by`` order.
 
     ``start_from`` may be a one-row DataFrame with a column ``start`` that
@@ -51,6 +51,10 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
     :func:`review_range_key`). The result does not depend on how the input
     is partitioned or ordered, apart from the order among rows that tie on
     every key.
+
+    With ``weight``, a row takes that many consecutive IDs and gets the
+    first of them; running totals inside each partition then come from a
+    window over the partition's rows.
     """
     cols = df.columns
     if range_by:
@@ -61,7 +65,8 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    size = F.col(weight) if weight else F.lit(1)
+    counts = tagged.groupBy("_pid").agg(F.sum(size).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if start_from is not None:
@@ -71,9 +76,36 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
     offsets = offsets.select("_pid", "_first", (F.col("_start") + F.col("_offset")).alias("_base"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     numbered = tagged.join(F.broadcast(offsets), "_pid")
+    if weight:
+        inside = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+        within = F.coalesce(F.sum(weight).over(inside), F.lit(0))
+        return numbered.select(*cols, (F.col("_base") + within).alias(id_col))
     return numbered.select(*cols, (F.col("_base") + F.col("_pos") - F.col("_first")).alias(id_col))
 
 
+def expand_runs(df: DataFrame, first_col: str, count_col: str, id_col: str = "ID",
+                chunk: int = 100_000) -> DataFrame:
+    """Turn one row per run of identical rows back into the rows, with their IDs.
+
+    A row with ``count`` copies and first ID ``f`` becomes ``count`` rows
+    with IDs ``f .. f+count-1``. Runs longer than ``chunk`` are cut into
+    chunks that are spread over tasks before they are expanded, so a group
+    of copies holding a large share of all rows does not land in one task.
+    """
+    cols = [c for c in df.columns if c not in (first_col, count_col)]
+    first, count = F.col(first_col), F.col(count_col)
+    short = (df.where(count <= chunk)
+             .select(*cols, F.explode(F.sequence(first, first + count - 1)).alias(id_col)))
+    pieces = (df.where(count > chunk)
+              .withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                     F.ceil(count / F.lit(chunk)).cast("long") - 1)))
+              .repartition("_k", *cols[:1]))
+    lo = first + F.col("_k") * chunk
+    hi = F.least(first + count - 1, lo + chunk - 1)
+    long = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias(id_col))
+    return short.unionByName(long)
+
+
 def max_id(reviews: DataFrame, id_col: str = "ID") -> DataFrame:
     """One row: the highest ID, or 0 for an empty table."""
     return reviews.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("max_id"))
@@ -91,10 +123,19 @@ def continue_ids(new_rows: DataFrame, existing: DataFrame, order_by: list[Column
     return assign_ids(new_rows, order_by, id_col=id_col, start_from=base, range_by=range_by)
 
 
-def number_reviews(reviews: DataFrame) -> DataFrame:
-    """Dense IDs 1..N over stored reviews ordered by rating (NULL first)."""
-    return assign_ids(reviews, review_order(), range_by=review_range_key())
+def number_reviews(reviews: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Dense IDs 1..N over stored reviews ordered by rating (NULL first).
+
+    Identical rows are first collapsed to one row with a copy count (the
+    partial aggregate merges copies before the shuffle), the distinct rows
+    are numbered with the count as weight, and each run of copies is
+    expanded back to consecutive IDs.
+    """
+    runs = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first = assign_ids(runs, review_order(), id_col="_first_id",
+                       range_by=review_range_key(), weight="_copies")
+    return expand_runs(first, "_first_id", "_copies", chunk=chunk)
 
 
-__all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "continue_ids", "max_id",
-           "number_reviews", "review_order"]
+__all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "continue_ids", "expand_runs",
+           "max_id", "number_reviews", "review_order", "review_range_key"]

@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from opinio.operators.ids import assign_ids, continue_ids, max_id, number_reviews
+from pyspark.sql import Window
+
+from opinio.operators.ids import assign_ids, continue_ids, max_id, number_reviews, review_order
 from opinio.schemas import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 
@@ -38,8 +40,6 @@ def test_dense_and_partition_independent(spark):
 
 def test_matches_global_row_number(spark):
     df = spark.createDataFrame(_rows(300, seed=5), REVIEW_SCHEMA)
-    from opinio.operators.ids import review_order
-    from pyspark.sql import Window
     expected = df.withColumn("ID", F.row_number().over(Window.orderBy(*review_order())))
     assert _ids_by_row(number_reviews(df.repartition(7))) == _ids_by_row(expected)
 
@@ -72,3 +72,12 @@ def test_property_ids_are_a_permutation(spark, rows, parts):
     ordered = sorted(out, key=lambda r: r.ID)
     keys = [((r.a is not None, r.a), (r.b is not None, r.b or "")) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_hot_group_of_copies_is_split_into_chunks(spark):
+    rows = _rows(50) + [_rows(1, seed=3)[0]] * 2500
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA).repartition(4)
+    out = number_reviews(df, chunk=300)
+    assert sorted(r.ID for r in out.collect()) == list(range(1, 2551))
+    expected = df.withColumn("ID", F.row_number().over(Window.orderBy(*review_order())))
+    assert _ids_by_row(out) == _ids_by_row(expected)
