@@ -65,7 +65,11 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The table as it is now; cached file listings are refreshed first,
+        since streaming writers replace partitions from another session."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def columns(self, table: str) -> list[str]:
         return self.read(table).columns

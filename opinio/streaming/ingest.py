@@ -1,11 +1,15 @@
 """Continuous ingest of review events into the reviews table.
 
-Rows equal in all 11 review columns are dropped across micro-batches by a
-stateful deduplication bounded by a watermark on reception time (identical
-rows share their reception second, since that is their review time). Each
-micro-batch is numbered after the highest ID stored outside its own
-partition and written with a dynamic partition overwrite, so replaying a
-micro-batch reproduces the same rows and IDs instead of appending twice.
+Rows equal in all 11 review columns count once over the whole stream.
+Identical rows share their review time (the reception second is one of the
+compared columns), so each micro-batch first merges its own copies (a
+partial aggregate, so a large group of copies collapses before the
+shuffle) and then drops rows already appended by earlier micro-batches,
+looking only at stored stream rows inside the batch's time range. No
+streaming state is needed. Each micro-batch is numbered after the highest
+ID stored outside its own partition and overwrites that partition, so
+replaying a micro-batch reproduces the same rows and IDs instead of
+appending twice.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opinio.functions.columns import epoch_seconds
-from opinio.operators.events import FIELD_ORDER, decode_events, typed_fields
+from opinio.operators.events import FIELD_ORDER, collapse_repeats, decode_events, typed_fields
 from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
 from opinio.operators.joins import product_categories
 from opinio.operators.summary import merge_parts, monthly_product_parts, summary_measures
@@ -28,22 +32,32 @@ LOAD_ID = "load_id"
 STREAM_QUARANTINE = "review_events_quarantine_stream"
 
 
-def stream_review_rows(events: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Decoded, deduplicated rows of the event stream.
+def stream_review_rows(events: DataFrame) -> DataFrame:
+    """Decoded rows of the event stream; review time is the reception second.
 
-    Non-object bodies stay in the stream, marked by ``_is_object = false``
-    and keyed by their delivery so they are never merged with each other.
+    Non-object bodies stay in the stream, marked by ``_is_object = false``.
     """
     d = decode_events(events)
     fields = typed_fields()
-    rows = d.select(
+    return d.select(
         *[fields[n] for n in FIELD_ORDER],
         epoch_seconds("received_at").alias("unixReviewTime"),
-        "_is_object", "file_name", "body", "received_at",
-        F.when(~F.col("_is_object"), F.struct("partition_id", "event_seq", "received_at"))
-        .alias("_bad_key"))
-    return (rows.withWatermark("received_at", watermark)
-            .dropDuplicatesWithinWatermark(REVIEW_COLUMNS + ["_is_object", "_bad_key"]))
+        "_is_object", "file_name", "body")
+
+
+def new_rows_only(unique: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of ``unique`` with no equal row (NULL equal to NULL) in ``earlier``.
+
+    ``earlier`` is first cut to the time range of ``unique``; only rows in
+    the same seconds can be equal.
+    """
+    bounds = unique.agg(F.min("unixReviewTime").alias("lo"), F.max("unixReviewTime").alias("hi")).first()
+    if bounds["lo"] is None:
+        return unique
+    t = F.col("unixReviewTime")
+    recent = earlier.where(t.between(bounds["lo"], bounds["hi"])).select(*REVIEW_COLUMNS)
+    cond = [unique[c].eqNullSafe(recent[c]) for c in REVIEW_COLUMNS]
+    return unique.join(recent, cond, "left_anti")
 
 
 def _order():
@@ -68,10 +82,12 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
         try:
             bad = batch.where(~F.col("_is_object")).select("file_name", "body")
             store.write_partition(bad, STREAM_QUARANTINE, LOAD_ID, load_id)
-            good = batch.where(F.col("_is_object")).select(
-                *REVIEW_COLUMNS, "partition_number", F.col("file_name").alias("source_file"))
+            good = batch.where(F.col("_is_object")).select(*REVIEW_COLUMNS, "partition_number", "file_name")
+            unique = collapse_repeats(good, [F.min("file_name").alias("source_file")]).drop("copies")
             stored = store.read(table).where(F.col(LOAD_ID) != F.lit(load_id))
-            numbered = continue_ids(good, stored, _order(), gap=1,
+            earlier = stored.where(F.col(LOAD_ID).startswith(f"stream-{stream_name}-"))
+            fresh = new_rows_only(unique, earlier)
+            numbered = continue_ids(fresh, stored, _order(), gap=1,
                                     range_by=_range()).checkpoint(eager=True)
             store.overwrite_partition(numbered, table, LOAD_ID, load_id)
             if on_appended is not None:
