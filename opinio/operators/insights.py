@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.columns import review_month
 from opinio.operators.joins import product_categories
-from opinio.operators.summary import merge_parts, monthly_product_parts
+from opinio.operators.summary import merge_parts, monthly_product_parts, summary_measures
 from opinio.schemas import PRODUCT_KEY
 
 STARS = [1, 2, 3, 4, 5]
@@ -188,3 +188,30 @@ def delivery_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return out.select("partition_id", "deliveries",
                       F.col("_p")[0].alias("p50_lag_s"), F.col("_p")[1].alias("p95_lag_s"),
                       F.col("_p")[2].alias("p99_lag_s"), "max_lag_s")
+
+
+def verified_share(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Verified and unverified review rows per (month, category) and their share.
+
+    ``verified_share`` is verified rows over rows with a known flag, NULL
+    when no row has one.
+    """
+    v = F.col("verified")
+    per_code = (reviews.groupBy("asin", review_month("unixReviewTime").alias("date"))
+                .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(v).alias("_v"),
+                     F.count_if(~v).alias("_u")))
+    rolled = (per_code.join(_categories(catalog), "asin").groupBy("date", "maincat_10")
+              .agg(F.sum("_rows").cast("long").alias("reviews"),
+                   F.sum("_v").cast("long").alias("verified_reviews"),
+                   F.sum("_u").cast("long").alias("unverified_reviews")))
+    known = F.col("verified_reviews") + F.col("unverified_reviews")
+    return rolled.withColumn("verified_share",
+                             F.when(known > 0, F.col("verified_reviews") / known))
+
+
+def monthly_rating_summary(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The summary measures per (month, verified) over all categories together."""
+    parts = monthly_product_parts(reviews).join(_categories(catalog), "asin")
+    rolled = merge_parts(parts, ["date", "verified"])
+    return (rolled.select("date", "verified", *summary_measures())
+            .orderBy(F.col("date").asc_nulls_first()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opinio.operators import insights as ins
 from opinio.operators.graph import co_purchase_components
 from opinio.plans.common import source, source_catalog, source_reviews
-from opinio.plans.sqlparts import JOINED_ROWS, month_of
+from opinio.plans.sqlparts import JOINED_ROWS, half_up, month_of
 
 
 def verified_gap_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +138,35 @@ def event_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected clusters of catalog products through their also-bought links."""
     return co_purchase_components(source(spark, data_dir, "products"))
+
+
+def verified_share_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified and unverified review counts and the verified share per category and month."""
+    return ins.verified_share(source_reviews(spark, data_dir), source_catalog(spark, data_dir))
+
+
+VERIFIED_SHARE_BY_CATEGORY_MONTH_SQL = f"""
+WITH j AS ({JOINED_ROWS})
+SELECT {month_of('unixReviewTime')} AS date, maincat_10, count(*) AS reviews,
+       count(*) FILTER (WHERE verified) AS verified_reviews,
+       count(*) FILTER (WHERE NOT verified) AS unverified_reviews,
+       CASE WHEN count(verified) > 0
+            THEN count(*) FILTER (WHERE verified) / count(verified) END AS verified_share
+FROM j GROUP BY 1, 2
+"""
+
+
+def monthly_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating statistics per month and verified flag across all categories."""
+    return ins.monthly_rating_summary(source_reviews(spark, data_dir), source_catalog(spark, data_dir))
+
+
+MONTHLY_RATING_SUMMARY_SQL = f"""
+WITH j AS ({JOINED_ROWS})
+SELECT {month_of('unixReviewTime')} AS date, verified,
+       {half_up('sum(overall)', 'count(overall)')} AS Average,
+       min(overall) AS Min_rate, max(overall) AS Max_rate,
+       floor((40 * sum(overall) + count(overall)) / nullif(2 * count(overall), 0)) / 100 AS efficiency_rate,
+       count(overall) AS Qty, round(stddev_samp(overall), 2) AS sDeviation
+FROM j GROUP BY 1, 2
+"""

@@ -52,6 +52,9 @@ CASES = {
     "product_rating_stats": (insights.product_rating_stats, insights.PRODUCT_RATING_STATS_SQL),
     "product_scorecard": (insights.product_scorecard, insights.PRODUCT_SCORECARD_SQL),
     "reviewer_activity": (insights.reviewer_activity, insights.REVIEWER_ACTIVITY_SQL),
+    "verified_share_by_category_month": (insights.verified_share_by_category_month,
+                                         insights.VERIFIED_SHARE_BY_CATEGORY_MONTH_SQL),
+    "monthly_rating_summary": (insights.monthly_rating_summary, insights.MONTHLY_RATING_SUMMARY_SQL),
     "parse_event_bodies": (events.parse_event_bodies, events.PARSE_EVENT_BODIES_SQL),
     "landed_file_times": (events.landed_file_times, events.LANDED_FILE_TIMES_SQL),
     "event_reception_per_second": (events.event_reception_per_second,

@@ -65,7 +65,8 @@ def test_id_range_filter_reaches_the_scan(spark):
     store = TableStore.fresh(spark, "pushdown")
     load_reviews_table(store, source(spark, data_dir("sf0.001"), "reviews"))
     from opinio.operators.transforms import filter_id_range
-    numbered = store.read("reviews").withColumn("ID", store.read("reviews")["unixReviewTime"])
+    reviews = store.read("reviews")
+    numbered = reviews.withColumn("ID", reviews["unixReviewTime"])
     store.create(numbered, "numbered")
     text = _plan(filter_id_range(store.read("numbered"), 401, 800))
     assert "GreaterThanOrEqual(ID,401)" in text and "LessThanOrEqual(ID,800)" in text
