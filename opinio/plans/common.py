@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio.operators.conform import clean_catalog, conform_reviews
-from opinio.schemas import REVIEW_COLUMNS
+from opinio.schemas import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS, REVIEW_EVENT_SCHEMA
 from opinio.session import prepare_session
 from opinio.sources.files import read_table_file
 from opinio.sources.tables import TableStore
@@ -13,9 +13,14 @@ from opinio.sources.tables import TableStore
 NUMBERED_COLUMNS = REVIEW_COLUMNS + ["ID"]
 
 
+# Source tables read with a declared schema; others take the file's schema
+# (the catalog keeps its open-ended details struct as stored).
+DECLARED = {"reviews": RAW_REVIEW_SCHEMA, "review_events": REVIEW_EVENT_SCHEMA}
+
+
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
-    return read_table_file(spark, data_dir, name)
+    return read_table_file(spark, data_dir, name, schema=DECLARED.get(name))
 
 
 def source_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,22 @@ REVIEW_SCHEMA = T.StructType([
 NUMBERED_REVIEW_SCHEMA = T.StructType(
     REVIEW_SCHEMA.fields + [T.StructField("ID", T.LongType())])
 
+# Raw review records as stored in the Parquet source table.
+RAW_REVIEW_SCHEMA = T.StructType([
+    T.StructField("asin", T.StringType()),
+    T.StructField("image", T.ArrayType(T.StringType())),
+    T.StructField("overall", T.DoubleType()),
+    T.StructField("reviewText", T.StringType()),
+    T.StructField("reviewTime", T.StringType()),
+    T.StructField("reviewerID", T.StringType()),
+    T.StructField("reviewerName", T.StringType()),
+    T.StructField("style", T.StringType()),
+    T.StructField("summary", T.StringType()),
+    T.StructField("unixReviewTime", T.LongType()),
+    T.StructField("verified", T.BooleanType()),
+    T.StructField("vote", T.StringType()),
+])
+
 # Raw review records as delivered in batch files; every field is read as
 # text or JSON so that numbers written as strings still load.
 RAW_REVIEW_JSON_SCHEMA = T.StructType([

@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 from opinio.schemas import SUMMARY_SCHEMA
 
 
-def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table_file(spark: SparkSession, data_dir: str, name: str,
+                    schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, optionally with a declared schema."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None = None,

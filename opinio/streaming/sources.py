@@ -25,6 +25,35 @@ def event_stream(spark: SparkSession, path: str, file_glob: str | None = None,
     return reader.load(path)
 
 
+def broker_event_stream(spark: SparkSession, options: dict[str, str],
+                        fmt: str = "kafka") -> DataFrame:
+    """Deliveries from a message broker, projected to the event columns.
+
+    ``options`` are passed to the broker source (for Kafka: servers, topic
+    subscription, security settings). The broker's partition, offset and
+    timestamp stand in for ``partition_id``, ``event_seq`` and
+    ``enqueued_at``; the time of reading is ``received_at``, and the
+    per-event file name is derived from it. Needs the broker's connector on
+    the classpath.
+    """
+    from pyspark.sql import functions as F
+
+    from opinio.functions.columns import epoch_seconds
+
+    try:
+        raw = spark.readStream.format(fmt).options(**options).load()
+    except Exception as exc:
+        raise RuntimeError(f"the {fmt} stream source is not available in this session") from exc
+    received = F.current_timestamp()
+    return raw.select(
+        F.col("offset").cast("long").alias("event_seq"),
+        F.col("partition").cast("int").alias("partition_id"),
+        F.col("timestamp").alias("enqueued_at"),
+        received.alias("received_at"),
+        F.format_string("new_event_%d.json", epoch_seconds(received)).alias("file_name"),
+        F.col("value").cast("string").alias("body"))
+
+
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its error."""
     query.awaitTermination(timeout_s)

@@ -165,3 +165,9 @@ def test_live_summary_matches_batch_summary(spark, stream_dir):
     want = sorted(map(tuple, category_month_summary(store.read("reviews"), catalog).collect()), key=repr)
     got = sorted(map(tuple, store.read("summary_score_reviews").collect()), key=repr)
     assert got == want
+
+
+def test_broker_source_needs_its_connector(spark):
+    from opinio.streaming.sources import broker_event_stream
+    with pytest.raises(RuntimeError):
+        broker_event_stream(spark, {"subscribe": "reviews"}, fmt="no-such-broker-source")
