@@ -1,11 +1,13 @@
 """Dense, ordered row numbering that runs on every partition.
 
 A global ``row_number()`` over an unpartitioned window moves every row into
-one task. Instead the rows are range-partitioned and sorted on the full
-order key, each row records its partition and its position inside it, the
-result is checkpointed so both passes see the same boundaries, and a small
-table of per-partition counts (one row per partition) gives each partition
-its starting offset.
+one task. Instead the rows are range-partitioned (on the order key, or on a
+compact key that is monotone in it) and sorted within partitions on the
+full order key; each row records its partition and its position inside it,
+the result is checkpointed so every later pass sees the same boundaries,
+and a small table of per-partition counts (one row per partition) gives
+each partition its starting offset. Groups of identical rows are numbered
+as one weighted row and expanded afterwards (:func:`number_reviews`).
 """
 
 from __future__ import annotations
