@@ -56,14 +56,19 @@ def split_landed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed ``(file_name, body, ...)`` rows as (review rows, quarantined rows).
 
     Review rows hold the 11 review columns plus ``partition_number`` and
-    ``file_name``; ``unixReviewTime`` comes from the landing file's name
-    (any time inside the body is ignored). Quarantined rows are the bodies
-    that are not JSON objects, kept whole for inspection.
+    ``file_name``; ``unixReviewTime`` is the landed ``reception_time``
+    column when there is one, else the time in the landing file's name (any
+    time inside the body is ignored). Quarantined rows are the bodies that
+    are not JSON objects, kept whole for inspection.
     """
     d = decode_events(landed)
     fields = typed_fields()
+    if "reception_time" in landed.columns:
+        when = F.col("reception_time").cast("long")
+    else:
+        when = time_from_filename("file_name")
     reviews = d.where(F.col("_is_object")).select(
-        *[fields[n] for n in FIELD_ORDER], time_from_filename("file_name").alias("unixReviewTime"), "file_name")
+        *[fields[n] for n in FIELD_ORDER], when.alias("unixReviewTime"), "file_name")
     quarantine = d.where(~F.col("_is_object")).drop("_p", "_is_object")
     return reviews.select(*REVIEW_COLUMNS, "partition_number", "file_name"), quarantine
 

@@ -66,6 +66,36 @@ def ingest_landed(store: TableStore, landed: DataFrame, table: str = "reviews")
     return append_new_reviews(store, fresh, table)
 
 
+def ingest_landing_stream(store: TableStore, landing: str, checkpoint: str,
+                          captured: bool = False, table: str = "reviews",
+                          available_now: bool = True):
+    """Start ingesting files as they land in ``landing``, from a checkpoint.
+
+    Two layouts are accepted: per-event files named ``new_event_<second>.json``
+    with one body per line, or the JSON lines written by the capture job,
+    which carry ``reception_time`` in a column. Each micro-batch runs
+    :func:`ingest_landed`, whose mark rule makes a replayed micro-batch add
+    nothing twice; the checkpoint makes a restart read only new files.
+    """
+    from opinio.streaming.landing import LANDED_SCHEMA
+
+    reader = store.spark.readStream
+    if captured:
+        stream = (reader.schema(LANDED_SCHEMA).json(landing)
+                  .select(F.col("_metadata.file_name").alias("file_name"), "body", "reception_time"))
+    else:
+        stream = reader.text(landing).select(F.col("_metadata.file_name").alias("file_name"),
+                                             F.col("value").alias("body"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ingest_landed(store, batch, table)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def backfill_landed(store: TableStore, landed: DataFrame, now: int, table: str = "reviews") -> DataFrame:
     """Append every landed event stamped with the job clock ``now``; no time filter."""
     rows, bad = ev.review_rows_at(landed, F.lit(now))

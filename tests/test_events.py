@@ -79,3 +79,34 @@ def test_collapse_counts_copies_and_keeps_least_partition(spark):
     rows, _ = split_landed(landed)
     got = sorted((r.unixReviewTime, r.partition_number, r.copies) for r in collapse_repeats(rows).collect())
     assert got == [(1, 1, 3), (2, None, 1)]
+
+
+def test_landing_folder_ingest_restarts_from_checkpoint(spark, store):
+    import os
+    import tempfile
+
+    from opinio.plans.events import ingest_landing_stream
+    from opinio.streaming.sources import run_until_caught_up
+    landing = tempfile.mkdtemp(prefix="opinio-landing-", dir="/tmp")
+
+    def land(second, body):
+        with open(os.path.join(landing, f"new_event_{second}.json"), "w", encoding="utf-8") as fh:
+            fh.write(body + "\n")
+
+    ckpt = store.path_for("ckpt/landing")
+    land(300, _body("L1", pn=1))
+    land(301, "ping")
+    run_until_caught_up(ingest_landing_stream(store, landing, ckpt))
+    land(302, _body("L2", pn=0))
+    land(50, _body("LATE", pn=0))
+    run_until_caught_up(ingest_landing_stream(store, landing, ckpt))
+    run_until_caught_up(ingest_landing_stream(store, landing, ckpt))
+    got = sorted((r.asin, r.ID, r.unixReviewTime) for r in numbered_reviews(store).where("ID > 3").collect())
+    assert got == [("L1", 5, 300), ("L2", 7, 302)]
+
+
+def test_captured_layout_uses_the_reception_column(spark, store):
+    landed = spark.createDataFrame([("part-0.json", _body("C1"), 500), ("part-0.json", _body("C2"), 5)],
+                                   "file_name STRING, body STRING, reception_time BIGINT")
+    out = {r.asin: r.unixReviewTime for r in ingest_landed(store, landed).collect()}
+    assert out == {"C1": 500}
