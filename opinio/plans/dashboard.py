@@ -14,7 +14,7 @@ DEFAULT_CATEGORY = "Home & Kitchen"
 DEFAULT_VERIFIED = True
 
 
-def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly summary rows computed from the source tables (not stored)."""
     return category_month_summary(source_reviews(spark, data_dir), source_catalog(spark, data_dir))
 
@@ -22,24 +22,24 @@ def summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_volume_series(spark: SparkSession, data_dir: str,
                            category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Monthly review volume of one category, one point per verified value."""
-    return dash.category_volume_series(summary_rows(spark, data_dir), category)
+    return dash.category_volume_series(_summary(spark, data_dir), category)
 
 
 def category_volume_combined(spark: SparkSession, data_dir: str,
                              category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Monthly review volume of one category, verified values summed."""
-    return dash.category_volume_combined(summary_rows(spark, data_dir), category)
+    return dash.category_volume_combined(_summary(spark, data_dir), category)
 
 
 def category_rating_series(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
                            verified: bool = DEFAULT_VERIFIED) -> DataFrame:
     """Monthly average rating of one category and verified value."""
-    return dash.category_rating_series(summary_rows(spark, data_dir), category, verified)
+    return dash.category_rating_series(_summary(spark, data_dir), category, verified)
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and rating series of every category the dashboard offers."""
-    return dash.dashboard_series(summary_rows(spark, data_dir),
+    return dash.dashboard_series(_summary(spark, data_dir),
                                  source(spark, data_dir, "dashboard_categories"))
 
 

@@ -27,7 +27,7 @@ def _single_partition_inputs(text: str) -> list[str]:
 
 
 @pytest.mark.parametrize("plan", [
-    dashboard.summary_rows, insights.verified_gap_by_category_month, insights.top_products_by_category,
+    insights.monthly_rating_summary, insights.verified_gap_by_category_month, insights.top_products_by_category,
     insights.rating_distribution_by_category, insights.reviewer_activity, insights.product_scorecard,
     insights.approx_reviewers_by_category_month, profiling.review_counts,
     profiling.reviews_without_product,
