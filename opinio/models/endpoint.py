@@ -1,4 +1,4 @@
-"""Adapter for a sentiment model served over HTTP.
+"""Adapters for models served over HTTP.
 
 Requests carry a batch of texts as ``{"inputs": {"input_signature": [...]}}``
 and the reply is a list with one object per text holding the label under
@@ -67,3 +67,34 @@ class EndpointSentiment:
                 if attempt < self.retries:
                     time.sleep(self.backoff * (2 ** attempt))
         raise RuntimeError("sentiment endpoint failed") from last
+
+
+def encode_text_request(prompts: list[str]) -> bytes:
+    return json.dumps({"inputs": list(prompts)}).encode("utf-8")
+
+
+def decode_text_reply(reply: bytes | str, expected: int) -> list[str]:
+    """Replies as a list of strings, or of objects holding ``generated_text``."""
+    items = json.loads(reply)
+    if not isinstance(items, list) or len(items) != expected:
+        raise ValueError("reply does not hold one answer per prompt")
+    return [item["generated_text"] if isinstance(item, dict) else str(item) for item in items]
+
+
+class EndpointTextModel(EndpointSentiment):
+    """Factory for a function that sends one request of prompts and returns one reply each."""
+
+    def predict(self, prompts: list[str]) -> list[str]:
+        headers = {"Content-Type": "application/json"}
+        if self.token:
+            headers["Authorization"] = f"Bearer {self.token}"
+        body = encode_text_request(prompts)
+        last: Exception | None = None
+        for attempt in range(self.retries + 1):
+            try:
+                return decode_text_reply(self.transport(self.url, body, headers, self.timeout), len(prompts))
+            except Exception as exc:  # any failure is retried, then reported
+                last = exc
+                if attempt < self.retries:
+                    time.sleep(self.backoff * (2 ** attempt))
+        raise RuntimeError("text model endpoint failed") from last

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from opinio.operators.conform import clean_catalog, conform_reviews
+from opinio.operators.conform import clean_catalog, conform_reviews, distinct_detail_keys
 from opinio.operators.ids import number_reviews as numbered
 from opinio.operators.joins import join_products
 from opinio.operators.summary import category_month_summary as summarize
@@ -50,9 +51,15 @@ def load_numbered_reviews_table(store: TableStore, raw: DataFrame, table: str =
 
 def load_catalog_table(store: TableStore, raw: DataFrame, table: str = "products_metadata",
                        detail_keys: list[str] | None = None) -> DataFrame:
-    """Store raw product records with expanded details and cleaned names."""
+    """Store raw product records with expanded details and cleaned names.
+
+    ``details`` may be a struct or an open-ended ``map<string,string>`` (as
+    read from JSON files); for a map the distinct keys are found first.
+    """
     if "source_file" not in raw.columns:
         raw = with_source_file(raw)
+    if detail_keys is None and isinstance(raw.schema["details"].dataType, T.MapType):
+        detail_keys = distinct_detail_keys(raw)
     return store.create(clean_catalog(raw, detail_keys, keep_lineage=True), table)
 
 

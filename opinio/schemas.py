@@ -60,6 +60,29 @@ RAW_REVIEW_JSON_SCHEMA = T.StructType([
     T.StructField("vote", T.StringType()),
 ])
 
+# Raw product records in JSON files. ``details`` is read as a map so that
+# keys differing only in case or spacing are all kept.
+RAW_PRODUCT_JSON_SCHEMA = T.StructType([
+    T.StructField("also_buy", T.ArrayType(T.StringType())),
+    T.StructField("also_view", T.ArrayType(T.StringType())),
+    T.StructField("asin", T.StringType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("category", T.ArrayType(T.StringType())),
+    T.StructField("date", T.StringType()),
+    T.StructField("description", T.ArrayType(T.StringType())),
+    T.StructField("details", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("feature", T.ArrayType(T.StringType())),
+    T.StructField("fit", T.StringType()),
+    T.StructField("image", T.ArrayType(T.StringType())),
+    T.StructField("main_cat", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("rank", T.StringType()),
+    T.StructField("similar_item", T.StringType()),
+    T.StructField("tech1", T.StringType()),
+    T.StructField("tech2", T.StringType()),
+    T.StructField("title", T.StringType()),
+])
+
 # Review fields of an event body. Values are read as raw JSON text so that
 # numbers, booleans and their quoted forms can all be interpreted.
 EVENT_BODY_SCHEMA = T.StructType([

@@ -68,3 +68,19 @@ def test_column_inventory_and_fill_rates(spark):
     for key, r in fills.items():
         want = sum(1 for d in products["details"] if d is not None and d.get(key) is not None)
         assert (r.filled, r.rows, r.clean_name) == (want, len(products), by_raw[key])
+
+
+def test_catalog_json_with_open_details_loads_every_key(spark):
+    from opinio.plans.batch import load_catalog_table
+    from opinio.schemas import RAW_PRODUCT_JSON_SCHEMA
+    from opinio.sources.tables import TableStore
+    root = tempfile.mkdtemp(prefix="opinio-products-", dir="/tmp")
+    _write_gz(os.path.join(root, "meta", "p.json.gz"), [
+        {"asin": "A", "main_cat": "Books", "details": {"Size:": "L", "size:": "s"}},
+        {"asin": "B", "main_cat": None, "details": None},
+    ])
+    raw = scan_json_tree(spark, root, schema=RAW_PRODUCT_JSON_SCHEMA)
+    stored = load_catalog_table(TableStore.fresh(spark, "catalog_json"), raw)
+    assert [c for c in stored.columns if c != "source_file"][-2:] == ["Size_17", "size_18"]
+    got = {r.asin_2: (r.Size_17, r.size_18) for r in stored.collect()}
+    assert got == {"A": ("L", "s"), "B": (None, None)}

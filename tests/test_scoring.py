@@ -129,3 +129,16 @@ def test_endpoint_adapter_with_injected_transport():
     with pytest.raises(RuntimeError):
         EndpointSentiment("https://model.invalid", retries=1, backoff=0, transport=short_reply)()(["a", "b"])
     assert decode_sentiment_reply('[{"0":"POS"},{"0":"NEG"}]', 2) == ["POS", "NEG"]
+
+
+def test_text_model_adapter_reads_both_reply_shapes():
+    from opinio.models.endpoint import EndpointTextModel
+
+    def plain(url, body, headers, timeout):
+        return json.dumps([p.upper() for p in json.loads(body)["inputs"]]).encode()
+
+    def generated(url, body, headers, timeout):
+        return json.dumps([{"generated_text": "ok"} for _ in json.loads(body)["inputs"]]).encode()
+
+    assert EndpointTextModel("https://model.invalid", transport=plain)()(["a", "b"]) == ["A", "B"]
+    assert EndpointTextModel("https://model.invalid", transport=generated)()(["a"]) == ["ok"]
