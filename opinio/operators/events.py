@@ -79,27 +79,31 @@ def review_rows_at(landed: DataFrame, time: Column) -> tuple[DataFrame, DataFram
     return rows.withColumn("unixReviewTime", time.cast("long")), quarantine
 
 
+def review_mark(stored_reviews: DataFrame) -> int | None:
+    """The stored maximum review time (one aggregate value), or None."""
+    return max_review_time(stored_reviews).first()["max_time"]
+
+
 def after_mark(rows: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     """Rows strictly later than the stored maximum review time.
 
     NULL, equal and earlier times drop out; with no stored time every timed
-    row passes. The mark is a one-row table joined to every row.
+    row passes. The mark is applied as a literal, so it can reach the scan.
     """
-    mark = F.broadcast(max_review_time(stored_reviews).select(F.col("max_time").alias("_mark")))
+    mark = review_mark(stored_reviews)
     t = F.col("unixReviewTime")
-    return (rows.crossJoin(mark)
-            .where(t.isNotNull() & (F.col("_mark").isNull() | (t > F.col("_mark"))))
-            .drop("_mark"))
+    keep = t.isNotNull() if mark is None else t > F.lit(mark)
+    return rows.where(keep)
 
 
 def dropped_by_mark(rows: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     """Rows the mark rule drops, with reason ``no_time`` or ``not_after_mark``."""
-    mark = F.broadcast(max_review_time(stored_reviews).select(F.col("max_time").alias("_mark")))
+    mark = review_mark(stored_reviews)
     t = F.col("unixReviewTime")
-    reason = (F.when(t.isNull(), F.lit("no_time"))
-              .when(F.col("_mark").isNotNull() & (t <= F.col("_mark")), F.lit("not_after_mark")))
-    return (rows.crossJoin(mark).withColumn("reason", reason)
-            .where(F.col("reason").isNotNull()).drop("_mark"))
+    reason = F.when(t.isNull(), F.lit("no_time"))
+    if mark is not None:
+        reason = reason.when(t <= F.lit(mark), F.lit("not_after_mark"))
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def collapse_repeats(rows: DataFrame, extra: list[Column] | None = None) -> DataFrame:

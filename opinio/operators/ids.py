@@ -46,9 +46,9 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
                range_by: list[Column] | None = None, weight: str | None = None) -> DataFrame:
     """Number all rows start, start+1, ... in ``order_by`` order.
 
-    ``start_from`` may be a one-row DataFrame with a column ``start`` that
-    replaces ``start``, so the base can come from a table without a trip
-    through the driver. ``range_by`` is an optional compact key, monotone in
+    ``start_from`` may be a one-row DataFrame with a column ``start`` (such
+    as a table's highest ID plus one) that replaces ``start``; its single
+    value is read once. ``range_by`` is an optional compact key, monotone in
     ``order_by``, used to pick the range partitions (see
     :func:`review_range_key`). The result does not depend on how the input
     is partitioned or ordered, apart from the order among rows that tie on
@@ -72,9 +72,8 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if start_from is not None:
-        offsets = offsets.crossJoin(start_from.select(F.col("start").cast("long").alias("_start")))
-    else:
-        offsets = offsets.withColumn("_start", F.lit(start).cast("long"))
+        start = int(start_from.select(F.col("start").cast("long")).first()[0])
+    offsets = offsets.withColumn("_start", F.lit(start).cast("long"))
     offsets = offsets.select("_pid", "_first", (F.col("_start") + F.col("_offset")).alias("_base"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     numbered = tagged.join(F.broadcast(offsets), "_pid")
