@@ -112,18 +112,25 @@ class SummaryKeeper:
     """Keeps ``summary_score_reviews`` current as streamed reviews arrive.
 
     The summary is rebuilt from mergeable rating parts per (month,
-    category, verified): one partition for the stored reviews and one per
-    micro-batch, the latter overwritten on replay. The summary is bounded
-    by months x categories x 3, so rewriting it after each micro-batch is
-    cheap and the result does not depend on micro-batch boundaries.
+    category, verified), kept in partitions: ``base`` for the stored
+    reviews, ``batch-<id>`` per micro-batch (overwritten on replay) and
+    ``upto-<id>``, a compaction of the base and every batch up to ``id``.
+    Readers use the newest compaction plus later batches only, so an
+    interrupted compaction never counts a batch twice, and the current
+    micro-batch is never compacted, so its replay still replaces it. The
+    summary is bounded by months x categories x 3, so rewriting it after
+    each micro-batch is cheap; compaction keeps the number of parts merged
+    per micro-batch bounded as the stream ages.
     """
 
     def __init__(self, store: TableStore, catalog: str = "products_metadata",
-                 parts: str = "summary_parts", summary: str = "summary_score_reviews"):
+                 parts: str = "summary_parts", summary: str = "summary_score_reviews",
+                 compact_after: int = 50):
         self.store = store
         self.catalog = catalog
         self.parts = parts
         self.summary = summary
+        self.compact_after = compact_after
 
     def _parts_of(self, reviews: DataFrame) -> DataFrame:
         cats = product_categories(self.store.read(self.catalog), PRODUCT_KEY, "maincat_10")
@@ -138,9 +145,37 @@ class SummaryKeeper:
     def __call__(self, appended: DataFrame, batch_id: int) -> None:
         self.store.write_partition(self._parts_of(appended), self.parts, "part_id",
                                    f"batch-{batch_id:012d}")
+        live = self._live_parts()
+        older = [p for p in live if p.startswith("batch-") and int(p[6:]) < batch_id]
+        if len(older) >= self.compact_after:
+            self._compact(live, batch_id - 1)
         self._publish()
 
+    def _part_ids(self) -> list[str]:
+        return [r[0] for r in self.store.read(self.parts).select("part_id").distinct().collect()]
+
+    def _live_parts(self) -> list[str]:
+        ids = self._part_ids()
+        uptos = [int(p[5:]) for p in ids if p.startswith("upto-")]
+        if not uptos:
+            return ids
+        last = max(uptos)
+        return [f"upto-{last:012d}"] + [p for p in ids if p.startswith("batch-") and int(p[6:]) > last]
+
+    def _compact(self, live: list[str], upto: int) -> None:
+        keep = [p for p in live if not (p.startswith("batch-") and int(p[6:]) > upto)]
+        rows = self.store.read(self.parts).where(F.col("part_id").isin(keep))
+        # The compaction is small (bounded by the summary's groups); it is
+        # materialized first because a table cannot be overwritten by a
+        # query that reads it.
+        merged = merge_parts(rows, ["date", "maincat_10", "verified"]).checkpoint(eager=True)
+        self.store.write_partition(merged, self.parts, "part_id", f"upto-{upto:012d}")
+        for p in keep:
+            self.store.spark.sql(f"ALTER TABLE {self.store.qualified(self.parts)} "
+                                 f"DROP IF EXISTS PARTITION (part_id = '{p}')")
+
     def _publish(self) -> None:
-        merged = merge_parts(self.store.read(self.parts), ["date", "maincat_10", "verified"])
-        rows = merged.select("date", "maincat_10", "verified", *summary_measures())
-        self.store.replace(rows.select(*SUMMARY_COLUMNS), self.summary)
+        rows = self.store.read(self.parts).where(F.col("part_id").isin(self._live_parts()))
+        merged = merge_parts(rows, ["date", "maincat_10", "verified"])
+        out = merged.select("date", "maincat_10", "verified", *summary_measures())
+        self.store.replace(out.select(*SUMMARY_COLUMNS), self.summary)

@@ -149,12 +149,13 @@ def test_stream_ingest_restart_and_replay(spark, stream_dir):
     assert store.read("review_events_quarantine_stream").count() == 2
 
 
-def test_live_summary_matches_batch_summary(spark, stream_dir):
+@pytest.mark.parametrize("compact_after", [50, 1])
+def test_live_summary_matches_batch_summary(spark, stream_dir, compact_after):
     folder, add = stream_dir
     store = _ingest_store(spark)
     catalog = spark.createDataFrame([(c, f"cat{c}") for c in "ABCDES"], "asin_2 STRING, maincat_10 STRING")
     store.create(catalog, "products_metadata")
-    keeper = SummaryKeeper(store)
+    keeper = SummaryKeeper(store, compact_after=compact_after)
     keeper.start_from(store.read("reviews"))
     add(0)
     add(1)
