@@ -40,3 +40,10 @@ def test_scan_table_by_name_and_path(spark):
     path = store.path_for("loose")
     spark.range(3).write.parquet(path)
     assert scan_table(spark, path).count() == 3
+
+
+def test_row_counts_skip_rows_with_nulls_unless_asked(spark):
+    from opinio.operators.profiling import row_counts
+    df = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "a INT, b STRING")
+    assert tuple(row_counts(df).first()) == (3, 1, 2)
+    assert tuple(row_counts(df.limit(0)).first()) == (0, 0, 0)
