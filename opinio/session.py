@@ -24,7 +24,11 @@ def build_session(app_name: str = "opinio", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Streaming state (event deduplication keeps a few days of
+               # events) lives on local disk rather than executor memory.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -49,13 +53,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    This is the folder named by ``spark.checkpoint.dir``; when the session
-    does not name one, the SQL warehouse folder is used, which a cluster
-    places on shared storage as well.
+    This is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``); when there is none, the SQL warehouse
+    folder is used, which a cluster places on shared storage as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # Spark adds a per-application folder below the configured one.
+        return current.rstrip("/").rsplit("/", 1)[0]
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_opinio"
 
