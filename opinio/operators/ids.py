@@ -95,12 +95,17 @@ def expand_runs(df: DataFrame, first_col: str, count_col: str, id_col: str = "ID
     """
     cols = [c for c in df.columns if c not in (first_col, count_col)]
     first, count = F.col(first_col), F.col(count_col)
+    # An explicit partition count: adaptive execution would otherwise merge
+    # this small shuffle of chunk descriptors by its input size, putting the
+    # expansion of every chunk back into one task.
+    spread = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 df.sparkSession.sparkContext.defaultParallelism)
     short = (df.where(count <= chunk)
              .select(*cols, F.explode(F.sequence(first, first + count - 1)).alias(id_col)))
     pieces = (df.where(count > chunk)
               .withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"),
                                                      F.ceil(count / F.lit(chunk)).cast("long") - 1)))
-              .repartition("_k", *cols[:1]))
+              .repartition(spread, "_k", *cols[:1]))
     lo = first + F.col("_k") * chunk
     hi = F.least(first + count - 1, lo + chunk - 1)
     long = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias(id_col))

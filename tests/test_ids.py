@@ -81,3 +81,13 @@ def test_hot_group_of_copies_is_split_into_chunks(spark):
     assert sorted(r.ID for r in out.collect()) == list(range(1, 2551))
     expected = df.withColumn("ID", F.row_number().over(Window.orderBy(*review_order())))
     assert _ids_by_row(out) == _ids_by_row(expected)
+
+
+def test_hot_copy_group_spreads_over_tasks(spark):
+    hot = _rows(1, seed=11)[0]
+    rows = _rows(600) + [hot] * 3000
+    df = spark.createDataFrame(rows, REVIEW_SCHEMA).repartition(6)
+    out = number_reviews(df, chunk=250)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 3600
+    assert max(sizes) <= 1500, sizes
