@@ -18,12 +18,17 @@ def read_table_file(spark: SparkSession, data_dir: str, name: str,
 
 
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None = None,
-                   lineage: bool = True) -> DataFrame:
+                   lineage: bool = True, spread_to: int | None = None) -> DataFrame:
     """Read gzipped JSON-lines files one folder below ``root`` as one table.
 
     Only files whose name contains ``json.gz`` are read. With a declared
     schema nothing is inferred; without one the schema is inferred and
     merged across files. ``source_file`` carries each row's path.
+
+    A gzipped file cannot be split, so each file is read by one task; with
+    ``spread_to`` the rows are dealt round-robin over that many partitions
+    right after the scan, so one very large file does not leave all later
+    work (conforming, writing) in a single task.
     """
     reader = spark.read
     if schema is not None:
@@ -31,6 +36,8 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | None =
     df = reader.json(f"{root.rstrip('/')}/*/*json.gz*")
     if lineage:
         df = with_source_file(df)
+    if spread_to:
+        df = df.repartition(spread_to)
     return df
 
 

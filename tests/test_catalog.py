@@ -31,7 +31,8 @@ def test_json_tree_reads_only_gz_files_one_level_down(spark):
                                                        "image": ["u1", "u2"], "unixReviewTime": 7}])
     with open(os.path.join(root, "p1", "notes.txt"), "w") as fh:
         fh.write("not data\n")
-    raw = scan_json_tree(spark, root, schema=RAW_REVIEW_JSON_SCHEMA)
+    raw = scan_json_tree(spark, root, schema=RAW_REVIEW_JSON_SCHEMA, spread_to=3)
+    assert raw.rdd.getNumPartitions() == 3
     rows = {r.asin: r for r in conform_reviews(raw, keep=("source_file",)).collect()}
     assert sorted(rows) == ["A", "B"]
     assert (rows["B"].overall, rows["B"].verified, rows["B"].image, rows["B"].unixReviewTime) == \
