@@ -191,7 +191,7 @@ def refresh_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_EVENTS_SQL = """
 WITH e AS (SELECT *, try_cast(body AS JSON) AS j FROM review_events),
 o AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok FROM e)
-SELECT event_seq, partition_id, received_at,
+SELECT event_seq, partition_id, timezone('UTC', received_at) AS received_at,
   CASE WHEN ok THEN j->>'asin' END AS asin,
   CASE WHEN ok THEN try_cast(j->>'overall' AS DOUBLE) END AS overall,
   CASE WHEN ok THEN j->>'reviewText' END AS reviewText,

@@ -88,8 +88,8 @@ FROM e
 """
 
 DEDUPE_EVENT_STREAM_SQL = """
-SELECT partition_id, event_seq, arg_min(enqueued_at, received_at) AS enqueued_at,
-       min(received_at) AS first_received_at, arg_min(body, received_at) AS body,
+SELECT partition_id, event_seq, timezone('UTC', arg_min(enqueued_at, received_at)) AS enqueued_at,
+       timezone('UTC', min(received_at)) AS first_received_at, arg_min(body, received_at) AS body,
        count(*) AS deliveries
 FROM review_events GROUP BY partition_id, event_seq
 """
@@ -98,7 +98,7 @@ EVENT_VOLUME_PER_MINUTE_SQL = """
 WITH d AS (SELECT partition_id, event_seq, arg_min(enqueued_at, received_at) AS enqueued_at,
                   min(received_at) AS first_received_at
            FROM review_events GROUP BY partition_id, event_seq)
-SELECT date_trunc('minute', enqueued_at) AS window_start, partition_id, count(*) AS events,
+SELECT date_trunc('minute', timezone('UTC', enqueued_at)) AS window_start, partition_id, count(*) AS events,
        count(*) FILTER (WHERE epoch_us(first_received_at) - epoch_us(enqueued_at) > 60000000) AS late_events
 FROM d GROUP BY 1, 2
 """

@@ -14,7 +14,8 @@ TABLES = ["reviews", "products", "review_events", "dashboard_categories"]
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone, so that the statements must not depend on it.
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
