@@ -1,4 +1,7 @@
-"""Loading raw JSON trees and open-ended product details."""
+"""Loading raw JSON trees and open-ended product details.
+
+The review and product records written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
