@@ -49,10 +49,15 @@ def score_new_reviews_table(store: TableStore, model_factory, batch_size: int =
     """Score reviews whose ID is not yet labelled and append them to ``out``.
 
     Earlier labels are never touched; with nothing new, nothing is added.
-    Returns the appended rows.
+    Returns the appended rows. The unscored IDs are found on the ID column
+    alone; full rows are then fetched with a semi-join, which adaptive
+    execution broadcasts when few reviews are new, so an incremental run
+    does not shuffle the whole review table.
     """
     done = store.read(out).select("ID")
-    new = numbered_reviews(store, table).join(done, "ID", "left_anti")
+    reviews = numbered_reviews(store, table)
+    new_ids = reviews.select("ID").join(done, "ID", "left_anti")
+    new = reviews.join(new_ids, "ID", "left_semi")
     scored = sc.score_sentiment(new, model_factory, batch_size).select(*ENRICHED_COLUMNS)
     staged = scored.checkpoint(eager=True)
     store.append(staged, out)
