@@ -70,3 +70,33 @@ def test_id_range_filter_reaches_the_scan(spark):
     store.create(numbered, "numbered")
     text = _plan(filter_id_range(store.read("numbered"), 401, 800))
     assert "GreaterThanOrEqual(ID,401)" in text and "LessThanOrEqual(ID,800)" in text
+
+
+def test_hot_product_code_is_split_in_the_full_join(spark):
+    from opinio.operators.joins import join_products
+    from opinio.schemas import REVIEW_SCHEMA
+    # Made-up reviews: one product code holds a third of the rows.
+    rows = [("HOT" if i % 3 == 0 else f"P{i % 500:04d}", None, 5.0, "t" * 200, f"R{i}", "n", None, "s",
+             1600000000 + i, True, None) for i in range(30000)]
+    reviews = spark.createDataFrame(rows, REVIEW_SCHEMA).repartition(8)
+    catalog = spark.createDataFrame([("HOT", "A")] + [(f"P{i:04d}", "B") for i in range(500)],
+                                    "asin_2 STRING, maincat_10 STRING")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = join_products(reviews, catalog, product_columns=["asin_2", "maincat_10"]).select(
+            "asin", "reviewerID", "maincat_10")
+        assert len(joined.collect()) == 30000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
