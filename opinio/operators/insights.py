@@ -152,31 +152,21 @@ def approx_reviewers(reviews: DataFrame, catalog: DataFrame, lg_config_k: int =
                          F.hll_sketch_estimate("_u").cast("long").alias("approx_reviewers"))
 
 
-def rating_quartiles(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+def rating_quartiles(reviews: DataFrame, catalog: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Lower quartile, median and upper quartile rating per main category.
 
-    Star ratings take a handful of values, so the rows of the product join
-    are reduced to a histogram of (category, rating) counts and the
-    quantiles are read off its running totals: the q-quantile is the least
-    rating whose running count reaches ceil(q * n). This is exact.
+    Computed over the rows of the product join with a rating, using
+    mergeable quantile sketches (partial aggregation before the shuffle,
+    bounded memory per category): each quartile is a rating present in the
+    category, at a rank within ``1/accuracy`` of the row count of the exact
+    rank. Only the two columns the answer needs take part in the join.
     """
-    rated = reviews.where(F.col("overall").isNotNull())
-    per_code = rated.groupBy("asin", "overall").agg(F.count(F.lit(1)).alias("_c"))
-    hist = (per_code.join(_categories(catalog), "asin")
-            .groupBy("maincat_10", "overall").agg(F.sum("_c").alias("_c")))
-    w_run = Window.partitionBy("maincat_10").orderBy("overall").rowsBetween(
-        Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy("maincat_10")
-    cum = (hist.withColumn("_cum", F.sum("_c").over(w_run))
-           .withColumn("_tot", F.sum("_c").over(w_all)))
-
-    def q(p: float):
-        need = F.ceil(F.col("_tot") * F.lit(p))
-        return F.min(F.when(F.col("_cum") >= need, F.col("overall")))
-
-    return cum.groupBy("maincat_10").agg(
-        F.max("_tot").cast("long").alias("ratings"),
-        q(0.25).alias("q25"), q(0.5).alias("median"), q(0.75).alias("q75"))
+    rated = reviews.where(F.col("overall").isNotNull()).select("asin", "overall")
+    joined = rated.join(_categories(catalog), "asin")
+    q = F.percentile_approx("overall", [0.25, 0.5, 0.75], accuracy)
+    out = joined.groupBy("maincat_10").agg(F.count(F.lit(1)).alias("ratings"), q.alias("_q"))
+    return out.select("maincat_10", "ratings", F.col("_q")[0].alias("q25"),
+                      F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"))
 
 
 def delivery_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
