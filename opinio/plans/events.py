@@ -12,8 +12,6 @@ from opinio.operators import events as ev
 from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
 from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, summarize_table
 from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source, source_reviews
-from opinio.plans.sqlparts import CONFORMED_REVIEWS
-from opinio.schemas import REVIEW_COLUMNS
 from opinio.sources.tables import TableStore
 
 QUARANTINE_TABLE = "review_events_quarantine"

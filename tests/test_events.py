@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from opinio.operators.events import after_mark, collapse_repeats, dropped_by_mark, split_landed
 from opinio.plans.batch import load_numbered_reviews_table

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from opinio.functions.columns import (
     batch_number, epoch_seconds, rating_efficiency, review_month, time_from_filename,

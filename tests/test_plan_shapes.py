@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from opinio.operators.ids import number_reviews
-from opinio.plans import dashboard, insights, profiling
+from opinio.plans import insights, profiling
 from opinio.plans.batch import load_reviews_table
 from opinio.plans.common import source, source_catalog, source_reviews
 from opinio.operators.summary import category_month_summary

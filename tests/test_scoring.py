@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from opinio.models.endpoint import EndpointSentiment, decode_sentiment_reply
 from opinio.models.prompts import CLASSIFY_INSTRUCTION, SUMMARY_INSTRUCTION, problem_class_of
