@@ -84,21 +84,26 @@ def review_mark(stored_reviews: DataFrame) -> int | None:
     return max_review_time(stored_reviews).first()["max_time"]
 
 
-def after_mark(rows: DataFrame, stored_reviews: DataFrame) -> DataFrame:
+def after_mark(rows: DataFrame, stored_reviews: DataFrame | None = None,
+               mark: int | None = None) -> DataFrame:
     """Rows strictly later than the stored maximum review time.
 
     NULL, equal and earlier times drop out; with no stored time every timed
-    row passes. The mark is applied as a literal, so it can reach the scan.
+    row passes. The mark comes from ``stored_reviews`` or is given as
+    ``mark``, and is applied as a literal, so it can reach the scan.
     """
-    mark = review_mark(stored_reviews)
+    if stored_reviews is not None:
+        mark = review_mark(stored_reviews)
     t = F.col("unixReviewTime")
     keep = t.isNotNull() if mark is None else t > F.lit(mark)
     return rows.where(keep)
 
 
-def dropped_by_mark(rows: DataFrame, stored_reviews: DataFrame) -> DataFrame:
+def dropped_by_mark(rows: DataFrame, stored_reviews: DataFrame | None = None,
+                    mark: int | None = None) -> DataFrame:
     """Rows the mark rule drops, with reason ``no_time`` or ``not_after_mark``."""
-    mark = review_mark(stored_reviews)
+    if stored_reviews is not None:
+        mark = review_mark(stored_reviews)
     t = F.col("unixReviewTime")
     reason = F.when(t.isNull(), F.lit("no_time"))
     if mark is not None:

@@ -14,6 +14,7 @@ from opinio.operators.conform import clean_catalog, conform_reviews, distinct_de
 from opinio.operators.ids import number_reviews as numbered
 from opinio.operators.joins import join_products
 from opinio.operators.summary import category_month_summary as summarize
+from opinio.plans import marks
 from opinio.plans.common import (NUMBERED_COLUMNS, numbered_reviews, prepared_store, source,
                                  source_catalog, source_reviews)
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
@@ -46,6 +47,7 @@ def load_numbered_reviews_table(store: TableStore, raw: DataFrame, table: str =
         raw = with_source_file(raw)
     rows = numbered(conform_reviews(raw, keep=("source_file",)))
     rows = rows.select(*NUMBERED_COLUMNS, "source_file").withColumn(LOAD_ID, F.lit(load_id))
+    marks.forget(store)
     return store.create(rows, table, partition_by=[LOAD_ID])
 
 
@@ -68,7 +70,9 @@ def number_reviews_table(store: TableStore, table: str = "reviews") -> DataFrame
     current = store.read(table)
     extra = [c for c in current.columns if c not in REVIEW_COLUMNS and c != "ID"]
     rows = numbered(current.select(*REVIEW_COLUMNS, *extra))
-    return store.replace(rows.select(*NUMBERED_COLUMNS, *extra), table, partition_by=[LOAD_ID])
+    out = store.replace(rows.select(*NUMBERED_COLUMNS, *extra), table, partition_by=[LOAD_ID])
+    marks.forget(store)
+    return out
 
 
 def join_reviews_table(store: TableStore, reviews: str = "reviews",

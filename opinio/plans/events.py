@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from opinio.functions.columns import time_from_filename
 from opinio.operators import events as ev
-from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
+from opinio.operators.ids import REVIEW_ORDER, assign_ids, review_range_key
+from opinio.plans import marks
 from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, summarize_table
-from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source, source_reviews
+from opinio.plans.common import NUMBERED_COLUMNS, prepared_store, source, source_reviews
 from opinio.sources.tables import TableStore
 
 QUARANTINE_TABLE = "review_events_quarantine"
@@ -41,13 +42,14 @@ def append_new_reviews(store: TableStore, rows: DataFrame, table: str = "reviews
     ``rows`` holds the 11 review columns, ``partition_number`` and
     ``file_name``. Returns the appended rows with their IDs.
     """
-    stored = numbered_reviews(store, table)
+    base, _ = marks.base_and_mark(store, table)
     unique = ev.collapse_repeats(rows, [F.min("file_name").alias("source_file")])
-    numbered = continue_ids(unique, stored, _new_row_order(), gap=1, range_by=_new_row_range())
+    numbered = assign_ids(unique, _new_row_order(), start=base + 2, range_by=_new_row_range())
     # Materialize the new rows before they are appended to the table they were numbered against.
     numbered = numbered.checkpoint(eager=True)
     load_id = load_id or f"events-{uuid.uuid4().hex[:12]}"
     store.append(numbered.withColumn(LOAD_ID, F.lit(load_id)), table)
+    marks.record(store, numbered, load_id)
     return numbered.select(*NUMBERED_COLUMNS)
 
 
@@ -60,7 +62,8 @@ def ingest_landed(store: TableStore, landed: DataFrame, table: str = "reviews")
     """
     rows, bad = ev.split_landed(landed)
     _quarantine(store, bad)
-    fresh = ev.after_mark(rows, numbered_reviews(store, table))
+    _, mark = marks.base_and_mark(store, table)
+    fresh = ev.after_mark(rows, mark=mark)
     return append_new_reviews(store, fresh, table)
 
 

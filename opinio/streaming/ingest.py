@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opinio.functions.columns import epoch_seconds
 from opinio.operators.events import FIELD_ORDER, collapse_repeats, decode_events, typed_fields
-from opinio.operators.ids import REVIEW_ORDER, continue_ids, review_range_key
+from opinio.operators.ids import REVIEW_ORDER, assign_ids, review_range_key
 from opinio.operators.joins import product_categories
 from opinio.operators.summary import merge_parts, monthly_product_parts, summary_measures
+from opinio.plans import marks
 from opinio.schemas import PRODUCT_KEY, REVIEW_COLUMNS, SUMMARY_COLUMNS
 from opinio.sources.tables import TableStore
 
@@ -45,17 +46,24 @@ def stream_review_rows(events: DataFrame) -> DataFrame:
         "_is_object", "file_name", "body")
 
 
-def new_rows_only(unique: DataFrame, earlier: DataFrame) -> DataFrame:
+def time_bounds(rows: DataFrame) -> tuple[int | None, int | None]:
+    b = rows.agg(F.min("unixReviewTime").alias("lo"), F.max("unixReviewTime").alias("hi")).first()
+    return b["lo"], b["hi"]
+
+
+def new_rows_only(unique: DataFrame, earlier: DataFrame, lo: int | None = None,
+                  hi: int | None = None) -> DataFrame:
     """Rows of ``unique`` with no equal row (NULL equal to NULL) in ``earlier``.
 
     ``earlier`` is first cut to the time range of ``unique``; only rows in
     the same seconds can be equal.
     """
-    bounds = unique.agg(F.min("unixReviewTime").alias("lo"), F.max("unixReviewTime").alias("hi")).first()
-    if bounds["lo"] is None:
+    if lo is None:
+        lo, hi = time_bounds(unique)
+    if lo is None:
         return unique
     t = F.col("unixReviewTime")
-    recent = earlier.where(t.between(bounds["lo"], bounds["hi"])).select(*REVIEW_COLUMNS)
+    recent = earlier.where(t.between(lo, hi)).select(*REVIEW_COLUMNS)
     cond = [unique[c].eqNullSafe(recent[c]) for c in REVIEW_COLUMNS]
     return unique.join(recent, cond, "left_anti")
 
@@ -84,12 +92,19 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
             store.write_partition(bad, STREAM_QUARANTINE, LOAD_ID, load_id)
             good = batch.where(F.col("_is_object")).select(*REVIEW_COLUMNS, "partition_number", "file_name")
             unique = collapse_repeats(good, [F.min("file_name").alias("source_file")]).drop("copies")
-            stored = store.read(table).where(F.col(LOAD_ID) != F.lit(load_id))
-            earlier = stored.where(F.col(LOAD_ID).startswith(f"stream-{stream_name}-"))
-            fresh = new_rows_only(unique, earlier)
-            numbered = continue_ids(fresh, stored, _order(), gap=1,
-                                    range_by=_range()).checkpoint(eager=True)
+            unique = unique.checkpoint(eager=True)
+            base, _ = marks.base_and_mark(store, table, exclude=load_id)
+            lo, hi = time_bounds(unique)
+            fresh = unique
+            if lo is not None:
+                # Only earlier stream loads whose seconds overlap this batch can hold equal rows.
+                overlap = marks.loads_overlapping(store, lo, hi, f"stream-{stream_name}-", load_id, table)
+                if overlap:
+                    earlier = store.read(table).where(F.col(LOAD_ID).isin(overlap))
+                    fresh = new_rows_only(unique, earlier, lo, hi)
+            numbered = assign_ids(fresh, _order(), start=base + 2, range_by=_range()).checkpoint(eager=True)
             store.overwrite_partition(numbered, table, LOAD_ID, load_id)
+            marks.record(store, numbered, load_id)
             if on_appended is not None:
                 on_appended(numbered.select(*REVIEW_COLUMNS, "ID"), batch_id)
         finally:
