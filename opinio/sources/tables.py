@@ -2,9 +2,11 @@
 
 The store wraps the catalog operations the jobs need: create (fail if it
 exists), create-or-replace, overwrite, append by column name, rewrite in
-place and drop. Parquet has no transactions, so a replacement is written
-under a staging name first and swapped in by rename; readers never see a
-half-written table, though the swap itself is two catalog steps.
+place, partition overwrite and drop. Parquet has no transactions, so a
+replacement is written under a staging name first and swapped in by
+rename: readers never see a half-written table, but between the drop of the
+old table and the rename the name is briefly absent. One writer per table
+is assumed.
 """
 
 from __future__ import annotations
