@@ -58,6 +58,20 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
     first of them; running totals inside each partition then come from a
     window over the partition's rows.
     """
+    return assign_ids_with_stats(df, order_by, id_col, start, start_from, range_by, weight)[0]
+
+
+def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "ID",
+                          start: int = 1, start_from: DataFrame | None = None,
+                          range_by: list[Column] | None = None,
+                          weight: str | None = None) -> tuple[DataFrame, dict]:
+    """:func:`assign_ids`, also returning ``{"rows", "ids", "max_weight"}``.
+
+    The per-partition counts (one row per partition) are read once on the
+    driver; offsets are their running totals and go back to the executors
+    as a broadcast of that small table.
+    """
+    spark = df.sparkSession
     cols = df.columns
     if range_by:
         ordered = df.repartitionByRange(*range_by).sortWithinPartitions(*order_by)
@@ -68,24 +82,30 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     size = F.col(weight) if weight else F.lit(1)
-    counts = tagged.groupBy("_pid").agg(F.sum(size).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    counts = (tagged.groupBy("_pid")
+              .agg(F.sum(size).alias("_n"), F.min("_pos").alias("_first"),
+                   F.count(F.lit(1)).alias("_rows"), F.max(size).alias("_maxw"))
+              .collect())
     if start_from is not None:
         start = int(start_from.select(F.col("start").cast("long")).first()[0])
-    offsets = offsets.withColumn("_start", F.lit(start).cast("long"))
-    offsets = offsets.select("_pid", "_first", (F.col("_start") + F.col("_offset")).alias("_base"))
+    offsets, running = [], start
+    for row in sorted(counts, key=lambda r: r["_pid"]):
+        offsets.append((row["_pid"], row["_first"], running))
+        running += row["_n"]
+    stats = {"rows": sum(r["_rows"] for r in counts), "ids": running - start,
+             "max_weight": max((r["_maxw"] for r in counts), default=0)}
+    table = spark.createDataFrame(offsets, "_pid INT, _first BIGINT, _base BIGINT")
     # One row per partition: bounded by the partition count, safe to broadcast.
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    numbered = tagged.join(F.broadcast(table), "_pid")
     if weight:
         inside = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
         within = F.coalesce(F.sum(weight).over(inside), F.lit(0))
-        return numbered.select(*cols, (F.col("_base") + within).alias(id_col))
-    return numbered.select(*cols, (F.col("_base") + F.col("_pos") - F.col("_first")).alias(id_col))
+        return numbered.select(*cols, (F.col("_base") + within).alias(id_col)), stats
+    return numbered.select(*cols, (F.col("_base") + F.col("_pos") - F.col("_first")).alias(id_col)), stats
 
 
 def expand_runs(df: DataFrame, first_col: str, count_col: str, id_col: str = "ID",
-                chunk: int = 100_000) -> DataFrame:
+                chunk: int = 100_000, longest: int | None = None) -> DataFrame:
     """Turn one row per run of identical rows back into the rows, with their IDs.
 
     A row with ``count`` copies and first ID ``f`` becomes ``count`` rows
@@ -102,6 +122,8 @@ def expand_runs(df: DataFrame, first_col: str, count_col: str, id_col: str = "ID
                  df.sparkSession.sparkContext.defaultParallelism)
     short = (df.where(count <= chunk)
              .select(*cols, F.explode(F.sequence(first, first + count - 1)).alias(id_col)))
+    if longest is not None and longest <= chunk:
+        return short
     pieces = (df.where(count > chunk)
               .withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"),
                                                      F.ceil(count / F.lit(chunk)).cast("long") - 1)))
@@ -138,10 +160,11 @@ def number_reviews(reviews: DataFrame, chunk: int = 100_000) -> DataFrame:
     expanded back to consecutive IDs.
     """
     runs = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    first = assign_ids(runs, review_order(), id_col="_first_id",
-                       range_by=review_range_key(), weight="_copies")
-    return expand_runs(first, "_first_id", "_copies", chunk=chunk)
+    first, stats = assign_ids_with_stats(runs, review_order(), id_col="_first_id",
+                                         range_by=review_range_key(), weight="_copies")
+    return expand_runs(first, "_first_id", "_copies", chunk=chunk, longest=stats["max_weight"])
 
 
-__all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "continue_ids", "expand_runs",
+__all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "assign_ids_with_stats", "continue_ids",
+           "expand_runs",
            "max_id", "number_reviews", "review_order", "review_range_key"]

@@ -52,13 +52,9 @@ def test_summary_reads_only_the_columns_it_needs(spark):
 
 def test_numbering_has_no_single_task_step_over_rows(spark):
     df = source_reviews(spark, data_dir("sf0.01"))
-    lines = _plan(number_reviews(df)).splitlines()
-    singles = [i for i, ln in enumerate(lines) if "SinglePartition" in ln]
-    assert singles, "the offsets table is expected to be gathered in one partition"
-    # Every single-partition exchange sits on the per-partition counts only.
-    for i in singles:
-        below = "\n".join(lines[i + 1:i + 4])
-        assert "HashAggregate(keys=[_pid" in below
+    text = _plan(number_reviews(df))
+    assert "SinglePartition" not in text
+    assert "BroadcastHashJoin" in text
 
 
 def test_id_range_filter_reaches_the_scan(spark):
