@@ -21,6 +21,10 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b".,;:!?|")] = True
 _KEEP_CASE = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _FOLD_CASE = _KEEP_CASE.copy()
 _FOLD_CASE[65:91] += np.uint64(32)
@@ -84,38 +88,67 @@ class Words:
 
     hashes: np.ndarray
     first: np.ndarray  # of text i: first[i] to first[i + 1]
+    begin: np.ndarray
+    end: np.ndarray
+    raw: memoryview
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def bytes_of(self, which: np.ndarray) -> list[bytes]:
+        return [bytes(self.raw[a:b]) for a, b in zip(self.begin[which].tolist(), self.end[which].tolist())]
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """64-bit hashes of the words of each text; null counts as empty.
 
-    ``fold_case`` hashes A-Z as a-z.
-    """
-    texts = pa.array(texts, pa.large_binary()) if isinstance(texts, list) else texts.cast(pa.large_binary())
-    texts = pc.fill_null(texts, b"")
+def _layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes in a row, where texts begin and end, which bytes are in words, and which end a run."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    start, end = (int(offsets[0]), int(offsets[-1])) if len(offsets) else (0, 0)
-    if end == start:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    raw = np.frombuffer(data, np.uint8)[start:end]
-    bounds = offsets - start
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
+    bounds = offsets - offsets[0]
     solid = ~_SPACE[raw]
-    cut = np.zeros(len(raw) + 1, dtype=bool)
-    cut[bounds] = True
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1] | cut[1:-1]
-    ends = solid.copy()
-    ends[:-1] &= ~solid[1:] | cut[1:-1]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    last = np.zeros(len(raw) + 1, dtype=bool)
+    last[bounds] = True
+    return raw, bounds, solid, last[1:]
+
+
+def _hashed(raw: np.ndarray, bounds: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> Words:
     powers, inverses = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum((_FOLD_CASE if fold_case else _KEEP_CASE)[raw] * powers[:len(raw)], out=sums[1:])
+    np.cumsum(values[raw] * powers[:len(raw)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverses[begin] + (end - begin).astype(np.uint64))
-    return Words(hashes, np.searchsorted(begin, bounds))
+    return Words(hashes, np.searchsorted(begin, bounds), begin, end, raw.data)
+
+
+def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
+    """64-bit hashes of the words of each text; null counts as empty.
+
+    ``fold_case`` hashes A-Z as a-z.
+    """
+    raw, bounds, solid, last = _layout(texts)
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1] | last[:-1]
+    ends = solid & last
+    ends[:-1] |= solid[:-1] & ~solid[1:]
+    return _hashed(raw, bounds, np.flatnonzero(begins), np.flatnonzero(ends) + 1, _FOLD_CASE if fold_case else _KEEP_CASE)
+
+
+def hash_parts(texts: pa.Array, keep_space: bool) -> Words:
+    """Like ``hash_words``, with words also cut between a letter and a mark like a full stop.
+
+    With ``keep_space``, each part has the white space before it, and white
+    space at the end of a text is a part of its own, so that the parts put
+    together are the text. Otherwise white space is left out and A-Z count as
+    a-z.
+    """
+    raw, bounds, solid, last = _layout(texts)
+    ends = last.copy() if keep_space else solid & last
+    ends[:-1] |= solid[:-1] & (~solid[1:] | (_LETTER[raw[:-1]] & _MARK[raw[1:]]))
+    end = np.flatnonzero(ends) + 1
+    if keep_space:
+        return _hashed(raw, bounds, np.concatenate([[0], end[:-1]])[:len(end)], end, _KEEP_CASE)
+    solid[1:] &= ~solid[:-1] | ends[:-1]
+    return _hashed(raw, bounds, np.flatnonzero(solid), end, _FOLD_CASE)
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
