@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinio.session import ensure_checkpoint_dir, ship_package
 
@@ -166,3 +167,29 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def as_long(x: np.ndarray) -> pa.Array:
     """Unsigned 64-bit values as Spark's signed long, bit for bit."""
     return pa.array(np.ascontiguousarray(x).view(np.int64))
+
+
+#: Bits of a presence filter, whatever the table's size; a fuller one lets more through, never less.
+FILTER_BITS = 1 << 26
+
+
+def presence_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit array with the bits that a column of well-mixed 64-bit hashes sets.
+
+    Its size is fixed (8 MB), so it can go to every executor. Rows whose hash
+    isn't among the given ones can mostly be left out of a join early.
+    """
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = (hashes.select(bit.alias("bit")).where("bit is not null")
+             .groupBy(F.shiftright("bit", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).collect())
+    filled = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in found:
+        filled[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return filled.reshape(-1)
+
+
+def passes(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those that the filter was made from."""
+    bit = hashes.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return (present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
