@@ -31,7 +31,7 @@ from opinio.llm.text import hash_parts, prepare, read_table, slices
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 #: Bytes of text whose distinct pieces are encoded together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _wide_space = regex.compile(r"[\s--[\x00-\x7f]]", regex.V1).search
