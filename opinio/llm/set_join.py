@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import as_long, hash_runs, hash_words, mix, passes, prepare, presence_filter, read_table, slices
+from opinio.llm.text import Runs, as_long, hash_words, mix, passes, prepare, presence_filter, read_table, slices
 from opinio.operators.graph import connected_components
 
 SHINGLE = 5
@@ -41,13 +41,15 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
     words the set is empty.
     """
     words = hash_words(texts, fold_case=True)
-    runs = hash_runs(words.hashes, width)
+    shingles = Runs(words.hashes)
+    runs = shingles.of_length(width)
     out = []
     for a, b in zip(words.first.tolist(), words.first[1:].tolist()):
         if b - a >= width:
             out.append(np.unique(runs[a:b - width + 1]))
         else:
-            out.append(mix(hash_runs(words.hashes[a:b], b - a) + np.uint64(b - a)) if b > a else words.hashes[:0])
+            whole = shingles.between(np.array([a]), np.array([b])) + np.uint64(b - a)
+            out.append(mix(whole) if b > a else whole[:0])
     return out
 
 

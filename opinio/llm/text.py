@@ -152,16 +152,21 @@ def hash_parts(texts: pa.Array, keep_space: bool) -> Words:
     return _hashed(raw, bounds, np.flatnonzero(solid), end, _FOLD_CASE)
 
 
-def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive values, by its first position."""
-    n = len(hashes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    base = np.uint64(_BASE)
-    for i in range(length):
-        out = out * base + hashes[i:i + n]
-    return mix(out)
+class Runs:
+    """Hashes of runs of consecutive values, each found in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverses = _power_tables(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers[:len(values)], out=self._sums[1:])
+
+    def between(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[begin]) * self._inverses[begin])
+
+    def of_length(self, length: int) -> np.ndarray:
+        """By the position of their first value."""
+        n = max(0, len(self._sums) - length)
+        return mix((self._sums[len(self._sums) - n:] - self._sums[:n]) * self._inverses[:n])
 
 
 def as_long(x: np.ndarray) -> pa.Array:
