@@ -133,6 +133,22 @@ def decode(margins: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, score, (two[:, 1] - two[:, 0]) < AMBIGUOUS
 
 
+def predict(texts: pa.Array, model: dict) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and ambiguity of each text."""
+    langs, code, weights = (model[k] for k in ("langs", "code", "weights"))
+    has = [t is not None and bool(_LETTER.search(t) or _WIDE_LETTER.search(t.decode("utf-8", "replace")))
+           for t in texts.cast(pa.binary()).to_pylist()]
+    known = np.array(has, dtype=bool) & bool(langs)
+    if not known.any():
+        return [UNKNOWN] * len(known), np.zeros(len(known)), np.zeros(len(known), dtype=bool)
+    grams, first = trigrams(texts)
+    sums = np.add.reduceat(weights[grams], first[:-1], axis=0, dtype=np.float64)
+    # The square root tempers sums over trigrams, which are not independent.
+    margins = sums / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
+    best, scores, unsure = decode(margins, code)
+    return [langs[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, scores, 0.0), unsure & known
+
+
 def identify(rows: DataFrame, model: dict, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Language of every whole text: ``key, lang_pred, score, ambiguous``.
 
@@ -145,28 +161,15 @@ def identify(rows: DataFrame, model: dict, key: str = "doc_id", text: str = "tex
     shared = spark.sparkContext.broadcast(model)
     kind = rows.schema[key].dataType.simpleString()
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, code, weights = (shared.value[k] for k in ("langs", "code", "weights"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = part.column("text")
-                has = [t is not None and bool(_LETTER.search(t) or _WIDE_LETTER.search(t.decode("utf-8", "replace")))
-                       for t in texts.cast(pa.binary()).to_pylist()]
-                known = np.array(has, dtype=bool) & bool(langs)
-                names, scores, unsure = [UNKNOWN] * len(known), np.zeros(len(known)), np.zeros(len(known), dtype=bool)
-                if known.any():
-                    grams, first = trigrams(texts)
-                    sums = np.add.reduceat(weights[grams], first[:-1], axis=0, dtype=np.float64)
-                    # The square root tempers sums over trigrams, which are not independent.
-                    margins = sums / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
-                    best, scores, unsure = decode(margins, code)
-                    names = [langs[b] if k else UNKNOWN for b, k in zip(best, known)]
-                    scores, unsure = np.where(known, scores, 0.0), unsure & known
+                names, scores, unsure = predict(part.column("text"), shared.value)
                 yield pa.record_batch([part.column("key"), pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)],
                                       ["key", "lang_pred", "score", "ambiguous"])
 
     return (rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(predict, f"key {kind}, lang_pred string, score double, ambiguous boolean")
+            .mapInArrow(run, f"key {kind}, lang_pred string, score double, ambiguous boolean")
             .withColumnRenamed("key", key))
 
 
@@ -188,6 +191,12 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     Those are texts without letters, and texts about as near to two languages.
     The others keep all their columns.
     """
-    model = train(documents.where(~held_out()))
-    rejected = identify(documents, model).where((F.col("lang_pred") == UNKNOWN) | F.col("ambiguous"))
-    return documents.join(rejected.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    model = spark.sparkContext.broadcast(train(documents.where(~held_out())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                names, _, unsure = predict(part.column("text"), model.value)
+                yield part.filter(pa.array([name != UNKNOWN and not u for name, u in zip(names, unsure)], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

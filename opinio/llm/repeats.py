@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import Runs, as_long, hash_words, passes, prepare, presence_filter, read_table, slices
+from opinio.llm.text import Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text
 
 LENGTH = 20
 ANCHOR = 6
@@ -73,21 +73,39 @@ def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_anchors(present):
+    """Occurrences of the anchors that a filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                if found := anchors(part.column("text")):
+                    keep = np.flatnonzero(passes(present.value, found["anchor"]))
+                    yield pa.record_batch([
+                        as_long(found["anchor"][keep]), as_long(found["around"][keep]),
+                        part.column("key").take(pa.array(found["row"][keep])), pa.array(found["start"][keep].astype(np.int32)),
+                        pa.array(found["count"][keep].astype(np.int32))], ["anchor", "around", "key", "start", "count"])
+    return run
+
+
+def _open_windows(present):
+    """Single windows of the anchors whose surroundings, in that text, a filter lets through."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 if not (found := anchors(part.column("text"))):
                     continue
-                keep = passes(present.value, found["anchor"])
+                marks = part.column("mark").to_numpy().view(np.uint64)[found["row"]]
+                keep = passes(present.value, found["around"] ^ marks)
                 if not keep.any():
                     continue
                 count = found["count"][keep]
-                windows = found["windows"][np.repeat(keep, found["count"])]
+                owner = np.repeat(np.flatnonzero(keep), count)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
                 yield pa.record_batch([
-                    as_long(found["anchor"][keep]), as_long(found["around"][keep]),
-                    part.column("key").take(pa.array(found["row"][keep])), pa.array(found["start"][keep].astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *count]).astype(np.int32)), as_long(windows))],
-                    ["anchor", "around", "key", "start", "windows"])
+                    as_long(found["anchor"][owner]), as_long(found["windows"][np.repeat(keep, found["count"])]),
+                    part.column("key").take(pa.array(found["row"][owner])), pa.array((found["start"][owner] + place).astype(np.int32))],
+                    ["anchor", "window", "key", "start"])
     return run
 
 
@@ -101,25 +119,24 @@ def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = rows.sparkSession
     prepare(spark)
     docs = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    share = spark.sparkContext.broadcast
     shared = (docs.select("text").mapInArrow(_all_anchors, "anchor bigint")
               .groupBy("anchor").count().where("count > 1").select("anchor").checkpoint())
-    present = spark.sparkContext.broadcast(presence_filter(shared))
-    found = (docs.mapInArrow(_shared_anchors(present), "anchor bigint, around bigint, key bigint, start int, windows array<bigint>")
+    found = (docs.mapInArrow(_shared_anchors(share(presence_filter(shared))), "anchor bigint, around bigint, key bigint, start int, count int")
              .join(shared, "anchor", "left_semi").checkpoint())
 
     # Of equal surroundings, all but the earliest are repeats as a whole.
-    earliest = (found.groupBy("anchor", "around").agg(F.min(F.struct("key", "start", "windows")).alias("first"), F.count("*").alias("n"))
-                .checkpoint())
-    spans = (found.select("anchor", "around", "key", "start", F.size("windows").alias("count"))
-             .join(earliest.where("n > 1").select("anchor", "around", F.struct("first.key", "first.start").alias("first")), ["anchor", "around"])
+    earliest = found.groupBy("anchor", "around").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).checkpoint()
+    spans = (found.join(earliest.where("n > 1").drop("n"), ["anchor", "around"])
              .where(F.struct("key", "start") != F.col("first"))
              .select("key", F.col("start").alias("begin"), (F.col("start") + F.col("count") - 1 + LENGTH).alias("end")))
 
-    # Different surroundings can still share some of their windows.
+    # Different surroundings can still share some of their windows, the earliest occurrences of each stand for all.
     several = earliest.groupBy("anchor").count().where("count > 1").select("anchor")
-    windows = (earliest.join(several, "anchor", "left_semi")
-               .select("anchor", "first.key", "first.start", F.posexplode("first.windows").alias("place", "window"))
-               .select("anchor", "window", "key", (F.col("start") + F.col("place")).alias("start")))
+    opened = earliest.join(several, "anchor", "left_semi").select("around", "first.key").checkpoint()
+    present = share(presence_filter(opened.select(F.col("around").bitwiseXOR(F.xxhash64("key")))))
+    windows = (docs.withColumn("mark", F.xxhash64("key"))
+               .mapInArrow(_open_windows(present), "anchor bigint, window bigint, key bigint, start int").checkpoint())
     source = (windows.groupBy("anchor", "window").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     single = (windows.join(source, ["anchor", "window"]).where(F.struct("key", "start") != F.col("first"))
@@ -127,34 +144,69 @@ def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     return spans.unionByName(single).withColumnRenamed("key", key)
 
 
+def _kept_words(words: list[bytes], begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, begins, 1)
+    np.add.at(change, ends, -1)
+    return [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+
+
+def _answer(keys: pa.Array, texts: Iterator[tuple[int, list[bytes]]]) -> pa.RecordBatch:
+    totals, kept = zip(*texts)
+    return pa.record_batch([keys, pa.array(totals, pa.int64()), pa.array([n - len(k) for n, k in zip(totals, kept)], pa.int64()),
+                            pa.array([b" ".join(k) for k in kept], pa.binary()).cast(pa.string())],
+                           ["key", "n_words", "n_removed", "kept"])
+
+
+def _untouched(present):
+    """Texts that no span can be of."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~passes(present.value, batch.column("mark").to_numpy())))
+            for part in slices(batch, "text"):
+                texts = (((t.as_py() or b"").split()) for t in part.column("text").cast(pa.binary()))
+                yield _answer(part.column("key"), ((len(words), words) for words in texts))
+    return run
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            totals, removed, kept = [], [], []
-            for text, begins, ends in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("begins"), part.column("ends")):
-                words = (text or b"").split()
-                totals.append(len(words))
-                if begins.is_valid:
-                    change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, begins.values.to_numpy(), 1)
-                    np.add.at(change, ends.values.to_numpy(), -1)
-                    covered = np.cumsum(change[:-1]) > 0
-                    words = [words[i] for i in np.flatnonzero(~covered)]
-                removed.append(totals[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.record_batch([part.column("key"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
-                                   pa.array(kept, pa.binary()).cast(pa.string())], ["key", "n_words", "n_removed", "kept"])
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200)
+
+            def texts() -> Iterator[tuple[int, list[bytes]]]:
+                for packed, size, begins, ends in zip(*(part.column(c) for c in ("packed", "size", "begins", "ends"))):
+                    words = unpack_text(packed, size.as_py()).split()
+                    yield len(words), _kept_words(words, begins.values.to_numpy(), ends.values.to_numpy()) if begins.is_valid else words
+            yield _answer(part.column("key"), texts())
+
+
+_CUT_SCHEMA = "key bigint, n_words bigint, n_removed bigint, kept string"
+
+
+def _marked(rows: DataFrame, key: str, text: str) -> DataFrame:
+    return rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("mark", F.xxhash64("key"))
+
+
+def _cut_texts(rows: DataFrame, key: str, text: str):
+    """The texts with repeated passages after cutting, and a filter that lets their keys through."""
+    spans = (repeated_spans(rows, key, text).groupBy(F.col(key).alias("key"))
+             .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")).checkpoint())
+    present = rows.sparkSession.sparkContext.broadcast(presence_filter(spans.select(F.xxhash64("key"))))
+    packed = _marked(rows, key, text).mapInArrow(pack_texts(present), "key bigint, size bigint, packed binary")
+    return packed.join(spans, "key", "left").mapInArrow(_cut, _CUT_SCHEMA), present
 
 
 def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each text without the words that repeat an earlier passage.
 
     Returns ``key, n_words, n_removed, kept``; the kept words are joined by
-    one space. A null text counts as empty.
+    one space. A null text counts as empty. Only texts that may have a
+    repeated passage are shuffled.
     """
-    spans = repeated_spans(rows, key, text).groupBy(F.col(key).alias("key")).agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    return (rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(spans, "key", "left")
-            .mapInArrow(_cut, "key bigint, n_words bigint, n_removed bigint, kept string").withColumnRenamed("key", key))
+    cut, present = _cut_texts(rows, key, text)
+    return _marked(rows, key, text).mapInArrow(_untouched(present), _CUT_SCHEMA).unionByName(cut).withColumnRenamed("key", key)
 
 
 def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +220,8 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
 
     Documents without any stay as they are; those with nothing else go.
     """
-    cut = remove_repeats(documents).where("n_removed > 0").select("doc_id", "kept", (F.col("n_removed") < F.col("n_words")).alias("some"))
+    cut = (_cut_texts(documents, "doc_id", "text")[0].where("n_removed > 0")
+           .select(F.col("key").alias("doc_id"), "kept", (F.col("n_removed") < F.col("n_words")).alias("some")))
     changed = F.col("kept").isNotNull()
     columns = {"text": F.when(changed, F.col("kept")).otherwise(F.col("text")),
                "n_chars": F.when(changed, F.length("kept")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)}

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import Runs, as_long, hash_words, mix, passes, prepare, presence_filter, read_table, slices
+from opinio.llm.text import Runs, as_long, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text
 from opinio.operators.graph import connected_components
 
 SHINGLE = 5
@@ -126,25 +126,21 @@ def _postings(frequent, present=None):
     return run
 
 
-def _fetch_sets(wanted):
-    """Sets of the texts that a filter on their keys lets through."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(passes(wanted.value, batch.column("mark").to_numpy())))
-            for part in slices(batch, "text"):
-                sets = shingle_sets(part.column("text"))
-                yield pa.record_batch([part.column("key"), pa.array([_class_id(s) for s in sets], pa.int64()),
-                                       pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "class", "shingles"])
-    return run
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared and total shingles of each pair of texts."""
+    last: dict[str, tuple] = {}
 
+    def shingles(batch: pa.RecordBatch, side: str, i: int) -> np.ndarray:
+        name = batch.column(side)[i].as_py()
+        if last.get(side, (None,))[0] != name:  # pairs of one text mostly follow each other
+            text = unpack_text(batch.column(f"packed_{side}")[i], batch.column(f"size_{side}")[i].as_py())
+            last[side] = name, shingle_sets(pa.array([text], pa.large_binary()))[0]
+        return last[side][1]
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared and total shingles of each pair of sets."""
     for batch in batches:
         both, either = [], []
-        for x, y in zip(batch.column("sx"), batch.column("sy")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for i in range(batch.num_rows):
+            x, y = shingles(batch, "x", i), shingles(batch, "y", i)
             shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
             both.append(shared)
             either.append(len(x) + len(y) - shared)
@@ -177,17 +173,17 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     members = (docs.select("text").mapInArrow(_postings(frequent, present), schema)
                .join(lists, "shingle").distinct().checkpoint())
 
-    # Sets of the classes in those lists, each from one text.
-    listed = members.select("class").distinct().join(classes, "class").select(F.col("first").alias("key")).checkpoint()
+    # One text of each class in those lists.
+    listed = members.select("class").distinct().join(classes, "class").withColumnRenamed("first", "key").checkpoint()
     wanted = share(presence_filter(listed.select(F.xxhash64("key"))))
-    sets = (docs.withColumn("mark", F.xxhash64("key"))
-            .mapInArrow(_fetch_sets(wanted), "key bigint, class bigint, shingles binary")
-            .join(listed, "key", "left_semi").select("class", "shingles").checkpoint())
+    texts = (docs.withColumn("mark", F.xxhash64("key"))
+             .mapInArrow(pack_texts(wanted), "key bigint, size bigint, packed binary")
+             .join(listed, "key").select("class", "size", "packed").checkpoint())
 
     def compare(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sets.select(F.col("class").alias("x"), F.col("shingles").alias("sx")), "x")
-                .join(sets.select(F.col("class").alias("y"), F.col("shingles").alias("sy")), "y")
-                .mapInArrow(_compare, "x bigint, y bigint, both bigint, either bigint").checkpoint())
+        for side in ("x", "y"):
+            pairs = pairs.join(texts.toDF(side, f"size_{side}", f"packed_{side}"), side)
+        return pairs.mapInArrow(_compare, "x bigint, y bigint, both bigint, either bigint").checkpoint()
 
     def groups(compared: DataFrame) -> DataFrame:
         """Component of every linked class, named by its smallest key."""
@@ -199,12 +195,23 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         nodes = edges.select(F.col("x").alias("node")).union(edges.select("y")).distinct()
         return connected_components(nodes, edges).select(F.col("node").alias("first"), F.col("group_id").alias("component"))
 
-    to_leaders = (members.select(F.col("class").alias("x"), F.explode(F.array("leader", "second")).alias("y"))
-                  .where("x != y").select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct())
-    compared = compare(to_leaders)
+    def component_of_classes(compared: DataFrame) -> DataFrame:
+        return (classes.join(groups(compared), "first", "left")
+                .select("class", F.coalesce("component", "first").alias("component")))
+
+    def with_leader(entries: DataFrame, leader: str) -> DataFrame:
+        return (entries.where(F.col("class") != F.col(leader))
+                .select(F.least("class", leader).alias("x"), F.greatest("class", leader).alias("y")).distinct())
+
+    compared = compare(with_leader(members, "leader"))
+    # The second leader is for sets that aren't connected with it by now.
+    grouped = component_of_classes(compared)
+    apart = (members.join(grouped, "class").join(grouped.toDF("second", "of_second"), "second")
+             .where("component != of_second"))
+    compared = compared.unionByName(compare(with_leader(apart, "second").join(compared, ["x", "y"], "left_anti"))).checkpoint()
 
     # Pairs that the leaders leave open: in one list, but in different groups so far.
-    grouped = classes.join(groups(compared), "first", "left").select("class", F.coalesce("component", "first").alias("component"))
+    grouped = component_of_classes(compared)
     distance = compared.select(F.col("x"), F.col("y"), (1 - F.col("both") / F.col("either")).alias("distance"))
     known = (members.join(grouped, "class")
              .withColumns({"x": F.least("class", "leader"), "y": F.greatest("class", "leader")})

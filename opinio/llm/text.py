@@ -198,3 +198,21 @@ def passes(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be among those that the filter was made from."""
     bit = hashes.view(np.uint64) & np.uint64(FILTER_BITS - 1)
     return (present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
+
+def pack_texts(wanted):
+    """A function for ``mapInArrow``: compressed texts of the rows whose ``mark`` a filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(passes(wanted.value, batch.column("mark").to_numpy())))
+            for part in slices(batch, "text"):
+                texts = [t.as_buffer() for t in pc.fill_null(part.column("text").cast(pa.large_binary()), b"")]
+                yield pa.record_batch([part.column("key"), pa.array([t.size for t in texts], pa.int64()),
+                                       pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())],
+                                      ["key", "size", "packed"])
+    return run
+
+
+def unpack_text(packed: pa.Scalar, size: int) -> bytes:
+    return pa.decompress(packed.as_buffer(), size, "zstd", asbytes=True) if size else b""
