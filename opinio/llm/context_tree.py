@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import as_long, hash_words, pack_texts, prepare, read_table, slices, unpack_text
+from opinio.llm.text import counted, hash_words, pack_texts, prepare, read_table, slices, unpack_text
 
 DEPTH = 5
 #: Bytes of text that are scored together.
@@ -161,21 +161,26 @@ def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield emit(kind)
 
     def merge(kind: int) -> None:
-        items, which = np.unique(np.concatenate([i for i, _ in held[kind]]), return_inverse=True)
-        held[kind] = [(items, np.bincount(which, np.concatenate([c for _, c in held[kind]]), len(items)))]
+        items, counts = map(np.concatenate, zip(*held[kind]))
+        order = np.argsort(items)
+        items = items[order]
+        first = np.flatnonzero(np.append(True, items[1:] != items[:-1])) if len(items) else order
+        held[kind] = [(items[first], np.add.reduceat(counts[order], first) if len(first) else counts)]
 
     def emit(kind: int) -> pa.RecordBatch:
         items, counts = held[kind].pop()
-        return pa.record_batch([pa.array(np.full(len(items), kind, np.int8)), pa.array(items), pa.array(counts.astype(np.int64))], ["kind", "item", "n"])
+        return pa.record_batch([pa.array(np.full(len(items), kind, np.int8)), pa.array(items), pa.array(counts)], ["kind", "item", "n"])
 
     for batch in batches:
         for part in slices(batch, "text"):
-            train = part.column("train").to_numpy(zero_copy_only=False).astype(float)
+            train = part.column("train").to_numpy(zero_copy_only=False).astype(bool)
             words = hash_words(part.column("text"), fold_case=True)
             codes, first = sequences([t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()])
             for kind, items, sizes in ((WORD, words.hashes.view(np.int64), words.counts()), (BYTES, codes, np.diff(first))):
-                items, which = np.unique(items, return_inverse=True)
-                yield from add(kind, items, np.bincount(which, np.repeat(train, sizes), len(items)))
+                learnt = np.repeat(train, sizes)
+                yield from add(kind, *counted(items[learnt]))
+                others = counted(items[~learnt])[0]
+                yield from add(kind, others, np.zeros(len(others), np.int64))
     for kind in held:
         if held[kind]:
             merge(kind)
@@ -199,14 +204,22 @@ def _block_items(table: pa.Table) -> pa.Table:
     """Distinct words and byte sequences of a block of texts."""
     found = {WORD: [], BYTES: []}
     for _, texts in _texts(table):
-        found[WORD].append(np.unique(hash_words(pa.array(texts, pa.large_binary()), fold_case=True).hashes.view(np.int64)))
-        found[BYTES].append(np.unique(sequences(texts)[0]))
-    items = {kind: np.unique(np.concatenate(parts)) for kind, parts in found.items()}
+        found[WORD].append(counted(hash_words(pa.array(texts, pa.large_binary()), fold_case=True).hashes.view(np.int64))[0])
+        found[BYTES].append(counted(sequences(texts)[0])[0])
+    items = {kind: counted(np.concatenate(parts))[0] for kind, parts in found.items()}
     kinds = np.repeat(np.array([WORD, BYTES], np.int8), [len(items[WORD]), len(items[BYTES])])
     block = table.column("block")[0].as_py()
     return pa.table({"block": np.full(len(kinds), block), "kind": kinds, "item": np.concatenate([items[WORD], items[BYTES]])})
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Values of items that are all among the sorted keys."""
+    order = np.argsort(items)  # searching in order is kinder to the processor's cache
+    out = np.empty(len(items))
+    out[order] = values[np.searchsorted(keys, items[order])] if len(items) else 0
+    return out
+
+
 def _score_block(end_count: int, total: int, distinct: int):
     """Scores of a block's texts from the values of their words and byte sequences."""
 
@@ -218,8 +231,8 @@ def _score_block(end_count: int, total: int, distinct: int):
         for at, texts in _texts(docs):
             words = hash_words(pa.array(texts, pa.large_binary()), fold_case=True)
             codes, first = sequences(texts)
-            counts = np.append(of[WORD][1][np.searchsorted(of[WORD][0], words.hashes.view(np.int64))] if len(words.hashes) else [], 0)
-            scores = of[BYTES][1][np.searchsorted(of[BYTES][0], codes)]
+            counts = _look_up(*of[WORD], words.hashes.view(np.int64))
+            scores = _look_up(*of[BYTES], codes)
             sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[words.first])
             n = words.counts() + 1
             base = sums(np.log10(counts + 1)) + np.log10(end_count + 1) - n * np.log10(total + distinct + 1)

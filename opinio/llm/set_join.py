@@ -6,8 +6,9 @@ then share a shingle among their first ones, so only those enter the inverted
 index. Relations between sets keep long index lists cheap:
 
 * Equal sets are one class with a single entry.
-* In every list, all sets are compared with the list's two leaders first. Sets
-  that turn out connected need no comparison among each other.
+* In every list, sets are compared with the list's leader first, and those not
+  connected with it with a second one. Sets that turn out connected need no
+  comparison among each other.
 * What is left are pairs across groups. Their lists are skipped by size and
   position, and by what is known of each set's distance to the leader: as
   Jaccard distance is a metric, sets whose distances to it differ by more than
@@ -20,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import Runs, as_long, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text
+from opinio.llm.text import Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed, slices, unpack_text
 from opinio.operators.graph import connected_components
 
 SHINGLE = 5
@@ -46,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
     out = []
     for a, b in zip(words.first.tolist(), words.first[1:].tolist()):
         if b - a >= width:
-            out.append(np.unique(runs[a:b - width + 1]))
+            out.append(counted(runs[a:b - width + 1])[0])
         else:
             whole = shingles.between(np.array([a]), np.array([b])) + np.uint64(b - a)
             out.append(mix(whole) if b > a else whole[:0])
@@ -69,7 +70,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         held, size = [], 0
 
         def repeated() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
+            values, counts = counted(np.concatenate(held))
             return pa.record_batch([as_long(values[counts > 1]), pa.array(counts[counts > 1])], ["shingle", "n"])
 
         for batch in batches:
@@ -148,6 +149,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["x", "y", "both", "either"])
 
 
+def _may_be_similar(n: str, place: str, other_n: str, other_place: str) -> Column:
+    """Whether two sets' sizes, and their places in a shared list, allow a link."""
+    # The shared shingle bounds how many can be shared before and from it on.
+    at_most = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return ((100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n))
+            & ((100 + PERCENT) * at_most >= PERCENT * (F.col(n) + F.col(other_n))))
+
+
 def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of texts connected by links: ``key, n_shingles, component_id``.
 
@@ -159,8 +168,14 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     spark = rows.sparkSession
     prepare(spark)
-    share = spark.sparkContext.broadcast
     docs = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    with shuffles_removed(spark):
+        return _components(docs).toDF(key, "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """The answer of ``link_similar`` for columns ``key`` and ``text``."""
+    share = docs.sparkSession.sparkContext.broadcast
     described = docs.mapInArrow(_describe, "key bigint, n bigint, class bigint").checkpoint()
     classes = described.where("n > 0").groupBy("class").agg(F.min("key").alias("first"))
 
@@ -173,14 +188,15 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     members = (docs.select("text").mapInArrow(_postings(frequent, present), schema)
                .join(lists, "shingle").distinct().checkpoint())
 
-    # One text of each class in those lists.
-    listed = members.select("class").distinct().join(classes, "class").withColumnRenamed("first", "key").checkpoint()
-    wanted = share(presence_filter(listed.select(F.xxhash64("key"))))
-    texts = (docs.withColumn("mark", F.xxhash64("key"))
-             .mapInArrow(pack_texts(wanted), "key bigint, size bigint, packed binary")
-             .join(listed, "key").select("class", "size", "packed").checkpoint())
-
     def compare(pairs: DataFrame) -> DataFrame:
+        """Compare pairs of classes by one text of each."""
+        pairs = pairs.checkpoint()
+        asked = (pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct()
+                 .join(classes.withColumnRenamed("first", "key"), "class").checkpoint())
+        wanted = share(presence_filter(asked.select(F.xxhash64("key"))))
+        texts = (docs.withColumn("mark", F.xxhash64("key"))
+                 .mapInArrow(pack_texts(wanted), "key bigint, size bigint, packed binary")
+                 .join(asked, "key").select("class", "size", "packed").checkpoint())
         for side in ("x", "y"):
             pairs = pairs.join(texts.toDF(side, f"size_{side}", f"packed_{side}"), side)
         return pairs.mapInArrow(_compare, "x bigint, y bigint, both bigint, either bigint").checkpoint()
@@ -200,7 +216,11 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 .select("class", F.coalesce("component", "first").alias("component")))
 
     def with_leader(entries: DataFrame, leader: str) -> DataFrame:
-        return (entries.where(F.col("class") != F.col(leader))
+        """Pairs of a list's sets with its leader that may be similar."""
+        of_leader = (members.where(F.col("class") == F.col(leader))
+                     .select("shingle", F.col("n").alias("leader_n"), F.col("place").alias("leader_place")))
+        return (entries.where(F.col("class") != F.col(leader)).join(of_leader, "shingle")
+                .where(_may_be_similar("n", "place", "leader_n", "leader_place"))
                 .select(F.least("class", leader).alias("x"), F.greatest("class", leader).alias("y")).distinct())
 
     compared = compare(with_leader(members, "leader"))
@@ -216,25 +236,20 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     known = (members.join(grouped, "class")
              .withColumns({"x": F.least("class", "leader"), "y": F.greatest("class", "leader")})
              .join(distance, ["x", "y"], "left").drop("x", "y")
-             .withColumn("distance", F.coalesce("distance", F.lit(0.0))).checkpoint())
+             .withColumn("distance", F.when(F.col("class") == F.col("leader"), 0.0).otherwise(F.col("distance"))).checkpoint())
     main = (known.groupBy("shingle", "component").count().groupBy("shingle")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", "main"))
     known = known.join(main, "shingle")
     a, b = known.where("component != main").alias("a"), known.alias("b")
-    smaller, larger = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    # A shared shingle bounds how many can be shared before and from it on.
-    at_most = F.least("a.place", "b.place") + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    unlike = F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - PERCENT / 100 + 1e-9
     open_pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                         & (100 * smaller >= PERCENT * larger)
-                         & ((100 + PERCENT) * at_most >= PERCENT * (F.col("a.n") + F.col("b.n")))
-                         & (F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - PERCENT / 100 + 1e-9))
+                         & _may_be_similar("a.n", "a.place", "b.n", "b.place") & ~F.coalesce(unlike, F.lit(False)))
                   .select(F.least("a.class", "b.class").alias("x"), F.greatest("a.class", "b.class").alias("y")).distinct()
                   .join(compared, ["x", "y"], "left_anti"))
-    final = groups(compared.unionByName(compare(open_pairs)))
+    final = groups(compared.unionByName(compare(open_pairs))).checkpoint()
     return (described.join(classes, "class", "left").join(final, "first", "left")
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("key")).alias("component_id")))
+            .select("key", "n", F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("key"))))
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

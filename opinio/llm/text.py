@@ -8,6 +8,7 @@ slices of an Arrow batch, so no Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +48,22 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove each query's shuffle files when it ends.
+
+    For operators of many steps whose results are checkpointed; otherwise the
+    files of all steps stay until the driver happens to collect garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes of text each.
 
@@ -169,6 +186,13 @@ class Runs:
         return mix((self._sums[len(self._sums) - n:] - self._sums[:n]) * self._inverses[:n])
 
 
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs (much faster than ``numpy.unique``)."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[first], np.diff(np.append(first, len(values)))
+
+
 def as_long(x: np.ndarray) -> pa.Array:
     """Unsigned 64-bit values as Spark's signed long, bit for bit."""
     return pa.array(np.ascontiguousarray(x).view(np.int64))
