@@ -223,12 +223,13 @@ def test_context_tree_scores(spark, rows):
         r = got[key]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
-    # Words of four syllables, each one of five at random: no model can do better than their entropy.
+    # Words of four syllables, each one of five at random: no model can do better than their
+    # entropy, and one that sees five bytes back loses a little more, as it can't count a word's syllables.
     rng = random.Random(8)
     texts = [(i, " ".join("".join(rng.choices(["lo", "mi", "ra", "tu", "sen"], k=4)) for _ in range(80)), i % 5 != 0) for i in range(50)]
     got = context_tree.score_texts(spark.createDataFrame(texts, SCHEMA + ", learn boolean"), "learn").where("doc_id % 5 = 0").collect()
     least = -80 * 4 * math.log10(5)
-    assert all(1.2 * least < r.score for r in got) and sum(r.score for r in got) < 0.99 * least * len(got)
+    assert all(1.35 * least < r.score for r in got) and sum(r.score for r in got) < least * len(got)
 
 
 def test_context_tree_probabilities_sum_to_one(spark):
