@@ -18,12 +18,13 @@ from opinio.streaming import dedupe, landing
 from opinio.streaming.ingest import SummaryKeeper, ingest_stream, streamed_rows
 from opinio.streaming.sources import event_stream, run_until_caught_up
 
-EVENTS_FILE = "review_events.parquet"
+# A pattern, so that the table may be one file as well as a folder of part files.
+EVENTS_PATH = "review_events.parque[t]"
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return event_stream(spark, data_dir, file_glob=EVENTS_FILE)
+    return event_stream(spark, f"{data_dir.rstrip('/')}/{EVENTS_PATH}")
 
 
 def capture_review_events(spark: SparkSession, data_dir: str) -> DataFrame:

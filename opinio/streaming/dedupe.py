@@ -1,70 +1,49 @@
 """One row per event from an at-least-once delivery stream.
 
-Deliveries of one event share ``(partition_id, event_seq, enqueued_at)``.
-A streaming aggregation over that key keeps the earliest delivery, its
-body and the delivery count, entirely in the JVM. The watermark is on
-``enqueued_at`` with a delay covering the longest delivery lag, so late
-first deliveries are still counted and state is evicted once no delivery
-of the event can arrive any more; state is bounded by the event rate times
-that delay, not by the stream's length.
-
-Each micro-batch emits the events it touched (update mode) into a changelog
-table partition named by the micro-batch ID; a replay overwrites its own
-partition, so the latest row per event never counts a delivery twice.
+Deliveries of one event share ``(partition_id, event_seq)``. Each micro-batch
+is reduced to one row per event, with its earliest delivery and the number of
+deliveries, and written to a partition of its own; a replay overwrites that
+partition, so no delivery counts twice. The partitions are merged when the
+events are read. Nothing is kept in memory between micro-batches, so an event
+counts however late it is delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opinio.sources.tables import TableStore
 
-# Longest time between enqueue and any delivery that the state must cover.
-MAX_DELIVERY_LAG = "4 days"
+LOG = "event_first_delivery_log"
 
 
-def event_state(events: DataFrame, max_delivery_lag: str = MAX_DELIVERY_LAG) -> DataFrame:
-    """Per event: earliest delivery time, its body and the number of deliveries."""
-    first = F.min_by(F.struct("received_at", "body"), F.col("received_at"))
-    return (events.withWatermark("enqueued_at", max_delivery_lag)
-            .groupBy("partition_id", "event_seq", "enqueued_at")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("deliveries"))
-            .select("partition_id", "event_seq", "enqueued_at",
-                    F.col("_first.received_at").alias("first_received_at"),
-                    F.col("_first.body").alias("body"), "deliveries"))
+def _reduced(rows: DataFrame, deliveries: Column) -> DataFrame:
+    """Earliest delivery and number of deliveries of every event."""
+    # Equal times go to the smaller body, so that the answer doesn't depend on the order of rows.
+    first = F.min(F.struct("first_received_at", "body", "enqueued_at"))
+    return (rows.groupBy("partition_id", "event_seq").agg(first.alias("first"), deliveries.cast("long").alias("deliveries"))
+            .select("partition_id", "event_seq", "first.enqueued_at", "first.first_received_at", "first.body", "deliveries"))
 
 
-def dedupe_stream(store: TableStore, events: DataFrame, checkpoint: str,
-                  changelog: str = "event_first_delivery_log",
-                  max_delivery_lag: str = MAX_DELIVERY_LAG,
+def dedupe_stream(store: TableStore, events: DataFrame, checkpoint: str, changelog: str = LOG,
                   available_now: bool = True) -> StreamingQuery:
     """Start the dedupe stream; every micro-batch lands in its own changelog partition."""
-    state = event_state(events, max_delivery_lag)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_partition(batch, changelog, "batch_id", int(batch_id))
+        rows = batch.withColumnRenamed("received_at", "first_received_at")
+        store.write_partition(_reduced(rows, F.count(F.lit(1))), changelog, "batch_id", int(batch_id))
 
-    writer = (state.writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint).outputMode("update"))
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def distinct_events(store: TableStore, changelog: str = "event_first_delivery_log") -> DataFrame:
-    """The latest row of every event: one row per (partition_id, event_seq).
-
-    Rows of one event are few (one per micro-batch that saw a delivery), so
-    the window partitions are small.
-    """
-    log = store.read(changelog)
-    latest = Window.partitionBy("partition_id", "event_seq").orderBy(
-        F.col("deliveries").desc(), F.col("batch_id").desc())
-    last = log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-    return last.select("partition_id", "event_seq", "enqueued_at", "first_received_at",
-                       "body", "deliveries")
+def distinct_events(store: TableStore, changelog: str = LOG) -> DataFrame:
+    """One row per (partition_id, event_seq) over all micro-batches so far."""
+    return _reduced(store.read(changelog), F.sum("deliveries"))
 
 
 def minute_volume(events: DataFrame, late_after_s: int = 60) -> DataFrame:

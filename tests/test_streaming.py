@@ -111,6 +111,42 @@ def test_dedupe_stream_counts_each_event_once(spark, stream_dir):
     assert vol.agg(F.sum("late_events")).first()[0] == 3
 
 
+def test_events_count_however_late_they_come(spark, tmp_path):
+    # Made-up deliveries: the second file holds an event from five days before the first one's.
+    folder = str(tmp_path / "late")
+    store = TableStore.fresh(spark, "late_events_test")
+    ckpt = store.path_for("ckpt")
+    now = dt.datetime(2023, 8, 20)
+    for seq, enqueued in ((1, now), (2, now - dt.timedelta(days=5)), (3, now)):
+        row = (seq, 0, enqueued, now + dt.timedelta(minutes=seq), "new_event_1.json", "{}")
+        values = dict(zip(("event_seq", "partition_id", "enqueued_at", "received_at", "file_name", "body"), row))
+        spark.createDataFrame([tuple(values[f.name] for f in REVIEW_EVENT_SCHEMA)], REVIEW_EVENT_SCHEMA).write.mode("append").parquet(folder)
+        run_until_caught_up(dedupe.dedupe_stream(store, event_stream(spark, folder), ckpt))
+    assert sorted(r.event_seq for r in dedupe.distinct_events(store).collect()) == [1, 2, 3]
+
+
+STREAM_PLANS = ["capture_review_events", "archive_review_events", "dedupe_event_stream",
+                "event_volume_per_minute", "stream_ingest_reviews", "stream_category_summary"]
+
+
+@pytest.mark.parametrize("plan", STREAM_PLANS)
+def test_stream_plans_read_tables_of_many_files(spark, tmp_path, plan):
+    from tests.conftest import data_dir
+    from opinio.plans import streams
+    one, many = data_dir("sf0.001"), tmp_path / "many"
+    many.mkdir()
+    for table in ("reviews", "products"):
+        (many / f"{table}.parquet").symlink_to(f"{one}/{table}.parquet")
+    spark.read.parquet(f"{one}/review_events.parquet").repartition(3).write.parquet(str(many / "review_events.parquet"))
+    columns = {"archive_review_events": ["body"], "stream_ingest_reviews": ["asin", "unixReviewTime", "reviewerID"]}.get(plan)
+
+    def rows(folder: str) -> list:
+        df = getattr(streams, plan)(spark, str(folder))
+        return sorted(map(str, df.select(columns or df.columns).collect()))
+    got = rows(many)
+    assert got and got == rows(one)
+
+
 def _ingest_store(spark):
     store = TableStore.fresh(spark, "stream_ingest_test")
     raw = spark.createDataFrame([("S1", 5.0, 10), ("S2", 1.0, 20)],
