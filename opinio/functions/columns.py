@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinio.schemas import EVENT_BODY_SCHEMA
 
@@ -15,9 +16,7 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 # Name of a per-event landing file: the epoch second of reception.
-LANDED_FILE_PATTERN = r"(?:^|/)new_event_([0-9]+)\.json$"
-
-CORRUPT_FIELD = "_corrupt_record"
+LANDED_FILE_PATTERN = r"\Anew_event_([0-9]+)\.json\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,34 +69,38 @@ def batch_number(review_id: Column | str, size: int = 400) -> Column:
     return F.floor((_col(review_id) - F.lit(1)) / F.lit(size)).cast("long") + F.lit(1)
 
 
-def _event_body_schema_with_corrupt():
-    from pyspark.sql import types as T
-    return T.StructType(EVENT_BODY_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# Only what the JSON standard allows.
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_event_body(body: Column | str) -> Column:
     """Decode an event body into a struct of raw field texts.
 
     Every field is read as text: strings come out unescaped, numbers and
-    booleans as their literal text, nested values as compact JSON. A body
-    that is not valid JSON, or is valid JSON but not an object, fills
-    ``_corrupt_record``; blank bodies give all-NULL fields and are recognised
-    by :func:`is_json_object`.
+    booleans as their literal text, nested values as compact JSON;
+    ``partition_number`` is only kept when it is an integer literal. The
+    struct is NULL unless the whole body is one JSON object. The parser stops
+    at the end of a value, so the body is read as the only element of a list
+    and as the only field of an object: what follows the value would break
+    one of the two.
     """
-    return F.from_json(
-        _col(body), _event_body_schema_with_corrupt(),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    c = _col(body)
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(EVENT_BODY_SCHEMA), _STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", _STRICT_JSON)
+    number = F.from_json(c, "partition_number bigint", _STRICT_JSON)["partition_number"]
+    whole = (F.size(listed) == 1) & nested["v"].isNotNull()
+    return F.when(whole, listed[0].withField("partition_number", number.cast("string")))
 
 
-def is_json_object(body: Column | str, parsed: Column | str) -> Column:
-    """True when ``body`` parsed (by :func:`parse_event_body`) as a JSON object."""
-    p = _col(parsed)
-    return p.getField(CORRUPT_FIELD).isNull() & (F.trim(_col(body)) != "")
+def is_json_object(parsed: Column | str) -> Column:
+    """True when :func:`parse_event_body` found a JSON object."""
+    return _col(parsed).isNotNull()
 
 
 def json_double(text: Column | str) -> Column:
     """A number or numeric text as a double; anything else NULL."""
-    return _col(text).try_cast("double")
+    t = F.trim(_col(text))
+    return F.when(t.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), t.try_cast("double"))
 
 
 def json_boolean(text: Column | str) -> Column:

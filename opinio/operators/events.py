@@ -20,7 +20,7 @@ _TEXT_FIELDS = ["asin", "image", "reviewText", "reviewerID", "reviewerName", "st
 def decode_events(events: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_p`` (parsed body) and ``_is_object`` to every event row."""
     return (events.withColumn("_p", parse_event_body(body))
-            .withColumn("_is_object", is_json_object(body, "_p")))
+            .withColumn("_is_object", is_json_object("_p")))
 
 
 FIELD_ORDER = ["asin", "image", "overall", "reviewText", "reviewerID", "reviewerName", "style",

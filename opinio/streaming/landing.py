@@ -26,7 +26,7 @@ def landed_rows(events: DataFrame) -> DataFrame:
     parsed = parse_event_body("body")
     return events.select(
         "body", epoch_seconds("received_at").alias("reception_time"),
-        F.when(is_json_object("body", parsed),
+        F.when(is_json_object(parsed),
                json_integer(parsed.getField("partition_number"))).alias("partition_number"))
 
 

@@ -30,7 +30,12 @@ def test_time_from_filename_cases(spark):
              "new_event_99999999999999999999999.json", "landing/new_event_5.json", None]
     df = spark.createDataFrame([(n,) for n in names], "n STRING")
     got = [r[0] for r in df.select(time_from_filename("n")).collect()]
-    assert got == [1690000000, None, 4102444800, None, None, None, 5, None]
+    assert got == [1690000000, None, 4102444800, None, None, None, None, None]
+
+
+def test_file_name_must_match_to_its_end(spark):
+    df = spark.createDataFrame([("new_event_5.json\n",), ("new_event_5.json",)], "n STRING")
+    assert [r[0] for r in df.select(time_from_filename("n")).collect()] == [None, 5]
 
 
 def test_epoch_seconds_floors(spark):
@@ -72,3 +77,16 @@ def test_event_bodies_keep_going_past_bad_json(spark):
         assert got[i].corrupt_record == bodies[i] and got[i].asin is None
     assert got[9].corrupt_record is None and got[9].asin is None
     assert (got[10].overall, got[10].verified, got[10].partition_number) == (None, None, None)
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Made-up bodies that a lenient parser would take for objects.
+    bad = ["\n", "\t", '{"asin":"A"} trailing', '{"asin":"A"}{"asin":"B"}', '{"asin":"A"},{"asin":"B"}',
+           "{'asin':'A'}", '{"asin":"A"}],[{"asin":"B"}', '{"asin":"A"}, "w":1', '{"overall": NaN}']
+    good = [('{"partition_number": "3", "overall": "4.0d"}', None, None), ('{"partition_number": 3, "overall": " 4.5 "}', 3, 4.5),
+            ('{"overall": "NaN"}', None, None), ('  {"overall": 1e0}\n', None, 1.0), ('{"partition_number": [3]}', None, None)]
+    bodies = bad + [b for b, _, _ in good]
+    rows = [(i, 0, dt.datetime(2023, 8, 1), b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "event_seq BIGINT, partition_id INT, received_at TIMESTAMP, body STRING")
+    got = [(r.corrupt_record, r.partition_number, r.overall) for r in parse_bodies(df).orderBy("event_seq").collect()]
+    assert got == [(b, None, None) for b in bad] + [(None, n, x) for _, n, x in good]
