@@ -138,12 +138,13 @@ def approx_reviewers(reviews: DataFrame, catalog: DataFrame, lg_config_k: int =
 
     Each (product, month) keeps a mergeable HyperLogLog sketch of reviewer
     codes; sketches are unioned per (month, category) after the join, so no
-    reviewer list is ever gathered in one place.
+    reviewer list is ever gathered in one place. Sketches skip empty text, so
+    codes are counted with a letter before them.
     """
     per_code = (reviews.select("asin", review_month("unixReviewTime").alias("date"), "reviewerID")
                 .groupBy("asin", "date")
                 .agg(F.count(F.lit(1)).alias("_rows"),
-                     F.hll_sketch_agg("reviewerID", lg_config_k).alias("_sk")))
+                     F.hll_sketch_agg(F.concat(F.lit("r"), "reviewerID"), lg_config_k).alias("_sk")))
     joined = per_code.join(_categories(catalog), "asin")
     rolled = joined.groupBy("date", "maincat_10").agg(
         F.sum("_rows").cast("long").alias("reviews"),

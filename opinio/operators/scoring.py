@@ -33,7 +33,7 @@ def _slices(ids: np.ndarray, batch_size: int) -> list[np.ndarray]:
 
 
 def label_texts(predict: Callable[[list[str]], list[str]], texts: pd.Series,
-                ids: pd.Series, batch_size: int) -> pd.Series:
+                ids: pd.Series, batch_size: int, allowed: tuple[str, ...] | None = None) -> pd.Series:
     """Labels for one pandas batch of texts, one model call per ID slice."""
     labels = pd.Series([None] * len(texts), index=texts.index, dtype=object)
     present = texts.notna().to_numpy()
@@ -48,15 +48,19 @@ def label_texts(predict: Callable[[list[str]], list[str]], texts: pd.Series,
                 raise ValueError("model returned a different number of labels")
         except Exception:  # a failed call marks its slice and the job goes on
             got = [NO_RESPONSE] * len(chunk)
+        # An answer outside the allowed labels is no answer.
+        got = [label if label is not None and (allowed is None or label in allowed) else NO_RESPONSE for label in got]
         labels.iloc[pos] = got
     return labels
 
 
 def score_sentiment(df: DataFrame, model_factory, batch_size: int = 400,
                     text_col: str = "reviewText", id_col: str = "ID",
-                    label_col: str = "Sentiment") -> DataFrame:
+                    label_col: str = "Sentiment", allowed: tuple[str, ...] | None = None) -> DataFrame:
     """Add a sentiment label to every row, keeping all other columns.
 
+    Labels outside ``allowed``, when given, count as failed calls.
+
     Partitions are sorted by ID first so that each call holds consecutive
     IDs; numbered tables are written in ID ranges, so this sort is local.
     """
@@ -66,7 +70,7 @@ def score_sentiment(df: DataFrame, model_factory, batch_size: int = 400,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         predict = model_factory()
         for pdf in batches:
-            pdf[label_col] = label_texts(predict, pdf[text_col], pdf[id_col], batch_size)
+            pdf[label_col] = label_texts(predict, pdf[text_col], pdf[id_col], batch_size, allowed)
             yield pdf
 
     return df.sortWithinPartitions(id_col).mapInPandas(run, schema)

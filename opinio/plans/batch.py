@@ -111,7 +111,7 @@ def summary_rows(store: TableStore, table: str = "summary_score_reviews") -> Dat
 
 def publish_summary(store: TableStore, path: str, table: str = "summary_score_reviews") -> DataFrame:
     """Export the summary as one headed CSV file and return it read back."""
-    export_csv(store.read(table).select(*SUMMARY_COLUMNS), path, order_by=["date"])
+    export_csv(store.read(table).select(*SUMMARY_COLUMNS), path, order_by=["date", "maincat_10", "verified"])
     return read_summary_csv(store.spark, path)
 
 
@@ -176,7 +176,7 @@ def reload_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported summary CSV back with declared types."""
     store = _summary_store(spark, data_dir, "reload_summary")
     path = store.path_for("exports/summary_score_reviews")
-    export_csv(store.read("summary_score_reviews").select(*SUMMARY_COLUMNS), path, order_by=["date"])
+    export_csv(store.read("summary_score_reviews").select(*SUMMARY_COLUMNS), path, order_by=["date", "maincat_10", "verified"])
     return read_summary_csv(spark, path)
 
 

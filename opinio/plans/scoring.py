@@ -17,6 +17,7 @@ from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_sto
 from opinio.plans.events import ingest_landed
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
 from opinio.schemas import PRODUCT_KEY
+from opinio.schemas import SENTIMENTS
 from opinio.sources.tables import TableStore
 
 SCORES_TABLE = "review_sentiment"
@@ -29,7 +30,7 @@ def score_reviews_table(store: TableStore, model_factory, batch_size: int = 400,
                         table: str = "reviews", out: str = SCORES_TABLE) -> DataFrame:
     """Save ``(ID, Sentiment)`` for every stored review."""
     reviews = numbered_reviews(store, table).select("ID", "reviewText")
-    scored = sc.score_sentiment(reviews, model_factory, batch_size).select("ID", "Sentiment")
+    scored = sc.score_sentiment(reviews, model_factory, batch_size, allowed=SENTIMENTS).select("ID", "Sentiment")
     return store.replace(scored, out)
 
 
@@ -40,7 +41,7 @@ def enrich_reviews_table(store: TableStore, model_factory, batch_size: int = 400
     All review columns pass through the scoring stage, so no join back to
     the review table is needed.
     """
-    scored = sc.score_sentiment(numbered_reviews(store, table), model_factory, batch_size)
+    scored = sc.score_sentiment(numbered_reviews(store, table), model_factory, batch_size, allowed=SENTIMENTS)
     return store.overwrite(scored.select(*ENRICHED_COLUMNS), out)
 
 
@@ -58,7 +59,7 @@ def score_new_reviews_table(store: TableStore, model_factory, batch_size: int =
     reviews = numbered_reviews(store, table)
     new_ids = reviews.select("ID").join(done, "ID", "left_anti")
     new = reviews.join(new_ids, "ID", "left_semi")
-    scored = sc.score_sentiment(new, model_factory, batch_size).select(*ENRICHED_COLUMNS)
+    scored = sc.score_sentiment(new, model_factory, batch_size, allowed=SENTIMENTS).select(*ENRICHED_COLUMNS)
     staged = scored.checkpoint(eager=True)
     store.append(staged, out)
     return staged

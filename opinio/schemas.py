@@ -139,6 +139,7 @@ PRODUCT_CATEGORY = "maincat_10"
 # Labels the sentiment model may give, and the marker of a failed call.
 SENTIMENT_LABELS = ["POS", "NEG", "NEU"]
 NO_RESPONSE = "NO RESPONSE"
+SENTIMENTS = ("POS", "NEG", "NEU")
 
 # The four problem classes a complaint is sorted into.
 PROBLEM_CLASSES = [

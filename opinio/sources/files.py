@@ -66,7 +66,8 @@ def scan_landing(spark: SparkSession, path: str) -> DataFrame:
 # Headed RFC 4180 CSV: quotes doubled inside quoted fields, NULL as an empty
 # field, an empty string as "".
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-               "dateFormat": "yyyy-MM-dd"}
+               "dateFormat": "yyyy-MM-dd",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:

@@ -154,9 +154,13 @@ class TableStore:
     def comment(self, table: str) -> str | None:
         return self.spark.catalog.getTable(f"{self.database}.{table}").description
 
-    def drop(self, table: str) -> None:
-        """Drop a stored table, or a temporary view of that name."""
+    def drop(self, table: str, view: bool = False) -> None:
+        """Drop a stored table if there is one.
+
+        With ``view``, a temporary view of that name goes instead when the
+        store has no such table.
+        """
         if self.exists(table):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        else:
+        elif view:
             self.spark.catalog.dropTempView(table)
