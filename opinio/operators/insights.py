@@ -206,3 +206,36 @@ def monthly_rating_summary(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     rolled = merge_parts(parts, ["date", "verified"])
     return (rolled.select("date", "verified", *summary_measures())
             .orderBy(F.col("date").asc_nulls_first()))
+
+
+# White space around a text: tab to carriage return, space and non-breaking space.
+_PADDING = "[\\t-\\r \\u00a0]+"
+
+
+def text_lengths(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distribution of review text lengths per (main category, rating).
+
+    Lengths are code points without white space around the text. Reviews are
+    reduced to counts per length before the join, so quantiles are exact and
+    no group's texts meet in one task.
+    """
+    text = F.regexp_replace("reviewText", f"^{_PADDING}|{_PADDING}\\z", "")
+    counted = (reviews.select("asin", "overall", F.length(text).cast("long").alias("length"), F.length("reviewText").alias("raw"))
+               .groupBy("asin", "overall", "length")
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("raw") > F.col("length")).alias("padded"))
+               .join(_categories(catalog), "asin")
+               .groupBy("maincat_10", "overall", "length").agg(F.sum("n").alias("n"), F.sum("padded").alias("padded")))
+    group = Window.partitionBy("maincat_10", "overall")
+    has = F.col("length").isNotNull()
+    texts = F.when(has, F.col("n")).otherwise(0)
+    up_to = F.sum(texts).over(group.orderBy(F.col("length").asc_nulls_first()))
+    placed = counted.withColumns({"up_to": up_to, "total": F.sum(texts).over(group), "longest": F.max("length").over(group), "counted": texts})
+    quantile = lambda q: F.min(F.when(has & (F.col("up_to") >= q * F.col("total")), F.col("length")))
+    return placed.groupBy("maincat_10", "overall").agg(
+        F.sum("n").alias("reviews"), F.sum("counted").cast("long").alias("texts"),
+        F.coalesce(F.sum(F.when(F.col("length") == 0, F.col("n"))), F.lit(0)).alias("empty_texts"),
+        F.coalesce(F.sum("padded"), F.lit(0)).alias("padded_texts"), F.min("length").alias("min_length"),
+        quantile(0.25).alias("p25_length"), quantile(0.5).alias("p50_length"), quantile(0.75).alias("p75_length"),
+        F.max("length").alias("max_length"),
+        F.coalesce(F.sum(F.when(F.col("length") == F.col("longest"), F.col("n"))), F.lit(0)).alias("at_max_length"),
+        (F.sum(F.col("length") * F.col("n")) / F.sum(F.when(has, F.col("n")))).alias("avg_length"))

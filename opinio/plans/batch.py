@@ -117,6 +117,17 @@ def publish_summary(store: TableStore, path: str, table: str = "summary_score_re
 
 # -- plans over a folder of source tables -------------------------------------
 
+def remove_repeats_from_table(store: TableStore, table: str = "reviews") -> DataFrame:
+    """Rewrite numbered reviews without exact repeats; each review keeps its smallest ID."""
+    store.rewrite(table, lambda rows: rows.groupBy(*REVIEW_COLUMNS).agg(F.min("ID").alias("ID")))
+    return store.read(table).select(*REVIEW_COLUMNS, "ID")
+
+
+def remove_repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the reviews, then clean the stored table of exact repeats."""
+    return remove_repeats_from_table(prepared_store(spark, data_dir, "remove_repeats", catalog=False))
+
+
 def load_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw review record into a new ``reviews`` table."""
     store = TableStore.fresh(spark, "load_reviews")

@@ -14,6 +14,8 @@ from opinio.plans import marks
 from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, summarize_table
 from opinio.plans.common import NUMBERED_COLUMNS, prepared_store, source, source_reviews
 from opinio.sources.tables import TableStore
+from opinio.streaming.ingest import ingest_stream, landed_review_rows, streamed_rows
+from opinio.streaming.sources import run_until_caught_up, stored_events
 
 QUARANTINE_TABLE = "review_events_quarantine"
 
@@ -28,9 +30,12 @@ def _new_row_range():
 
 
 def _quarantine(store: TableStore, rows: DataFrame) -> None:
+    """Keep bodies aside; those that an earlier run of the same batch kept aren't added again."""
     rows = rows.select("file_name", "body")
     if store.exists(QUARANTINE_TABLE):
-        store.append(rows, QUARANTINE_TABLE)
+        kept = store.read(QUARANTINE_TABLE).select("file_name", "body").distinct()
+        same = [rows[c].eqNullSafe(kept[c]) for c in ("file_name", "body")]
+        store.append(rows.join(kept, same, "left_anti").checkpoint(), QUARANTINE_TABLE)
     else:
         store.create(rows, QUARANTINE_TABLE)
 
@@ -74,9 +79,9 @@ def ingest_landing_stream(store: TableStore, landing: str, checkpoint: str,
 
     Two layouts are accepted: per-event files named ``new_event_<second>.json``
     with one body per line, or the JSON lines written by the capture job,
-    which carry ``reception_time`` in a column. Each micro-batch runs
-    :func:`ingest_landed`, whose mark rule makes a replayed micro-batch add
-    nothing twice; the checkpoint makes a restart read only new files.
+    which carry ``reception_time`` in a column. A replayed micro-batch
+    replaces its own rows, and the checkpoint makes a restart read only new
+    files.
     """
     from opinio.streaming.landing import LANDED_SCHEMA
 
@@ -88,13 +93,8 @@ def ingest_landing_stream(store: TableStore, landing: str, checkpoint: str,
         stream = reader.text(landing).select(F.col("_metadata.file_name").alias("file_name"),
                                              F.col("value").alias("body"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_landed(store, batch, table)
-
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return ingest_stream(store, stream, checkpoint, "landed", table, available_now=available_now,
+                         decode=landed_review_rows, only_later=True)
 
 
 def backfill_landed(store: TableStore, landed: DataFrame, now: int, table: str = "reviews") -> DataFrame:
@@ -123,6 +123,12 @@ def parse_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.parse_bodies(_landed(spark, data_dir))
 
 
+def quarantined_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose body the ingest keeps aside, for data-quality follow-up."""
+    return (ev.decode_events(_landed(spark, data_dir)).where(~F.col("_is_object"))
+            .select("event_seq", "partition_id", "file_name", "received_at", "body"))
+
+
 def landed_file_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reception time encoded in each landed file name."""
     return ev.file_times(_landed(spark, data_dir))
@@ -164,9 +170,15 @@ def dedupe_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append newly landed events to the numbered reviews; return the appended rows."""
+    """Append newly landed events to the numbered reviews; return the appended rows.
+
+    The events are read as a stream with a checkpoint, so a restart goes on
+    where the last run stopped.
+    """
     store = prepared_store(spark, data_dir, "ingest_events", catalog=False)
-    return ingest_landed(store, _landed(spark, data_dir))
+    run_until_caught_up(ingest_stream(store, stored_events(spark, data_dir), store.path_for("_checkpoints/ingest"), "landed",
+                                      decode=landed_review_rows, only_later=True))
+    return streamed_rows(store, "landed")
 
 
 # Clock value used when the backfill plan runs over a source folder.

@@ -170,3 +170,22 @@ SELECT {month_of('unixReviewTime')} AS date, verified,
        count(overall) AS Qty, round(stddev_samp(overall), 2) AS sDeviation
 FROM j GROUP BY 1, 2
 """
+
+
+def review_text_length_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review text lengths per main category and rating, to spot cut-off or padded texts."""
+    return ins.text_lengths(source_reviews(spark, data_dir), source_catalog(spark, data_dir))
+
+
+REVIEW_TEXT_LENGTH_BY_CATEGORY_SQL = """
+WITH t AS (SELECT p.main_cat AS maincat_10, r.overall, length(r.reviewText) AS raw,
+                  length(trim(r.reviewText, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160))) AS len
+           FROM reviews r JOIN products p ON r.asin = p.asin),
+m AS (SELECT *, max(len) OVER (PARTITION BY maincat_10, overall) AS longest FROM t)
+SELECT maincat_10, overall, count(*) AS reviews, count(len) AS texts,
+       count(*) FILTER (WHERE len = 0) AS empty_texts, count(*) FILTER (WHERE raw > len) AS padded_texts,
+       min(len) AS min_length, quantile_disc(len, 0.25) AS p25_length, quantile_disc(len, 0.5) AS p50_length,
+       quantile_disc(len, 0.75) AS p75_length, max(len) AS max_length,
+       count(*) FILTER (WHERE len = longest) AS at_max_length, avg(len) AS avg_length
+FROM m GROUP BY 1, 2
+"""

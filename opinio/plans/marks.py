@@ -40,23 +40,24 @@ def forget(store: TableStore, marks_table: str = MARKS) -> None:
     store.drop(marks_table)
 
 
-def _load_ids(store: TableStore, table: str) -> list[str]:
-    rows = store.spark.sql(f"SHOW PARTITIONS {store.qualified(table)}").collect()
-    return [r[0].split("=", 1)[1] for r in rows if r[0].startswith(f"{LOAD_ID}=")]
-
-
 def current(store: TableStore, table: str = "reviews", marks_table: str = MARKS) -> DataFrame:
-    """Marks of every load now in ``table``, measuring loads that lack one."""
-    loads = _load_ids(store, table)
-    known = set()
-    if store.exists(marks_table):
-        known = {r[0] for r in store.read(marks_table).select(LOAD_ID).distinct().collect()}
-    for load_id in sorted(set(loads) - known):
-        part = store.read(table).where(F.col(LOAD_ID) == F.lit(load_id))
-        record(store, part, load_id, marks_table)
+    """Marks of every load now in ``table``, measuring loads that lack one.
+
+    Only the names of such loads reach the driver, normally none.
+    """
+    listed = store.spark.sql(f"SHOW PARTITIONS {store.qualified(table)}")
+    loads = listed.select(F.regexp_extract(listed.columns[0], f"^{LOAD_ID}=(.*)", 1).alias(LOAD_ID)).where(F.col(LOAD_ID) != "")
     if not store.exists(marks_table):
         record(store, store.read(table).limit(0), "empty", marks_table)
-    return store.read(marks_table).where(F.col(LOAD_ID).isin(loads) if loads else F.lit(False))
+    unmarked = loads.join(store.read(marks_table).select(LOAD_ID), LOAD_ID, "left_anti")
+    for row in unmarked.orderBy(LOAD_ID).collect():
+        record(store, store.read(table).where(F.col(LOAD_ID) == F.lit(row[0])), row[0], marks_table)
+    return store.read(marks_table).join(loads, LOAD_ID, "left_semi")
+
+
+def latest_time_outside(store: TableStore, prefix: str, table: str = "reviews") -> int | None:
+    """Latest stored time, leaving out loads named ``prefix...``."""
+    return current(store, table).where(~F.col(LOAD_ID).startswith(prefix)).agg(F.max("max_time")).first()[0]
 
 
 def base_and_mark(store: TableStore, table: str = "reviews",

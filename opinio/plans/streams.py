@@ -16,15 +16,11 @@ from opinio.session import prepare_session
 from opinio.sources.tables import TableStore
 from opinio.streaming import dedupe, landing
 from opinio.streaming.ingest import SummaryKeeper, ingest_stream, streamed_rows
-from opinio.streaming.sources import event_stream, run_until_caught_up
-
-# A pattern, so that the table may be one file as well as a folder of part files.
-EVENTS_PATH = "review_events.parque[t]"
-
+from opinio.streaming.sources import run_until_caught_up, stored_events
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return event_stream(spark, f"{data_dir.rstrip('/')}/{EVENTS_PATH}")
+    return stored_events(spark, data_dir)
 
 
 def capture_review_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opinio.functions.columns import epoch_seconds
-from opinio.operators.events import FIELD_ORDER, collapse_repeats, decode_events, typed_fields
+from opinio.functions.columns import epoch_seconds, time_from_filename
+from opinio.operators.events import FIELD_ORDER, after_mark, collapse_repeats, decode_events, typed_fields
 from opinio.operators.ids import REVIEW_ORDER, assign_ids, review_range_key
 from opinio.operators.joins import product_categories
 from opinio.operators.summary import merge_parts, monthly_product_parts, summary_measures
@@ -46,6 +46,18 @@ def stream_review_rows(events: DataFrame) -> DataFrame:
         "_is_object", "file_name", "body")
 
 
+def landed_review_rows(events: DataFrame) -> DataFrame:
+    """Decoded rows of landed events; review time is the time of landing.
+
+    That is the ``reception_time`` column when there is one, else the time in
+    the landing file's name.
+    """
+    d = decode_events(events)
+    fields = typed_fields()
+    time = F.col("reception_time").cast("long") if "reception_time" in events.columns else time_from_filename("file_name")
+    return d.select(*[fields[n] for n in FIELD_ORDER], time.alias("unixReviewTime"), "_is_object", "file_name", "body")
+
+
 def time_bounds(rows: DataFrame) -> tuple[int | None, int | None]:
     b = rows.agg(F.min("unixReviewTime").alias("lo"), F.max("unixReviewTime").alias("hi")).first()
     return b["lo"], b["hi"]
@@ -80,17 +92,26 @@ def _range():
 def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_name: str = "events",
                   table: str = "reviews",
                   on_appended: Callable[[DataFrame, int], None] | None = None,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start appending streamed reviews to ``table`` with fresh IDs."""
-    rows = stream_review_rows(events)
+                  available_now: bool = True, decode: Callable[[DataFrame], DataFrame] = stream_review_rows,
+                  only_later: bool = False) -> StreamingQuery:
+    """Start appending streamed reviews to ``table`` with fresh IDs.
+
+    With ``only_later``, rows must be later than all reviews that this stream
+    didn't append itself, so the mark stays put from one micro-batch to the
+    next and events of one second may arrive in several.
+    """
+    rows = decode(events)
+    own = f"stream-{stream_name}-"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{stream_name}-{batch_id:012d}"
+        load_id = f"{own}{batch_id:012d}"
         batch = batch.persist()
         try:
             bad = batch.where(~F.col("_is_object")).select("file_name", "body")
             store.write_partition(bad, STREAM_QUARANTINE, LOAD_ID, load_id)
             good = batch.where(F.col("_is_object")).select(*REVIEW_COLUMNS, "partition_number", "file_name")
+            if only_later:
+                good = after_mark(good, mark=marks.latest_time_outside(store, own, table))
             unique = collapse_repeats(good, [F.min("file_name").alias("source_file")]).drop("copies")
             unique = unique.checkpoint(eager=True)
             base, _ = marks.base_and_mark(store, table, exclude=load_id)
@@ -98,7 +119,7 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
             fresh = unique
             if lo is not None:
                 # Only earlier stream loads whose seconds overlap this batch can hold equal rows.
-                overlap = marks.loads_overlapping(store, lo, hi, f"stream-{stream_name}-", load_id, table)
+                overlap = marks.loads_overlapping(store, lo, hi, own, load_id, table)
                 if overlap:
                     earlier = store.read(table).where(F.col(LOAD_ID).isin(overlap))
                     fresh = new_rows_only(unique, earlier, lo, hi)

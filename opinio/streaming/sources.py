@@ -25,6 +25,12 @@ def event_stream(spark: SparkSession, path: str, file_glob: str | None = None,
     return reader.load(path)
 
 
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``review_events`` table of a folder as a stream, whether it is one file or a folder of files."""
+    # The file source takes a single file only by a pattern.
+    return event_stream(spark, f"{data_dir.rstrip('/')}/review_events.parque[t]")
+
+
 def broker_event_stream(spark: SparkSession, options: dict[str, str],
                         fmt: str = "kafka") -> DataFrame:
     """Deliveries from a message broker, projected to the event columns.

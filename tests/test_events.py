@@ -11,6 +11,7 @@ from opinio.plans.batch import load_numbered_reviews_table
 from opinio.plans.common import numbered_reviews
 from opinio.plans.events import QUARANTINE_TABLE, backfill_landed, ingest_landed
 from opinio.sources.tables import TableStore
+from opinio.streaming.sources import run_until_caught_up
 
 
 def _body(asin, overall=5.0, pn=0, **extra):
@@ -109,3 +110,18 @@ def test_captured_layout_uses_the_reception_column(spark, store):
                                    "file_name STRING, body STRING, reception_time BIGINT")
     out = {r.asin: r.unixReviewTime for r in ingest_landed(store, landed).collect()}
     assert out == {"C1": 500}
+
+
+def test_events_of_one_second_may_come_in_two_micro_batches(spark):
+    # Made-up events; the second file holds one more of the same second.
+    from opinio.plans.events import ingest_landing_stream
+    from opinio.streaming.ingest import STREAM_QUARANTINE, streamed_rows
+    store = TableStore.fresh(spark, "same_second_test")
+    load_numbered_reviews_table(store, spark.createDataFrame([("S1", 5.0, 10)], "asin STRING, overall DOUBLE, unixReviewTime BIGINT"))
+    landing, ckpt = store.path_for("landing"), store.path_for("ckpt")
+    for bodies in (['{"asin": "A"}', "ping"], ['{"asin": "B"}', '{"asin": "A"}']):
+        rows = [(b, 1690000000) for b in bodies]
+        spark.createDataFrame(rows, "body STRING, reception_time BIGINT").coalesce(1).write.mode("append").json(landing)
+        run_until_caught_up(ingest_landing_stream(store, landing, ckpt, captured=True))
+    assert sorted(r.asin for r in streamed_rows(store, "landed").collect()) == ["A", "B"]
+    assert [r.body for r in store.read(STREAM_QUARANTINE).collect()] == ["ping"]

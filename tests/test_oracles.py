@@ -55,6 +55,8 @@ CASES = {
     "verified_share_by_category_month": (insights.verified_share_by_category_month,
                                          insights.VERIFIED_SHARE_BY_CATEGORY_MONTH_SQL),
     "monthly_rating_summary": (insights.monthly_rating_summary, insights.MONTHLY_RATING_SUMMARY_SQL),
+    "review_text_length_by_category": (insights.review_text_length_by_category,
+                                       insights.REVIEW_TEXT_LENGTH_BY_CATEGORY_SQL),
     "parse_event_bodies": (events.parse_event_bodies, events.PARSE_EVENT_BODIES_SQL),
     "landed_file_times": (events.landed_file_times, events.LANDED_FILE_TIMES_SQL),
     "event_reception_per_second": (events.event_reception_per_second,

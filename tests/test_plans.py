@@ -67,3 +67,22 @@ def test_archive_plan_keeps_every_body(spark):
     raw = pd.read_parquet(data_dir(FOLDER) + "/review_events.parquet", columns=["body"])
     assert sorted(r.body for r in arch.collect()) == sorted(raw["body"])
     assert max(r["count"] for r in arch.groupBy("archive_file").count().collect()) <= 1000
+
+
+def test_repeats_go_and_reviews_keep_their_smallest_id(spark):
+    from opinio.plans import batch
+    before = batch.number_reviews(spark, data_dir(FOLDER)).collect()
+    least: dict[tuple, int] = {}
+    for row in before:
+        *review, number = [row[c] for c in [*REVIEW_COLUMNS, "ID"]]
+        least[tuple(review)] = min(number, least.get(tuple(review), number))
+    after = batch.remove_repeated_reviews(spark, data_dir(FOLDER)).collect()
+    assert len(least) < len(before)
+    assert {tuple(row[c] for c in REVIEW_COLUMNS): row["ID"] for row in after} == least and len(after) == len(least)
+
+
+def test_quarantined_and_decoded_bodies_make_up_all_events(spark):
+    kept_aside = events.quarantined_event_bodies(spark, data_dir(FOLDER)).count()
+    decoded = events.parse_event_bodies(spark, data_dir(FOLDER)).where("corrupt_record is null").count()
+    assert kept_aside > 0
+    assert kept_aside + decoded == spark.read.parquet(f"{data_dir(FOLDER)}/review_events.parquet").count()
