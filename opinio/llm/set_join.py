@@ -29,9 +29,10 @@ from opinio.operators.graph import connected_components
 
 SHINGLE = 5
 PERCENT = 80
-#: Shingles in this share of the texts come last in the order of sets. There are at most
-#: (mean set size / share) of them, whatever the size of the table.
-FREQUENT = 0.0002
+#: Shingles of as many texts come last in the order of sets, up to a fixed number of the
+#: most frequent ones, so that they can go to every executor.
+FREQUENT = 8
+MOST_FREQUENT = 2_000_000
 COUNTED_TOGETHER = 4_000_000
 
 
@@ -60,7 +61,7 @@ def _class_id(shingles: np.ndarray) -> int:
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles that a noticeable share of the texts have.
+    """Sorted hashes of the shingles that many texts have.
 
     Shingles are counted within large blocks of texts and the counts added up.
     The answer only orders sets: results don't depend on it, run time does.
@@ -84,9 +85,9 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         if held:
             yield repeated()
 
-    least = max(8, int(FREQUENT * docs.count()))
     found = (docs.select("text").mapInArrow(count, "shingle bigint, n bigint")
-             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle"))
+             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+             .orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle"))
     return np.sort(found.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
