@@ -25,8 +25,7 @@ def build_session(app_name: str = "opinio", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               # Streaming state (event deduplication keeps a few days of
-               # events) lives on local disk rather than executor memory.
+               # The state of streaming queries lives on local disk rather than executor memory.
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
