@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import prepare, read_table, slices
+from opinio.llm.text import number_rows, prepare, read_table, slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -189,7 +189,8 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     """Drop the documents whose language cannot be told.
 
     Those are texts without letters, and texts about as near to two languages.
-    The others keep all their columns.
+    The others keep all their columns and get a row number, which later stages
+    tell them apart by.
     """
     model = spark.sparkContext.broadcast(train(documents.where(~held_out())))
 
@@ -199,4 +200,5 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
                 names, _, unsure = predict(part.column("text"), model.value)
                 yield part.filter(pa.array([name != UNKNOWN and not u for name, u in zip(names, unsure)], pa.bool_()))
 
-    return documents.mapInArrow(run, documents.schema)
+    numbered = number_rows(documents)
+    return numbered.mapInArrow(run, numbered.schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text
+from opinio.llm.text import ROW, Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text, with_row_numbers
 
 LENGTH = 20
 ANCHOR = 6
@@ -218,12 +218,14 @@ def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Take repeated passages out of the documents' texts.
 
-    Documents without any stay as they are; those with nothing else go.
+    Documents without any stay as they are; those with nothing else go. Ids
+    may be null or repeated.
     """
-    cut = (_cut_texts(documents, "doc_id", "text")[0].where("n_removed > 0")
-           .select(F.col("key").alias("doc_id"), "kept", (F.col("n_removed") < F.col("n_words")).alias("some")))
+    documents = with_row_numbers(documents)
+    cut = (_cut_texts(documents, ROW, "text")[0].where("n_removed > 0")
+           .select(F.col("key").alias(ROW), "kept", (F.col("n_removed") < F.col("n_words")).alias("some")))
     changed = F.col("kept").isNotNull()
     columns = {"text": F.when(changed, F.col("kept")).otherwise(F.col("text")),
                "n_chars": F.when(changed, F.length("kept")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)}
-    return (documents.join(cut, "doc_id", "left").where(F.coalesce("some", F.lit(True)))
+    return (documents.join(cut, ROW, "left").where(F.coalesce("some", F.lit(True)))
             .withColumns(columns).select(documents.columns))

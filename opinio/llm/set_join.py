@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed, slices, unpack_text
+from opinio.llm.text import (ROW, Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed,
+                             slices, unpack_text, with_row_numbers)
 from opinio.operators.graph import connected_components
 
 SHINGLE = 5
@@ -259,6 +260,10 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    kept = link_similar(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Of several rows with that id one stays. Rows without an id count as the last ones.
+    """
+    documents = with_row_numbers(documents)
+    kept = link_similar(documents, ROW).where(F.col(ROW) == F.col("component_id")).select(ROW)
+    return documents.join(kept, ROW, "left_semi").select(documents.columns)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from opinio.session import ensure_checkpoint_dir, ship_package
 
 SLICE_BYTES = 1 << 20
+#: Column with the number that tells documents apart, whatever their ids.
+ROW = "corpus_row"
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -48,6 +50,24 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def number_rows(documents: DataFrame) -> DataFrame:
+    """Add ``corpus_row``: unique numbers in the order of ``doc_id``, null ids last.
+
+    Ids may be null or repeated. The numbers are fixed once the result is stored.
+    """
+    # Rows of one id are ordered by their place, so that many of them don't land in one task.
+    return (documents.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), ROW)
+            .withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def with_row_numbers(documents: DataFrame) -> DataFrame:
+    """Stored documents with their ``corpus_row``; those without one are numbered and stored first."""
+    if ROW in documents.columns:
+        return documents
+    prepare(documents.sparkSession)
+    return number_rows(documents).checkpoint()
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Remove each query's shuffle files when it ends.

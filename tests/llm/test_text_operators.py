@@ -110,6 +110,20 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert got == want
 
 
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(sentence(rng, n))
+    passage, a, b, c, d, e = words(30), *(words(60) for _ in range(5))
+    schema = SCHEMA + ", n_chars bigint"
+    frame = lambda rows: spark.createDataFrame([(i, t, len(t)) for i, t in rows], schema).repartition(3)
+    answer = lambda got: sorted(((r.doc_id, r.text) for r in got.collect()), key=str)
+    # A batch loaded twice, and clean texts without an id.
+    near = frame([(7, a), (7, a), (3, a), (3, a), (5, b), (5, b), (None, c), (None, d), (None, d), (None, b)])
+    assert answer(set_join.keep_one_of_each_group(spark, near, "")) == sorted([(3, a), (5, b), (None, c), (None, d)], key=str)
+    held = frame([(1, passage), (5, f"{a} {passage}"), (5, f"{b} {passage}"), (5, c), (None, f"{passage} {d}"), (None, e), (None, passage)])
+    assert answer(repeats.cut_repeated_passages(spark, held, "")) == sorted([(1, passage), (5, a), (5, b), (5, c), (None, d), (None, e)], key=str)
+
+
 def test_text_operators_take_empty_tables(nothing):
     assert set_join.link_similar(nothing).count() == 0
     assert repeats.remove_repeats(nothing).count() == 0
