@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 
 from opinio.llm.text import read_table
 
+#: Licences that a tag like "SPDX-License-Identifier: MIT" can name, with the pattern of the tag's value.
+TAGS = {
+    "BSD-3-Clause": r"bsd-3-clause", "BSD-2-Clause": r"bsd-2-clause", "Apache-2.0": r"apache-2\.0", "MIT": r"mit", "ISC": r"isc",
+    "GPL-3.0-or-later": r"gpl-3\.0(-or-later|\+)", "GPL-2.0-or-later": r"gpl-2\.0(-or-later|\+)",
+    "GPL-3.0": r"gpl-3\.0(-only)?", "GPL-2.0": r"gpl-2\.0(-only)?", "AGPL": r"agpl-.*", "LGPL": r"lgpl-.*",
+    "MPL-2.0": r"mpl-2\.0", "EPL-2.0": r"epl-2\.0", "Unlicense": r"unlicense",
+}
+
 #: Identifier of each known sentence and the pattern of its normalised form
 #: (lower case, runs of other characters than letters, digits, ".", "+", "-" as one space).
 SENTENCES = {
+    **{f"tag-{name}": f"^spdx-license-identifier {value}$" for name, value in TAGS.items()},
     "apache2": r"\b(licensed|released|distributed|available) under (the )?apache (software )?license,? (version )?2(\.0)?\b",
     "apache2-file": r"\byou may not use this file except in compliance with the license\b",
     "asis-law": r"\bunless required by applicable law or agreed to in writing\b",
@@ -56,6 +65,7 @@ SENTENCES = {
 #: Licence named by an ordered sequence of sentences, most specific first.
 #: Other licence sentences may stand between the members of a sequence.
 RULES = [
+    *[(name, [f"tag-{name}"]) for name in TAGS],
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache2", "apache2-file", "asis-law"]),
@@ -92,6 +102,19 @@ LICENCE_WORDS = ["licen", "permission", "redistribution", "copyright", "rights r
                  "applicable law", "used to endorse", "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl"]
 
 
+#: Marks that comment out single lines.
+_LINE_MARK = r"(?:#(?!#)|//+|--|;+|!+|(?:dnl|rem)\b)"
+#: What is replaced before a text is cut into sentences. Each pattern goes on where its last match ended.
+_REPLACED = [
+    # Every licence of a tag becomes a paragraph of its own.
+    (r"(?:spdx-license-identifier:|(?!\A)\G[ \t]++(?:or|and)\b)[ \t(]*+([a-z0-9.+-]++)(?:[ \t]++with[ \t]++[a-z0-9.-]++)?+\)*+",
+     "\n\nspdx-license-identifier $1\n\n"),
+    # The marks at line starts go where the line before is in the same comment; elsewhere they are bullets or headings.
+    (r"(?m)((?:^[ \t]*+/\*|(?!\A)\G)[^*\n]*+(?:\*(?!/)[^*\n]*+)*+\n[ \t]*+)\*(?!/)", "$1"),
+    (rf"(?m)((?:^[ \t]*+{_LINE_MARK}|(?!\A)\G)[^\n]*+\n[ \t]*+){_LINE_MARK}", "$1"),
+]
+
+
 def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(sentence, r"[^a-z0-9.+-]+", " "))
 
@@ -117,11 +140,14 @@ def find_licenses(texts: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null, empty and unrelated texts get empty lists and 0; other columns are
     not returned. Rows are handled one by one, whatever else the table holds.
     """
-    # Sentences end at a full stop before white space, at blank lines and at list bullets;
-    # a single line break inside a notice only wraps it.
-    ends = r"(?<=[.!?;:])\s+|\n\s*[\n*#/-]|\n(?=\s*\d+\.)"
+    # Sentences end at a full stop before white space, at blank lines, at list bullets and where
+    # a line begins with a grant; other single line breaks inside a notice only wrap it. The
+    # version of a licence belongs to the sentence that names it.
+    ends = (r"(?<=[.!?;:])\s++(?!(?:either )?version \d)|\n\s*[\n*#/-]|\n(?=\s*\d+\.)"
+            r"|\n(?=\s*(?:licensed|released|distributed|available) under\b)")
     texts = texts.select(F.col(key), F.lower(text).alias("text"))
-    likely = F.filter(F.split(F.when(_licence_like(F.col("text")), F.col("text")), ends), _licence_like)
+    plain = reduce(lambda t, r: F.regexp_replace(t, *map(F.lit, r)), _REPLACED, F.when(_licence_like(F.col("text")), F.col("text")))
+    likely = F.filter(F.split(plain, ends), _licence_like)
     ids = F.transform(F.transform(likely, _normalised), _sentence_id)
     found = (texts.select(F.col(key), F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
              .select(key, F.filter("ids", lambda i: i != "?").alias("sentence_ids"),
@@ -138,6 +164,9 @@ def find_licenses(texts: DataFrame, key: str = "doc_id", text: str = "text") ->
             F.regexp_replace(s["rest"], rule["pattern"], rule["between"]).alias("rest"),
             F.array_union(s["names"], F.array(rule["name"])).alias("names"))).otherwise(s),
         lambda s: s["names"])
+    # Notices of a GPL version name the licence again without it, and many free ones reserve all rights.
+    matched = F.transform(F.array(matched), lambda names: F.filter(names, lambda n: ~(
+        ((n == "GPL") & F.exists(names, lambda other: other.startswith("GPL-"))) | ((n == "Proprietary") & (F.size(names) > 1)))))[0]
     names = F.when(F.size("sentence_ids") > 0, matched).otherwise(F.array().cast("array<string>"))
     return found.select(key, names.alias("licenses"), "sentence_ids", "unknown_sentences")
 

@@ -226,6 +226,35 @@ def test_licences_are_named_by_ordered_sentences(spark):
     assert got == {k: (v[1], v[2]) for k, v in cases.items()}
 
 
+def test_licences_in_source_comments_and_tags(spark):
+    bsd = """Copyright (c) 2001, A. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer."""
+    gpl = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+See the GNU General Public License for more details."""
+    marked = lambda mark, text: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    cases = [(f"/*\n{marked(' *', bsd)}\n */\nint x;", ["BSD-2-Clause"]), (gpl, ["GPL-2.0-or-later"]), (f"/*\n{marked(' *', gpl)}\n */", ["GPL-2.0-or-later"])]
+    cases += [(marked(m, t), [n]) for m in ("#", "//", "--", ";;", "!", "dnl") for t, n in ((bsd, "BSD-2-Clause"), (gpl, "GPL-2.0-or-later"))]
+    cases += [(f"// SPDX-License-Identifier: {tag}\n// Copyright A", names) for tag, names in {
+        "MIT": ["MIT"], "Apache-2.0": ["Apache-2.0"], "BSD-3-Clause": ["BSD-3-Clause"], "GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+        "(MIT OR Apache-2.0)": ["Apache-2.0", "MIT"], "GPL-2.0-only": ["GPL-2.0"], "CC-BY-4.0": ["CC-BY"], "LGPL-2.1+": ["LGPL"]}.items()]
+    both = ["Apache-2.0", "MIT"]
+    cases += [(f"Terms\n{m} Released under the MIT License\n{m} Released under the Apache License 2.0", both) for m in ("*", "-", "#", "//")]
+    cases += [("* Code: MIT License, all rights reserved\n* GPLv3\n* CC-BY", ["GPL-3.0", "CC-BY"]), ("All rights reserved.", ["Proprietary"])]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], SCHEMA)
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_context_tree_scores(spark, rows):
     frame = spark.createDataFrame([(k, t, k % 5 != 0) for k, t in rows], SCHEMA + ", learn boolean")
     got = {r.doc_id: r for r in context_tree.score_texts(frame, "learn").collect()}
