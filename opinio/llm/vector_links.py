@@ -109,10 +109,7 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verify the pairs of each filter; a pair counts in the first filter that it shares."""
     for group in _groups(batches, "bucket"):
         vectors = group.column("vector").combine_chunks()
-        sizes = np.asarray(vectors.value_lengths())
-        if (sizes != sizes[0]).any():
-            continue
-        units = np.array(vectors.flatten()).reshape(len(sizes), -1)
+        units = np.array(vectors.flatten()).reshape(len(vectors), -1)
         units = units / np.linalg.norm(units, axis=1, keepdims=True)
         linked = units @ units.T >= COSINE
         np.fill_diagonal(linked, False)
@@ -161,14 +158,15 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     classes = (usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                .mapInArrow(_filters, "label %s, vector array<double>, id bigint, copies bigint, filters array<bigint>"
                            % rows.schema[label].dataType.simpleString()).checkpoint())
-    entries = classes.withColumn("filter", F.explode("filters"))
-    large = (entries.groupBy("label", "filter").count().where(F.col("count") > PART)
-             .select("label", "filter", F.ceil(F.col("count") / PART).cast("int").alias("parts")))
+    # Filters of different lengths have nothing in common but their numbers.
+    entries = classes.withColumns({"size": F.size("vector"), "filter": F.explode("filters")})
+    large = (entries.groupBy("label", "size", "filter").count().where(F.col("count") > PART)
+             .select("label", "size", "filter", F.ceil(F.col("count") / PART).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    found = (entries.join(large, ["label", "filter"], "left").withColumn("parts", parts)
+    found = (entries.join(large, ["label", "size", "filter"], "left").withColumn("parts", parts)
              .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).withColumn("other", other)
-             .withColumn("bucket", F.xxhash64("label", "filter", F.least("part", "other"), F.greatest("part", "other")))
+             .withColumn("bucket", F.xxhash64("label", "size", "filter", F.least("part", "other"), F.greatest("part", "other")))
              .select("bucket", "filter", "part", "id", "copies", "vector", "filters")
              .repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_link, "id bigint, links bigint, root bigint").checkpoint())

@@ -48,6 +48,15 @@ def test_links_match_brute_force(spark, rows, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (links[i], root(i), root(i) == i) for i in links}
 
 
+def test_vectors_of_other_lengths_do_not_cost_links(spark):
+    rng = np.random.default_rng(3)
+    vectors = [*(rng.standard_normal(16) + 0.01 * rng.standard_normal((20, 16))), *(rng.standard_normal(8) + 0.01 * rng.standard_normal((20, 8))),
+               *rng.standard_normal((400, 12))]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(40)] == [(19, 0)] * 20 + [(19, 20)] * 20
+
+
 def test_pairs_at_the_limit_share_filters():
     rng = np.random.default_rng(0)
     a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 2000, 64)))
