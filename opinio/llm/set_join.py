@@ -9,10 +9,13 @@ index. Relations between sets keep long index lists cheap:
 * In every list, sets are compared with the list's leader first, and those not
   connected with it with a second one. Sets that turn out connected need no
   comparison among each other.
-* What is left are pairs across groups. Their lists are skipped by size and
-  position, and by what is known of each set's distance to the leader: as
-  Jaccard distance is a metric, sets whose distances to it differ by more than
-  the limit can't be similar.
+* What is left are pairs across groups. A pair counts in the list of its first
+  shared shingle only. There a set's position bounds how many shingles follow,
+  and with them the sizes that a similar set can have. Lists are cut into blocks
+  by size, and each set meets only the blocks that its position leaves.
+* A set's answers follow from those of its list's leader where they can: as
+  Jaccard distance is a metric, sets whose distances to the leader differ by
+  more than the limit can't be similar, and are not compared.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ PERCENT = 80
 FREQUENT = 8
 MOST_FREQUENT = 2_000_000
 COUNTED_TOGETHER = 4_000_000
+#: Sets in one block of an index list differ in size by this factor at most.
+BLOCK_RATIO = 1.05
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
@@ -159,6 +164,29 @@ def _may_be_similar(n: str, place: str, other_n: str, other_place: str) -> Colum
             & ((100 + PERCENT) * at_most >= PERCENT * (F.col(n) + F.col(other_n))))
 
 
+def _size_block(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / float(np.log(BLOCK_RATIO))).cast("int")
+
+
+def _with_blocks_to_meet(entries: DataFrame) -> DataFrame:
+    """One row for each ``block`` of the list that may hold smaller or equal sets similar to an entry's.
+
+    No shingle before the entry's may be shared, so both sets' rest from
+    there on has to hold all that they share.
+    """
+    least = F.expr(f"({PERCENT} * n + 99) div 100")
+    most = F.least("n", F.expr(f"({100 + PERCENT} * (n - place) - {PERCENT} * n) div {PERCENT}"))
+    return (entries.where(most >= least)
+            .withColumn("block", F.explode(F.sequence(_size_block(least), _size_block(most)))))
+
+
+def _first_shared(n: str, place: str, other_n: str, other_place: str) -> Column:
+    """Whether two sets can be similar if a list's shingle is the first one that they share."""
+    at_most = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return ((100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n))
+            & ((100 + PERCENT) * at_most >= PERCENT * (F.col(n) + F.col(other_n))))
+
+
 def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of texts connected by links: ``key, n_shingles, component_id``.
 
@@ -243,12 +271,20 @@ def _components(docs: DataFrame) -> DataFrame:
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("shingle", "main"))
     known = known.join(main, "shingle")
-    a, b = known.where("component != main").alias("a"), known.alias("b")
-    unlike = F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - PERCENT / 100 + 1e-9
-    open_pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                         & _may_be_similar("a.n", "a.place", "b.n", "b.place") & ~F.coalesce(unlike, F.lit(False)))
-                  .select(F.least("a.class", "b.class").alias("x"), F.greatest("a.class", "b.class").alias("y")).distinct()
-                  .join(compared, ["x", "y"], "left_anti"))
+    larger, smaller = _with_blocks_to_meet(known), known.withColumn("block", _size_block(F.col("n")))
+
+    def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        a, b = larger.alias("a"), smaller.alias("b")
+        unlike = F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - PERCENT / 100 + 1e-9
+        return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
+                       & (F.col("a.component") != F.col("b.component")) & (F.col("a.n") >= F.col("b.n"))
+                       & _first_shared("a.n", "a.place", "b.n", "b.place") & ~F.coalesce(unlike, F.lit(False)))
+                .select(F.least("a.class", "b.class").alias("x"), F.greatest("a.class", "b.class").alias("y")))
+
+    # Sets of a list's largest group needn't meet each other.
+    beside = F.col("component") != F.col("main")
+    open_pairs = (meet(larger.where(beside), smaller).unionByName(meet(larger.where(~beside), smaller.where(beside)))
+                  .distinct().join(compared, ["x", "y"], "left_anti"))
     final = groups(compared.unionByName(compare(open_pairs))).checkpoint()
     return (described.join(classes, "class", "left").join(final, "first", "left")
             .select("key", "n", F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("key"))))
