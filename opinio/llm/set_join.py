@@ -15,7 +15,8 @@ index. Relations between sets keep long index lists cheap:
   by size, and each set meets only the blocks that its position leaves.
 * A set's answers follow from those of its list's leader where they can: as
   Jaccard distance is a metric, sets whose distances to the leader differ by
-  more than the limit can't be similar, and are not compared.
+  more than the limit can't be similar, and are not compared. Neither are sets
+  whose parity sketches differ in more bits than similar sets differ in shingles.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ MOST_FREQUENT = 2_000_000
 COUNTED_TOGETHER = 4_000_000
 #: Sets in one block of an index list differ in size by this factor at most.
 BLOCK_RATIO = 1.05
+#: Columns of a set's sketch, 64 bits each.
+SKETCH = [f"sketch_{i}" for i in range(4)]
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> list[np.ndarray]:
@@ -66,6 +69,19 @@ def _class_id(shingles: np.ndarray) -> int:
     return int(mix(shingles).sum(dtype=np.uint64).view(np.int64))
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """256 bits for each set, each telling whether an odd number of shingles falls on it.
+
+    Every shingle that only one of two sets has changes one bit, so sketches
+    differ in at most as many bits as the sets do in shingles.
+    """
+    out = np.zeros((len(SKETCH), len(sets)), np.uint64)
+    for i, shingles in enumerate(sets):
+        odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+        out[:, i] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    return out
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the shingles that many texts have.
 
@@ -102,7 +118,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             sets = shingle_sets(part.column("text"))
             yield pa.record_batch([part.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([_class_id(s) for s in sets], pa.int64())], ["key", "n", "class"])
+                                   pa.array([_class_id(s) for s in sets], pa.int64()), *map(as_long, _sketches(sets))],
+                                  ["key", "n", "class", *SKETCH])
 
 
 def _postings(frequent, present=None):
@@ -187,6 +204,12 @@ def _first_shared(n: str, place: str, other_n: str, other_place: str) -> Column:
             & ((100 + PERCENT) * at_most >= PERCENT * (F.col(n) + F.col(other_n))))
 
 
+def _alike_sketches(a: str, b: str) -> Column:
+    """Whether sketches differ in no more bits than the shingles that one of two similar sets may have alone."""
+    bits = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH)
+    return (100 + PERCENT) * bits <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of texts connected by links: ``key, n_shingles, component_id``.
 
@@ -206,17 +229,24 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 def _components(docs: DataFrame) -> DataFrame:
     """The answer of ``link_similar`` for columns ``key`` and ``text``."""
     share = docs.sparkSession.sparkContext.broadcast
-    described = docs.mapInArrow(_describe, "key bigint, n bigint, class bigint").checkpoint()
+    described = docs.mapInArrow(_describe, "key bigint, n bigint, class bigint, " + ", ".join(f"{c} bigint" for c in SKETCH)).checkpoint()
     classes = described.where("n > 0").groupBy("class").agg(F.min("key").alias("first"))
+    sketches = described.where("n > 0").groupBy("class").agg(*[F.first(c).alias(c) for c in SKETCH])
 
-    # Index lists of more than one class, with their leaders.
+    # Index lists of more than one class. A list's leader is the set with the fewest rare
+    # shingles, which come first in every set: the one nearest to the middle of a cluster.
     frequent = share(frequent_shingles(docs))
     schema = "shingle bigint, class bigint, n int, place int"
+    rank = F.shiftleft(F.col("place").cast("long"), 40).bitwiseOR(F.col("class").bitwiseAND(F.lit((1 << 40) - 1)))
     lists = (docs.select("text").mapInArrow(_postings(frequent), schema).groupBy("shingle")
-             .agg(F.min("class").alias("leader"), F.max("class").alias("second")).where("leader != second").checkpoint())
+             .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min(rank).alias("first_rank"))
+             .where("least != most").select("shingle", "first_rank").checkpoint())
     present = share(presence_filter(lists.select("shingle")))
     members = (docs.select("text").mapInArrow(_postings(frequent, present), schema)
                .join(lists, "shingle").distinct().checkpoint())
+    leaders = (members.where(rank == F.col("first_rank")).groupBy("shingle")
+               .agg(F.min(F.struct("class", "n", "place")).alias("leader")))
+    members = members.drop("first_rank").join(leaders, "shingle").checkpoint()
 
     def compare(pairs: DataFrame) -> DataFrame:
         """Compare pairs of classes by one text of each."""
@@ -245,32 +275,34 @@ def _components(docs: DataFrame) -> DataFrame:
         return (classes.join(groups(compared), "first", "left")
                 .select("class", F.coalesce("component", "first").alias("component")))
 
-    def with_leader(entries: DataFrame, leader: str) -> DataFrame:
-        """Pairs of a list's sets with its leader that may be similar."""
-        of_leader = (members.where(F.col("class") == F.col(leader))
-                     .select("shingle", F.col("n").alias("leader_n"), F.col("place").alias("leader_place")))
-        return (entries.where(F.col("class") != F.col(leader)).join(of_leader, "shingle")
-                .where(_may_be_similar("n", "place", "leader_n", "leader_place"))
-                .select(F.least("class", leader).alias("x"), F.greatest("class", leader).alias("y")).distinct())
-
-    compared = compare(with_leader(members, "leader"))
-    # The second leader is for sets that aren't connected with it by now.
-    grouped = component_of_classes(compared)
-    apart = (members.join(grouped, "class").join(grouped.toDF("second", "of_second"), "second")
-             .where("component != of_second"))
-    compared = compared.unionByName(compare(with_leader(apart, "second").join(compared, ["x", "y"], "left_anti"))).checkpoint()
-
-    # Pairs that the leaders leave open: in one list, but in different groups so far.
-    grouped = component_of_classes(compared)
+    def with_head(entries: DataFrame, head: str) -> DataFrame:
+        """Pairs of a list's sets with its ``head`` that may be similar."""
+        other = F.col(f"{head}.class")
+        return (entries.where((F.col("class") != other) & _may_be_similar("n", "place", f"{head}.n", f"{head}.place"))
+                .select(F.least("class", other).alias("x"), F.greatest("class", other).alias("y")).distinct())
+
+    def in_groups(compared: DataFrame) -> DataFrame:
+        """Entries of the lists that hold several groups so far, with each list's largest group."""
+        known = members.join(component_of_classes(compared), "class")
+        main = (known.groupBy("shingle", "component").count().groupBy("shingle")
+                .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+                .where("groups > 1").select("shingle", "main"))
+        return known.join(main, "shingle").checkpoint()
+
+    compared = compare(with_head(members, "leader"))
+    # Of the sets beside a list's largest group, the one nearest to the middle meets all others.
+    known = in_groups(compared)
+    heads = known.where("component != main").groupBy("shingle").agg(F.min(F.struct("place", "class", "n", "component")).alias("head"))
+    met = with_head(known.join(heads, "shingle").where("component != head.component"), "head")
+    compared = compared.unionByName(compare(met.join(compared, ["x", "y"], "left_anti"))).checkpoint()
+
+    # Pairs that these leave open: in one list, but in different groups so far.
     distance = compared.select(F.col("x"), F.col("y"), (1 - F.col("both") / F.col("either")).alias("distance"))
-    known = (members.join(grouped, "class")
-             .withColumns({"x": F.least("class", "leader"), "y": F.greatest("class", "leader")})
+    leader = F.col("leader.class")
+    known = (in_groups(compared).withColumns({"x": F.least("class", leader), "y": F.greatest("class", leader)})
              .join(distance, ["x", "y"], "left").drop("x", "y")
-             .withColumn("distance", F.when(F.col("class") == F.col("leader"), 0.0).otherwise(F.col("distance"))).checkpoint())
-    main = (known.groupBy("shingle", "component").count().groupBy("shingle")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("shingle", "main"))
-    known = known.join(main, "shingle")
+             .withColumn("distance", F.when(F.col("class") == leader, 0.0).otherwise(F.col("distance")))
+             .join(sketches, "class").checkpoint())
     larger, smaller = _with_blocks_to_meet(known), known.withColumn("block", _size_block(F.col("n")))
 
     def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
@@ -278,7 +310,8 @@ def _components(docs: DataFrame) -> DataFrame:
         unlike = F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - PERCENT / 100 + 1e-9
         return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
                        & (F.col("a.component") != F.col("b.component")) & (F.col("a.n") >= F.col("b.n"))
-                       & _first_shared("a.n", "a.place", "b.n", "b.place") & ~F.coalesce(unlike, F.lit(False)))
+                       & _first_shared("a.n", "a.place", "b.n", "b.place") & _alike_sketches("a", "b")
+                       & ~F.coalesce(unlike, F.lit(False)))
                 .select(F.least("a.class", "b.class").alias("x"), F.greatest("a.class", "b.class").alias("y")))
 
     # Sets of a list's largest group needn't meet each other.
