@@ -189,6 +189,27 @@ def hash_parts(texts: pa.Array, keep_space: bool) -> Words:
     return _hashed(raw, bounds, np.flatnonzero(solid), end, _FOLD_CASE)
 
 
+def hash_lines(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Hashes of the lines of each text, and how many code points each has.
+
+    Lines end at ``\\n``; an empty or null text has one empty line. White space
+    at both ends doesn't count, and A-Z count as a-z.
+    """
+    raw, bounds, solid, _ = _layout(texts)
+    breaks = np.flatnonzero(raw == 10)
+    begin = np.sort(np.concatenate([bounds[:-1], breaks + 1]))
+    end = np.sort(np.concatenate([breaks, bounds[1:]]))
+    filled = np.flatnonzero(solid)
+    i, j = np.searchsorted(filled, begin), np.searchsorted(filled, end)
+    some = np.flatnonzero(j > i)
+    end = begin.copy()
+    begin[some], end[some] = filled[i[some]], filled[j[some] - 1] + 1
+    points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+    lines = _hashed(raw, bounds, begin, end, _FOLD_CASE)
+    lines.first = np.arange(len(bounds)) + np.searchsorted(breaks, bounds)
+    return lines, points[end] - points[begin]
+
+
 class Runs:
     """Hashes of runs of consecutive values, each found in constant time."""
 
