@@ -162,7 +162,7 @@ def drop_shared_lines(rows: DataFrame, key: str = "doc_id", text: str = "text")
     docs = docs.select("key", F.coalesce("key", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("mark"), "text")
     found = suspected_lines(docs.drop("key")).dropDuplicates(["digest", "doc", "mark"]).checkpoint()
     shared = (found.groupBy("digest").agg(F.count_distinct("doc").alias("texts"), F.max("doc").alias("keeper"))
-              .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+              .where(F.col("texts") >= LEAST_TEXTS).drop("texts").checkpoint())  # stored, so that a hot line's rows can be split in the join
     dropped = (found.join(shared, "digest").where("doc != keeper").groupBy("doc", "mark")
                .agg(F.flatten(F.collect_list("lines")).alias("dropped")))
     changed = F.col("dropped").isNotNull()
