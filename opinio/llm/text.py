@@ -137,6 +137,14 @@ class Words:
         return [bytes(self.raw[a:b]) for a, b in zip(self.begin[which].tolist(), self.end[which].tolist())]
 
 
+def together(parts: list[Words]) -> Words:
+    """Words of consecutive slices as those of one; hashing slice by slice takes less memory."""
+    words, raw = (np.cumsum([0, *sizes[:-1]]) for sizes in ([len(p.hashes) for p in parts], [len(p.raw) for p in parts]))
+    return Words(np.concatenate([p.hashes for p in parts]), np.concatenate([[0], *[p.first[1:] + n for p, n in zip(parts, words)]]),
+                 np.concatenate([p.begin + n for p, n in zip(parts, raw)]), np.concatenate([p.end + n for p, n in zip(parts, raw)]),
+                 memoryview(b"".join(p.raw for p in parts)))
+
+
 def _layout(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes in a row, where texts begin and end, which bytes are in words, and which end a run."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -189,6 +197,23 @@ def hash_parts(texts: pa.Array, keep_space: bool) -> Words:
     return _hashed(raw, bounds, np.flatnonzero(solid), end, _FOLD_CASE)
 
 
+def hash_spaced_words(texts: pa.Array) -> Words:
+    """Hashes of each text's words with what stands before them, which put together are the text.
+
+    A text is cut before a space with no other white space beside it. Next to
+    some characters of several bytes, which may be white space, it isn't.
+    """
+    raw, bounds, solid, last = _layout(texts)
+    padded = np.concatenate([np.zeros(3, np.uint8), raw, np.zeros(1, np.uint8)])
+    before, after = padded[2:-2], padded[4:]
+    wide = np.isin(padded, (0xC2, 0xE1, 0xE2, 0xE3))
+    cut = (raw == 32) & ~_SPACE[before] & (before > 31) & ~_SPACE[after] & (after > 31) & ~last
+    cut &= ~(wide[1:-3] | wide[:-4] | wide[4:])
+    cut[bounds[:-1][np.diff(bounds) > 0]] = True
+    begin = np.flatnonzero(cut)
+    return _hashed(raw, bounds, begin, np.append(begin[1:], len(raw))[:len(begin)], _KEEP_CASE)
+
+
 def hash_lines(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Hashes of the lines of each text, and how many code points each has.
 

@@ -6,6 +6,9 @@ tokenizer that are three of the other. Spans are no finer than characters. So
 tokens that share a character, and tokens for single bytes, get their exact
 place from the bytes they decode to.
 
+No token of either kind reaches over the space between two words. So each
+word of a block of text is tokenised once, however often it occurs.
+
 Tokens that end together are linked. How often the corpus links two ids tells
 which token of one vocabulary is the other's usual counterpart.
 """
@@ -27,11 +30,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import prepare, read_table, slices
+from opinio.llm.text import hash_spaced_words, prepare, read_table, slices, together
 from opinio.session import new_run_folder
 
-#: Text that is tokenised at a time; spans take many times its memory.
-BLOCK_BYTES = 1 << 18
+#: Text whose words are tokenised together, and how many of them at a time; spans take much memory.
+BLOCK_BYTES = 5 << 20
+WORDS_AT_ONCE = 1 << 13
+WORDS_IN_LINE = 64
 
 
 @dataclass
@@ -122,11 +127,6 @@ def piece_tokens(vocabulary: Vocabulary, texts: list[str]) -> Tokens:
     return _placed(vocabulary, ids, begin + shift, end + shift)
 
 
-def _only(tokens: Tokens, right: np.ndarray) -> Tokens:
-    keep = right[tokens.text]
-    return Tokens(tokens.ids[keep], tokens.text[keep], tokens.end[keep])
-
-
 def _decode_to(vocabulary: Vocabulary, tokens: Tokens, texts: list[bytes]) -> np.ndarray:
     """Which texts their tokens decode to, byte by byte."""
     first = np.searchsorted(tokens.text, np.arange(len(texts) + 1)).tolist()
@@ -148,22 +148,71 @@ def _written_groups(a: Tokens, b: Tokens, cuts: np.ndarray, n: int) -> list[byte
     return [b"".join([written[i] for i in order[x:y]])[:-1] for x, y in zip(first, first[1:])]
 
 
-def align_block(texts: list[str], a_vocabulary: Vocabulary, b_vocabulary: Vocabulary, digest: bool) -> pa.RecordBatch:
-    spaced = [" " + t if t else "" for t in texts]
-    a, b = byte_tokens(a_vocabulary, spaced), piece_tokens(b_vocabulary, spaced)
-    raw = [t.encode() for t in spaced]
-    right = _decode_to(a_vocabulary, a, raw) & _decode_to(b_vocabulary, b, raw) & np.array([bool(t) for t in texts])
-    a, b = _only(a, right), _only(b, right)
+@dataclass
+class Aligned:
+    """Alignments of several words: numbers of tokens and links, linked ids one after the other, and groups."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    linked_a: np.ndarray
+    linked_b: np.ndarray
+    groups: list[bytes]
+    right: np.ndarray
+
+
+def align_words(words: list[bytes], alone: np.ndarray, a_vocabulary: Vocabulary, b_vocabulary: Vocabulary) -> Aligned:
+    """Align the tokens of words that each begin with a space.
+
+    Words are tokenised in lines of several, which is faster. Those with other
+    white space at an end are ``alone``, as tokens could reach over it.
+    """
+    n = len(words)
+    line = np.cumsum(alone | np.append(True, alone[:-1])[:n] | (np.arange(n) % WORDS_IN_LINE == 0))
+    edges = np.flatnonzero(np.append(True, np.diff(line) != 0)[:n]).tolist() + [n]
+    texts = [b"".join(words[x:y]).decode() for x, y in zip(edges, edges[1:])]
+    ends = np.cumsum([len(w) for w in words])
+    a, b = byte_tokens(a_vocabulary, texts), piece_tokens(b_vocabulary, texts)
+    for tokens in (a, b):
+        tokens.text = np.minimum(np.searchsorted(ends, tokens.end), max(0, n - 1))
+    right = _decode_to(a_vocabulary, a, words) & _decode_to(b_vocabulary, b, words)
+    beside = np.isin(line, line[~right]) & ~alone
+    if beside.any():  # what a tokenizer changes must not touch other words
+        return align_words(words, alone | beside, a_vocabulary, b_vocabulary)
+    a, b = (Tokens(t.ids[keep], t.text[keep], t.end[keep]) for t in (a, b) for keep in (right[t.text],))
     cuts, at_a, at_b = np.intersect1d(a.end, b.end, assume_unique=True, return_indices=True)
-    n = len(texts)
-    count = lambda text: pa.array(np.bincount(text, minlength=n), pa.int64())
-    groups = _written_groups(a, b, cuts, n)
-    if digest:
-        groups = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
-    first = pa.array(np.searchsorted(a.text[at_a], np.arange(n + 1)), pa.int32())
-    linked = [pa.ListArray.from_arrays(first, pa.array(ids, pa.int32())) for ids in (a.ids[at_a], b.ids[at_b])]
-    return pa.record_batch([count(a.text), count(b.text), *linked, pa.array(groups, pa.string())],
-                           ["n_a", "n_b", "linked_a", "linked_b", "groups"])
+    counts = [np.bincount(text, minlength=n) for text in (a.text, b.text, a.text[at_a])]
+    return Aligned(*counts, a.ids[at_a], b.ids[at_b], _written_groups(a, b, cuts, n), right)
+
+
+def align_block(texts: pa.Array, a_vocabulary: Vocabulary, b_vocabulary: Vocabulary, digest: bool) -> pa.RecordBatch:
+    """Align whole texts by way of their distinct words."""
+    texts = pc.fill_null(texts, "")
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    words = together([hash_spaced_words(part.column(0)) for part in slices(pa.record_batch([spaced], ["text"]), "text")])
+    _, where, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+    alone = np.zeros(len(words.hashes), bool)
+    alone[words.first[:-1][words.counts() > 0]] = alone[words.first[1:][words.counts() > 0] - 1] = True
+    parts = [align_words(words.bytes_of(some), alone[some], a_vocabulary, b_vocabulary)
+             for some in np.split(where, range(WORDS_AT_ONCE, len(where), WORDS_AT_ONCE))]
+    n_a, n_b, n_links, linked_a, linked_b, right = (
+        np.concatenate([getattr(p, name) for p in parts]) for name in ("n_a", "n_b", "n_links", "linked_a", "linked_b", "right"))
+    groups = list(chain.from_iterable(p.groups for p in parts))
+
+    # A text that some word's tokens don't decode to has no tokens.
+    text = np.repeat(np.arange(len(texts)), words.counts())
+    whole = np.bincount(text, ~right[word], len(texts)) == 0
+    total = lambda n: pa.array(np.bincount(text, n[word], len(texts)).astype(np.int64) * whole)
+    taken = word[whole[text]]
+    links = n_links[taken]
+    place = np.repeat(np.cumsum(n_links)[taken] - np.cumsum(links), links)
+    place += np.arange(len(place))
+    first = np.concatenate([[0], np.cumsum(np.bincount(text, n_links[word], len(texts)) * whole)]).astype(np.int32)
+    linked = [pa.ListArray.from_arrays(pa.array(first), pa.array(ids[place], pa.int32())) for ids in (linked_a, linked_b)]
+    edges = words.first.tolist()
+    written = (b";".join([groups[i] for i in word[a:b].tolist()]) if ok else b"" for a, b, ok in zip(edges, edges[1:], whole.tolist()))
+    written = [hashlib.sha256(g).hexdigest() if g else "" for g in written] if digest else list(written)
+    return pa.record_batch([total(n_a), total(n_b), *linked, pa.array(written, pa.string())], ["n_a", "n_b", "linked_a", "linked_b", "groups"])
 
 
 def align_tokens(rows: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
@@ -185,7 +234,7 @@ def align_tokens(rows: DataFrame, a_path: str, b_path: str, key: str = "doc_id",
         a, b = byte_vocabulary(a_path), piece_vocabulary(b_path)
         for batch in batches:
             for part in slices(batch, "text", BLOCK_BYTES):
-                found = align_block(pc.fill_null(part.column("text"), "").to_pylist(), a, b, digest)
+                found = align_block(part.column("text"), a, b, digest)
                 yield pa.record_batch([part.column("key"), *found.columns], ["key", *found.schema.names])
 
     return (rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
