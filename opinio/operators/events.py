@@ -123,6 +123,34 @@ def collapse_repeats(rows: DataFrame, extra: list[Column] | None = None) -> Data
         *(extra or []))
 
 
+def delivery_outcomes(events: DataFrame, mark: int | None) -> DataFrame:
+    """What the ingest does with every delivery: ``received_date, outcome, deliveries``.
+
+    ``mark`` is the latest stored review time, or None. Equal rows count as
+    appended on the day that the first of them was received and as repeated
+    otherwise. So it is enough to know each row's first reception, which
+    partial aggregation finds without gathering a row's copies.
+    """
+    d = decode_events(events)
+    time = time_from_filename("file_name")
+    dropped = (F.when(~F.col("_is_object"), "quarantined").when(time.isNull(), "no_time"))
+    if mark is not None:
+        dropped = dropped.when(time <= F.lit(mark), "not_after_mark")
+    fields = typed_fields()
+    rows = d.select(*[fields[c] for c in FIELD_ORDER if c != "partition_number"], time.alias("unixReviewTime"),
+                    F.date_from_unix_date(F.floor(epoch_seconds("received_at") / 86400).cast("int")).alias("received_date"),
+                    F.coalesce(dropped, F.lit("repeated")).alias("outcome"))
+    by_day = rows.groupBy("received_date", "outcome").agg(F.count(F.lit(1)).alias("deliveries"))
+    first = (rows.where("outcome = 'repeated'").groupBy(*REVIEW_COLUMNS).agg(F.min("received_date").alias("received_date"))
+             .groupBy("received_date").agg(F.count(F.lit(1)).alias("appended")))
+    joined = by_day.join(first.withColumn("outcome", F.lit("repeated")), ["received_date", "outcome"], "left")
+    split = F.when(F.col("appended").isNotNull(), F.array(
+        F.struct(F.lit("appended").alias("outcome"), F.col("appended").alias("deliveries")),
+        F.struct(F.lit("repeated").alias("outcome"), (F.col("deliveries") - F.col("appended")).alias("deliveries"))))
+    return (joined.select("received_date", F.explode(F.coalesce(split, F.array(F.struct("outcome", "deliveries")))).alias("part"))
+            .select("received_date", "part.*").where("deliveries > 0"))
+
+
 def file_times(events: DataFrame) -> DataFrame:
     """Per distinct file name: the reception second it encodes and its events."""
     return (events.groupBy("file_name").agg(F.count(F.lit(1)).alias("events"))

@@ -118,9 +118,19 @@ def publish_summary(store: TableStore, path: str, table: str = "summary_score_re
 # -- plans over a folder of source tables -------------------------------------
 
 def remove_repeats_from_table(store: TableStore, table: str = "reviews") -> DataFrame:
-    """Rewrite numbered reviews without exact repeats; each review keeps its smallest ID."""
-    store.rewrite(table, lambda rows: rows.groupBy(*REVIEW_COLUMNS).agg(F.min("ID").alias("ID")))
-    return store.read(table).select(*REVIEW_COLUMNS, "ID")
+    """Rewrite numbered reviews without exact repeats.
+
+    Each review keeps its smallest ID, with the lineage and load of that row,
+    so later loads and ingests go on as before.
+    """
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        extra = [c for c in rows.columns if c not in NUMBERED_COLUMNS]
+        first = F.min(F.struct("ID", *extra)).alias("first")
+        return rows.groupBy(*REVIEW_COLUMNS).agg(first).select(*REVIEW_COLUMNS, "first.*")
+
+    store.rewrite(table, without_repeats)
+    marks.forget(store)
+    return numbered_reviews(store, table)
 
 
 def remove_repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from opinio.plans.batch import LOAD_ID, join_reviews_table, publish_summary, sum
 from opinio.plans.common import NUMBERED_COLUMNS, prepared_store, source, source_reviews
 from opinio.sources.tables import TableStore
 from opinio.streaming.ingest import ingest_stream, landed_review_rows, streamed_rows
+from opinio.streaming.ratings import RatingParts
 from opinio.streaming.sources import run_until_caught_up, stored_events
 
 QUARANTINE_TABLE = "review_events_quarantine"
@@ -163,6 +164,21 @@ def events_dropped_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.dropped_by_mark(rows, stored)
 
 
+def reconcile_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that the ingest appends, drops, merges or keeps aside, per reception day."""
+    return ev.delivery_outcomes(_landed(spark, data_dir), ev.review_mark(source_reviews(spark, data_dir)))
+
+
+def product_rating_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ratings in newly ingested events beside its stored history."""
+    store = prepared_store(spark, data_dir, "rating_shift", catalog=False)
+    ratings = RatingParts(store)
+    ratings.start_from(store.read("reviews"))
+    run_until_caught_up(ingest_stream(store, stored_events(spark, data_dir), store.path_for("_checkpoints/ingest"), "landed",
+                                      decode=landed_review_rows, only_later=True, on_appended=ratings))
+    return ratings.shift()
+
+
 def dedupe_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical review rows of one landed batch collapsed, with copies."""
     rows, _ = ev.split_landed(_landed(spark, data_dir))
@@ -271,3 +287,17 @@ SELECT asin, image, overall, reviewText, reviewerID, reviewerName, style, summar
        verified, vote, min(partition_number) AS partition_number, count(*) AS copies
 FROM ({_EVENT_REVIEW_ROWS}) GROUP BY ALL
 """
+
+RECONCILE_EVENT_INGEST_SQL = f"""
+WITH m AS (SELECT max(unixReviewTime) AS t FROM reviews),
+d AS (SELECT *, coalesce(json_type(try_cast(body AS JSON)) = 'OBJECT', false) AS ok, {_FILE_TIME} AS s,
+        CAST(timezone('UTC', received_at) AS DATE) AS received_date FROM review_events),
+o AS (SELECT *, CASE WHEN NOT ok THEN 'quarantined' WHEN s IS NULL THEN 'no_time' WHEN s <= m.t THEN 'not_after_mark' END AS dropped FROM d, m),
+r AS (SELECT received_date, row_number() OVER (PARTITION BY s, j->>'asin',
+          CASE WHEN json_type(j->'image') <> 'NULL' THEN CAST(json(j->'image') AS VARCHAR) END, try_cast(j->>'overall' AS DOUBLE),
+          j->>'reviewText', j->>'reviewerID', j->>'reviewerName', j->>'style', j->>'summary',
+          CASE j->>'verified' WHEN 'true' THEN true WHEN 'false' THEN false END, j->>'vote' ORDER BY received_at) AS n
+      FROM (SELECT *, try_cast(body AS JSON) AS j FROM o WHERE dropped IS NULL))
+SELECT received_date, dropped AS outcome, count(*) AS deliveries FROM o WHERE dropped IS NOT NULL GROUP BY ALL
+UNION ALL SELECT received_date, CASE WHEN n = 1 THEN 'appended' ELSE 'repeated' END, count(*) FROM r GROUP BY ALL
+"""

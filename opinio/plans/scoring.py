@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 
 from opinio.functions.columns import review_month
 from opinio.models.standins import KeywordProblemModel, LexiconSentiment
+from opinio.models.trained import WordSentiment
 from opinio.operators import scoring as sc
 from opinio.operators.joins import product_categories
+from opinio.operators.training import is_held_out, quality_by_label, rating_label, train_word_weights
 from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_store, source
 from opinio.plans.events import ingest_landed
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
-from opinio.schemas import PRODUCT_KEY
-from opinio.schemas import SENTIMENTS
+from opinio.schemas import NO_RESPONSE, PRODUCT_KEY, SENTIMENTS
 from opinio.sources.tables import TableStore
 
 SCORES_TABLE = "review_sentiment"
 ENRICHED_TABLE = "reviews_with_sentiment"
+RETRIES_TABLE = "review_sentiment_retries"
+MODEL_TABLE = "sentiment_model"
+QUALITY_TABLE = "sentiment_model_quality"
 PROBLEMS_TABLE = "review_problems"
+#: Partition column of the enriched table, and how many IDs a partition spans.
+ID_RANGE = "id_range"
+IDS_IN_RANGE = 4_000_000
 ENRICHED_COLUMNS = NUMBERED_COLUMNS + ["Sentiment"]
 
 
@@ -39,10 +46,60 @@ def enrich_reviews_table(store: TableStore, model_factory, batch_size: int = 400
     """Overwrite ``reviews_with_sentiment`` with every review plus its label.
 
     All review columns pass through the scoring stage, so no join back to
-    the review table is needed.
+    the review table is needed. The table is laid out by ranges of IDs, so a
+    later change of some labels rewrites only their ranges.
     """
     scored = sc.score_sentiment(numbered_reviews(store, table), model_factory, batch_size, allowed=SENTIMENTS)
-    return store.overwrite(scored.select(*ENRICHED_COLUMNS), out)
+    store.replace(with_id_range(scored.select(*ENRICHED_COLUMNS)), out, partition_by=[ID_RANGE])
+    return enriched_reviews(store, out)
+
+
+def with_id_range(rows: DataFrame, size: int = IDS_IN_RANGE) -> DataFrame:
+    """Add the number of the ID range that each row is stored in."""
+    return rows.withColumn(ID_RANGE, F.floor((F.col("ID") - 1) / size).cast("long"))
+
+
+def enriched_reviews(store: TableStore, table: str = ENRICHED_TABLE) -> DataFrame:
+    """The stored reviews with their sentiment."""
+    return store.read(table).select(*ENRICHED_COLUMNS)
+
+
+def retry_failed_reviews(store: TableStore, model_factory, batch_size: int = 400,
+                         table: str = ENRICHED_TABLE, scores: str = RETRIES_TABLE) -> DataFrame:
+    """Score the reviews again whose sentiment call failed, and update their labels.
+
+    New scores are saved by ID first, so that no retried task asks the model
+    again, and then joined back. Only ID ranges with new labels are rewritten.
+    Calls that fail once more leave ``NO RESPONSE`` for the next run. Returns
+    the reviews taken up, with their labels afterwards.
+    """
+    failed = store.read(table).where(F.col("Sentiment") == NO_RESPONSE)
+    again = sc.score_sentiment(failed.select("ID", "reviewText", ID_RANGE), model_factory, batch_size, allowed=SENTIMENTS)
+    saved = store.replace(again.select("ID", ID_RANGE, "Sentiment"), scores)
+    taken_up = failed.drop("Sentiment").join(saved.select("ID", "Sentiment"), "ID").select(*ENRICHED_COLUMNS).checkpoint()
+
+    labels = saved.where(F.col("Sentiment") != NO_RESPONSE)
+    rows = store.read(table).join(labels.select(ID_RANGE).distinct(), ID_RANGE, "left_semi")
+    new = labels.select("ID", F.col("Sentiment").alias("new"))
+    updated = rows.join(new, "ID", "left").withColumn("Sentiment", F.coalesce("new", "Sentiment")).drop("new")
+    store.overwrite_partitions(updated.checkpoint(), table)
+    return taken_up
+
+
+def train_sentiment_table(store: TableStore, table: str = "reviews", model: str = MODEL_TABLE,
+                          quality: str = QUALITY_TABLE, out: str = SCORES_TABLE) -> DataFrame:
+    """Train a sentiment model on the star ratings and label every review with it.
+
+    The model is saved as a table that ``WordSentiment.load`` reads, for use
+    by any sentiment job; the quality on held-out texts is saved by label.
+    """
+    reviews = numbered_reviews(store, table).select("ID", "reviewText", rating_label("overall").alias("label"),
+                                                    is_held_out("reviewText").alias("held_out"))
+    taught = reviews.where("label is not null and reviewText is not null and not held_out")
+    trained = WordSentiment.load(store.replace(train_word_weights(taught), model))
+    scored = store.replace(sc.score_sentiment(reviews, trained, allowed=SENTIMENTS).drop("reviewText"), out)
+    store.replace(quality_by_label(scored.where("held_out")), quality)
+    return scored.select("ID", "Sentiment", "held_out")
 
 
 def score_new_reviews_table(store: TableStore, model_factory, batch_size: int = 400,
@@ -61,7 +118,7 @@ def score_new_reviews_table(store: TableStore, model_factory, batch_size: int =
     new = reviews.join(new_ids, "ID", "left_semi")
     scored = sc.score_sentiment(new, model_factory, batch_size, allowed=SENTIMENTS).select(*ENRICHED_COLUMNS)
     staged = scored.checkpoint(eager=True)
-    store.append(staged, out)
+    store.append(with_id_range(staged), out)
     return staged
 
 
@@ -102,6 +159,11 @@ def enrich_reviews_sentiment(spark: SparkSession, data_dir: str, model_factory=N
     return enrich_reviews_table(store, model_factory or LexiconSentiment())
 
 
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn sentiment from the reviews' own ratings and label every review."""
+    return train_sentiment_table(_numbered_store(spark, data_dir, "train_sentiment"))
+
+
 def score_new_reviews_sentiment(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
     """After an event ingest, label only reviews not yet in ``reviews_with_sentiment``."""
     model_factory = model_factory or LexiconSentiment()

@@ -111,8 +111,14 @@ class TableStore:
         return self.replace(df, table)
 
     def rewrite(self, table: str, transform) -> DataFrame:
-        """Rewrite a table with ``transform(current)``; new columns are added."""
-        return self.replace(transform(self.read(table)), table)
+        """Rewrite a table with ``transform(current)``; new columns are added.
+
+        Partition columns that the new rows still have stay partition columns.
+        """
+        rows = transform(self.read(table))
+        listed = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        kept = [c.name for c in listed if c.isPartition and c.name in rows.columns]
+        return self.replace(rows.select(*[c for c in rows.columns if c not in kept], *kept), table, partition_by=kept or None)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows, matching columns by name rather than position."""
@@ -140,6 +146,20 @@ class TableStore:
         finally:
             session.catalog.dropTempView(view)
 
+    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
+        """Replace the partitions that ``df`` has rows of, and no others.
+
+        ``df`` must not read the table itself; checkpoint it if it does.
+        """
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        session = df.sparkSession
+        before = session.conf.get(setting)
+        session.conf.set(setting, "dynamic")
+        try:
+            df.select(*self.columns(table)).write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            session.conf.set(setting, before)
+
     def write_partition(self, df: DataFrame, table: str, column: str, value) -> None:
         """Create the table partitioned by ``column`` if needed, then replace one partition."""
         if not self.exists(table):

@@ -125,3 +125,21 @@ def test_events_of_one_second_may_come_in_two_micro_batches(spark):
         run_until_caught_up(ingest_landing_stream(store, landing, ckpt, captured=True))
     assert sorted(r.asin for r in streamed_rows(store, "landed").collect()) == ["A", "B"]
     assert [r.body for r in store.read(STREAM_QUARANTINE).collect()] == ["ping"]
+
+
+def test_a_store_cleaned_of_repeats_goes_on_ingesting(spark):
+    from opinio.plans import batch, events
+    from opinio.plans.common import prepared_store, source
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    store = prepared_store(spark, folder, "cleaned", catalog=False)
+    reviews = store.read("reviews")
+    before, columns = reviews.count(), reviews.columns
+    kept = batch.remove_repeats_from_table(store)
+    distinct = kept.drop("ID").distinct().count()
+    assert kept.count() == distinct < before and store.read("reviews").columns == columns
+    assert batch.remove_repeats_from_table(store).exceptAll(kept).isEmpty()
+    added = events.ingest_landed(store, source(spark, folder, "review_events")).count()
+    assert added > 0 and store.read("reviews").count() == distinct + added
+    assert batch.number_reviews_table(store).agg({"ID": "max"}).first()[0] == distinct + added

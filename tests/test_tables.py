@@ -57,6 +57,8 @@ def test_drop_handles_tables_and_views(spark, store):
     assert not store.exists("gone")
     spark.range(1).createOrReplaceTempView("some_view")
     store.drop("some_view")
+    assert spark.catalog.tableExists("some_view")
+    store.drop("some_view", view=True)
     assert not spark.catalog.tableExists("some_view")
 
 
