@@ -19,8 +19,8 @@ from opinio.plans.common import (NUMBERED_COLUMNS, numbered_reviews, prepared_st
                                  source_catalog, source_reviews)
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
 from opinio.plans.sqlparts import CONFORMED_REVIEWS
-from opinio.schemas import REVIEW_COLUMNS, SUMMARY_COLUMNS
-from opinio.sources.files import export_csv, read_summary_csv, with_source_file
+from opinio.schemas import DETAIL_KEYS, RAW_PRODUCT_JSON_SCHEMA, RAW_REVIEW_JSON_SCHEMA, REVIEW_COLUMNS, SUMMARY_COLUMNS
+from opinio.sources.files import export_csv, read_summary_csv, scan_json_tree, with_source_file
 from opinio.sources.tables import TableStore
 
 LOAD_ID = "load_id"
@@ -115,8 +115,6 @@ def publish_summary(store: TableStore, path: str, table: str = "summary_score_re
     return read_summary_csv(store.spark, path)
 
 
-# -- plans over a folder of source tables -------------------------------------
-
 def remove_repeats_from_table(store: TableStore, table: str = "reviews") -> DataFrame:
     """Rewrite numbered reviews without exact repeats.
 
@@ -133,6 +131,27 @@ def remove_repeats_from_table(store: TableStore, table: str = "reviews") -> Data
     return numbered_reviews(store, table)
 
 
+def build_dashboard(store: TableStore, review_root: str, product_root: str, export_path: str,
+                    spread_to: int | None = None) -> DataFrame:
+    """First build of all tables and the dashboard's CSV from raw gzipped JSON files.
+
+    Files lie one folder below each root. Fields and detail keys that some or
+    all of them lack still get their columns, so column positions don't depend
+    on the delivery; further detail keys are added. ``spread_to`` deals the
+    reviews over that many tasks after reading, as gzipped files can't be split.
+    """
+    reviews = scan_json_tree(store.spark, review_root, RAW_REVIEW_JSON_SCHEMA, spread_to=spread_to)
+    products = scan_json_tree(store.spark, product_root, RAW_PRODUCT_JSON_SCHEMA)
+    load_reviews_table(store, reviews)
+    load_catalog_table(store, products, detail_keys=sorted({*DETAIL_KEYS, *distinct_detail_keys(products)}))
+    number_reviews_table(store)
+    join_reviews_table(store)
+    summarize_table(store, joined=None)
+    return publish_summary(store, export_path)
+
+
+# -- plans over a folder of source tables -------------------------------------
+
 def remove_repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the reviews, then clean the stored table of exact repeats."""
     return remove_repeats_from_table(prepared_store(spark, data_dir, "remove_repeats", catalog=False))

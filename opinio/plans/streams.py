@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.plans.common import numbered_reviews, prepared_store
+from opinio.models.standins import KeywordProblemModel
+from opinio.plans.common import numbered_reviews, prepared_store, source_catalog
 from opinio.session import prepare_session
 from opinio.sources.tables import TableStore
 from opinio.streaming import dedupe, landing
+from opinio.streaming.complaints import ComplaintReports
 from opinio.streaming.ingest import SummaryKeeper, ingest_stream, streamed_rows
 from opinio.streaming.sources import run_until_caught_up, stored_events
 
@@ -73,6 +75,15 @@ def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("summary_score_reviews").orderBy(F.col("date").asc_nulls_first())
 
 
+def stream_complaint_reports(spark: SparkSession, data_dir: str, model_factory=None) -> DataFrame:
+    """Report each complaint of the event stream with its product, problem and a summary."""
+    store = prepared_store(spark, data_dir, "complaint_reports", catalog=False)
+    reports = ComplaintReports(store, source_catalog(spark, data_dir), model_factory or KeywordProblemModel())
+    ckpt = store.path_for("_checkpoints/ingest")
+    run_until_caught_up(ingest_stream(store, _events(spark, data_dir), ckpt, on_appended=reports))
+    return reports.read()
+
+
 # -- reference SQL -------------------------------------------------------------
 
 CAPTURE_REVIEW_EVENTS_SQL = """

@@ -83,6 +83,12 @@ RAW_PRODUCT_JSON_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
 ])
 
+# Detail keys that the catalog's columns are named for, in their raw spelling.
+DETAIL_KEYS = [
+    "\n Item Weight:", "\n Package Dimensions:", "\n Product Dimensions:", " Date first listed:", " UNSPSC Code:",
+    "ASIN:", "ASIN: ", "ISBN-10:", "Language:", "Shipping Weight:",
+]
+
 # Review fields of an event body. Values are read as raw JSON text so that
 # numbers, booleans and their quoted forms can all be interpreted.
 EVENT_BODY_SCHEMA = T.StructType([
