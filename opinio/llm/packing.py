@@ -5,7 +5,8 @@ is a set of bins; crossover takes whole well-filled bins from one parent,
 removes the bins of the other parent that hold any of their pieces, and puts
 the displaced pieces back by best fit. Pieces are dealt into blocks of bounded
 size; for each block several islands evolve their own solutions in separate
-tasks and pass their best one on to the next island between epochs. A block is
+tasks, and between epochs each also gets a copy of its neighbour's best one to
+cross with its own. A block is
 done as soon as no solution can use fewer bins.
 """
 
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.bpe import BLOCK_BYTES, encode_block, vocabulary
-from opinio.llm.text import prepare, read_table, slices
+from opinio.llm.text import ROW, prepare, read_table, slices, with_row_numbers
+from opinio.session import new_run_folder
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -35,11 +37,13 @@ GENERATIONS = 12
 POPULATION = 6
 
 
-def tokenized_pieces(rows: DataFrame, path: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text") -> DataFrame:
+def tokenized_pieces(rows: DataFrame, path: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text",
+                     with_tokens: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity`` into pieces.
 
     Each text is followed by one end token, so a null or empty text has length
-    1. Returns ``key, piece, start, length, ids_crc32``.
+    1. Returns ``key, piece, start, length, ids_crc32`` and, if asked for, the
+    ids themselves as ``tokens``.
     """
     prepare(rows.sparkSession)
     kind = rows.schema[key].dataType.simpleString()
@@ -55,15 +59,19 @@ def tokenized_pieces(rows: DataFrame, path: str, capacity: int = CAPACITY, key:
                         document, n = raw[4 * a:4 * b] + end, b - a + 1
                         for start in range(0, n, capacity):
                             length = min(capacity, n - start)
-                            out.append((row + k, start // capacity, start, length, zlib.crc32(document[4 * start:4 * (start + length)])))
+                            part = document[4 * start:4 * (start + length)]
+                            out.append((row + k, start // capacity, start, length, zlib.crc32(part), part))
                     row += len(first) - 1
-                which, *columns = zip(*out)
-                yield pa.record_batch([block.column("key").take(pa.array(which)), pa.array(columns[0], pa.int32()),
-                                       *[pa.array(c, pa.int64()) for c in columns[1:]]],
-                                      ["key", "piece", "start", "length", "ids_crc32"])
-
+                which, piece, *columns, parts = zip(*out)
+                columns = [block.column("key").take(pa.array(which)), pa.array(piece, pa.int32()), *[pa.array(c, pa.int64()) for c in columns]]
+                if with_tokens:
+                    ids = np.frombuffer(b"".join(parts), "<i4")
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(p) // 4 for p in parts)]), pa.int32()), pa.array(ids)))
+                yield pa.record_batch(columns, names)
+
+    names = ["key", "piece", "start", "length", "ids_crc32"] + ["tokens"] * with_tokens
     return (rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+            .mapInArrow(run, f"key {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", tokens array<int>" * with_tokens)
             .withColumnRenamed("key", key))
 
 
@@ -101,16 +109,19 @@ def fitness(bins: list[list[int]], sizes: list[int], capacity: int) -> tuple[int
     return len(bins), -sum((sum(sizes[i] for i in b) / capacity) ** 2 for b in bins)
 
 
-def evolve(sizes: list[int], capacity: int, seed: list[int], start: list[list[int]] | None = None) -> list[list[int]]:
-    """Best solution of one island after some generations, beginning with ``start`` if given."""
+def evolve(sizes: list[int], capacity: int, seed: list[int], start: list[list[list[int]]] | None = None) -> list[list[int]]:
+    """Best solution of one island after some generations.
+
+    The solutions in ``start``, if given, are parents from the beginning: the
+    island's own best one and that of its neighbour.
+    """
     least = -(-sum(sizes) // capacity)
-    best = start or best_fit(list(range(len(sizes))), sizes, capacity, [])
-    if len(best) <= least:
-        return best
-    rng = np.random.default_rng(seed)
     score = lambda b: fitness(b, sizes, capacity)
-    people = [best]
-    for _ in range(POPULATION - 1):
+    people = sorted(start or [best_fit(list(range(len(sizes))), sizes, capacity, [])], key=score)
+    if len(people[0]) <= least:
+        return people[0]
+    rng = np.random.default_rng(seed)
+    while len(people) < POPULATION:
         first = rng.permutation(len(sizes))[:len(sizes) // 4].tolist()
         rest = set(range(len(sizes))).difference(first)
         people.append(best_fit(list(rest), sizes, capacity, best_fit(first, sizes, capacity, [])))
@@ -124,23 +135,25 @@ def evolve(sizes: list[int], capacity: int, seed: list[int], start: list[list[in
     return people[0]
 
 
+def _as_groups(bins: np.ndarray) -> list[list[int]]:
+    """Members of each bin, given every piece's bin."""
+    order = np.argsort(bins, kind="stable")
+    return [g.tolist() for g in np.split(order, np.flatnonzero(np.diff(bins[order])) + 1)]
+
+
 def _evolve_blocks(capacity: int, epoch: int):
     """A function for ``mapInPandas`` that moves each island on by one epoch."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             solutions = []
-            for block, island, lengths, start in zip(frame["block"], frame["island"], frame["lengths"], frame["bins"]):
-                groups = None
-                if start is not None:
-                    order = np.argsort(start, kind="stable")
-                    groups = [g.tolist() for g in np.split(order, np.flatnonzero(np.diff(np.asarray(start)[order])) + 1)]
-                found = evolve(np.asarray(lengths).tolist(), capacity, [int(block), int(island), epoch], groups)
+            for block, island, lengths, parents in zip(frame["block"], frame["island"], frame["lengths"], frame["parents"]):
+                start = [_as_groups(np.asarray(p)) for p in parents] if parents is not None else None
                 bins = np.zeros(len(lengths), np.int32)
-                for k, members in enumerate(found):
+                for k, members in enumerate(evolve(np.asarray(lengths).tolist(), capacity, [int(block), int(island), epoch], start)):
                     bins[members] = k
                 solutions.append(bins)
-            yield frame.assign(bins=solutions)
+            yield frame.drop(columns="parents").assign(bins=solutions)
 
     return run
 
@@ -163,15 +176,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     open_rows = rows.where(F.col("n") < capacity)
     blocks = max(1, round(open_rows.count() / BLOCK_PIECES))
     items = F.sort_array(F.collect_list(F.struct("id", "n")))
-    islands = (open_rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(items.alias("items"))
-               .select("block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
-                       F.col("items.id").alias("ids"), F.col("items.n").alias("lengths"), F.lit(None).cast("array<int>").alias("bins")))
-    schema = islands.schema
+    packed = (open_rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(items.alias("items"))
+              .select("block", F.col("items.id").alias("ids"), F.col("items.n").alias("lengths"), F.lit(None).cast("array<array<int>>").alias("found")))
     for epoch in range(EPOCHS):
-        islands = islands.repartition("block", "island").mapInPandas(_evolve_blocks(capacity, epoch), schema)
-        # The best solution goes on to the next island.
-        islands = islands.withColumn("island", ((F.col("island") + 1) % ISLANDS).cast("int"))
-    best = islands.groupBy("block").agg(F.min_by(F.struct("ids", "bins"), F.struct(F.array_max("bins"), "island")).alias("best"))
+        # Each island goes on with its own best solution and a copy of its neighbour's.
+        neighbour = F.pmod(F.col("island") - 1, F.lit(ISLANDS))
+        islands = (packed.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
+                   .withColumn("parents", F.when(F.col("found").isNotNull(), F.array(F.get("found", "island"), F.get("found", neighbour)))).drop("found"))
+        evolved = islands.repartition("block", "island").mapInPandas(
+            _evolve_blocks(capacity, epoch), "block bigint, ids array<bigint>, lengths array<bigint>, island int, bins array<int>")
+        packed = (evolved.groupBy("block").agg(F.min_by(F.struct("ids", "lengths"), "island").alias("items"),
+                                               F.array_sort(F.collect_list(F.struct("island", "bins"))).alias("found"))
+                  .select("block", "items.*", F.col("found.bins").alias("found")))
+    fewest = F.array_min(F.transform("found", lambda bins, i: F.struct(F.array_max(bins).alias("last"), i.alias("island"))))
+    best = packed.select("block", F.struct("ids", F.get("found", fewest["island"]).alias("bins")).alias("best"))
     placed = (best.select("block", F.inline(F.arrays_zip(F.col("best.ids").alias("id"), F.col("best.bins").alias("bin"))))
               .select("id", F.shiftleft("block", 24).bitwiseOR(F.col("bin").cast("long")).alias("place")))
     before = Window.partitionBy("sequence_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -191,5 +209,16 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def pack_corpus(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Last step of the corpus pipeline: the kept documents as packed sequences."""
-    return pack(tokenized_pieces(documents, tokenizer_file(None)))
+    """Last step of the corpus pipeline: the kept documents as packed sequences.
+
+    One row for each piece of a document: the document's id and row number, the
+    piece's ``tokens``, and the sequence and offset where they go. A sequence
+    is its pieces' tokens by offset. Pieces are stored in the session's shared
+    folder, so that packing shuffles their lengths only.
+    """
+    documents, row = with_row_numbers(documents)
+    rows = documents.select(F.struct("doc_id", F.col(row).alias(ROW)).alias("document"), "text")
+    path = new_run_folder(spark, "pieces")
+    tokenized_pieces(rows, tokenizer_file(None), key="document", with_tokens=True).select("document.*", "*").drop("document").write.parquet(path)
+    pieces = spark.read.parquet(path)
+    return pieces.join(pack(pieces.select(ROW, "piece", "length")).drop("length"), [ROW, "piece"])

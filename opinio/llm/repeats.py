@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import ROW, Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text, with_row_numbers
+from opinio.llm.text import Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text, with_row_numbers
 
 LENGTH = 20
 ANCHOR = 6
@@ -221,11 +221,12 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
     Documents without any stay as they are; those with nothing else go. Ids
     may be null or repeated.
     """
-    documents = with_row_numbers(documents)
-    cut = (_cut_texts(documents, ROW, "text")[0].where("n_removed > 0")
-           .select(F.col("key").alias(ROW), "kept", (F.col("n_removed") < F.col("n_words")).alias("some")))
-    changed = F.col("kept").isNotNull()
-    columns = {"text": F.when(changed, F.col("kept")).otherwise(F.col("text")),
-               "n_chars": F.when(changed, F.length("kept")).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)}
-    return (documents.join(cut, ROW, "left").where(F.coalesce("some", F.lit(True)))
-            .withColumns(columns).select(documents.columns))
+    documents, row = with_row_numbers(documents)
+    cut = _cut_texts(documents, row, "text")[0].where("n_removed > 0")
+    old, new = documents.alias("old"), cut.alias("new")
+    text = F.coalesce("new.kept", "old.text")
+    changed = {"text": text, "n_chars": F.when(F.col("new.kept").isNotNull(), F.length("new.kept"))}
+    columns = [F.coalesce(changed[f.name].cast(f.dataType), F.col(f"old.`{f.name}`")).alias(f.name, metadata=f.metadata)
+               if f.name in changed else F.col(f"old.`{f.name}`") for f in documents.schema]
+    return (old.join(new, F.col(f"old.{row}") == F.col("new.key"), "left")
+            .where("new.key is null or new.n_removed < new.n_words").select(columns))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import (ROW, Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed,
+from opinio.llm.text import (Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed,
                              slices, unpack_text, with_row_numbers)
 from opinio.operators.graph import connected_components
 
@@ -333,6 +333,6 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir:
 
     Of several rows with that id one stays. Rows without an id count as the last ones.
     """
-    documents = with_row_numbers(documents)
-    kept = link_similar(documents, ROW).where(F.col(ROW) == F.col("component_id")).select(ROW)
-    return documents.join(kept, ROW, "left_semi").select(documents.columns)
+    documents, row = with_row_numbers(documents)
+    kept = link_similar(documents, row).where(F.col(row) == F.col("component_id")).select(row)
+    return documents.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from opinio.session import ensure_checkpoint_dir, ship_package
 
 SLICE_BYTES = 1 << 20
-#: Column with the number that tells documents apart, whatever their ids.
+#: Column with the number that tells documents apart, whatever their ids, and the mark in its metadata.
 ROW = "corpus_row"
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -50,22 +50,32 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def row_column(documents: DataFrame) -> str | None:
+    """The column with the numbers that ``number_rows`` gave, if there is one."""
+    return next((f.name for f in documents.schema if f.metadata.get(ROW)), None)
+
+
 def number_rows(documents: DataFrame) -> DataFrame:
-    """Add ``corpus_row``: unique numbers in the order of ``doc_id``, null ids last.
+    """Add a column of unique numbers in the order of ``doc_id``, null ids last.
 
-    Ids may be null or repeated. The numbers are fixed once the result is stored.
+    Ids may be null or repeated. The numbers are fixed once the result is
+    stored. The column is called ``corpus_row``, with underscores after it if
+    that name is taken; its metadata tells later stages which one it is.
     """
+    name = ROW
+    while name in map(str.lower, documents.columns):
+        name += "_"
     # Rows of one id are ordered by their place, so that many of them don't land in one task.
-    return (documents.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), ROW)
-            .withColumn(ROW, F.monotonically_increasing_id()))
+    return (documents.withColumn(name, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), name)
+            .withColumn(name, F.monotonically_increasing_id()).withMetadata(name, {ROW: True}))
 
 
-def with_row_numbers(documents: DataFrame) -> DataFrame:
-    """Stored documents with their ``corpus_row``; those without one are numbered and stored first."""
-    if ROW in documents.columns:
-        return documents
-    prepare(documents.sparkSession)
-    return number_rows(documents).checkpoint()
+def with_row_numbers(documents: DataFrame) -> tuple[DataFrame, str]:
+    """Stored documents and their column of row numbers; those without one are numbered and stored first."""
+    if not row_column(documents):
+        prepare(documents.sparkSession)
+        documents = number_rows(documents).checkpoint()
+    return documents, row_column(documents)
 
 
 @contextmanager

@@ -188,6 +188,21 @@ def test_genetic_algorithm_improves_on_best_fit():
     assert min(map(score, found)) < score(plain)
 
 
+def test_crossing_with_a_neighbours_solution_saves_a_bin():
+    # Triples that fill bins exactly. One island has packed the first half of them right, its neighbour the other half.
+    rng = random.Random(3)
+    sizes = []
+    for _ in range(12):
+        a, b = rng.randint(200, 450), rng.randint(200, 350)
+        sizes += [a, b, 1000 - a - b]
+    full = [[3 * i, 3 * i + 1, 3 * i + 2] for i in range(12)]
+    own = packing.best_fit(list(range(18, 36)), sizes, 1000, [list(b) for b in full[:6]])
+    guest = packing.best_fit(list(range(18)), sizes, 1000, [list(b) for b in full[6:]])
+    alone = [len(packing.evolve(sizes, 1000, [3, i], [bins])) for i, bins in enumerate((own, guest))]
+    both = [len(packing.evolve(sizes, 1000, [3, i], bins)) for i, bins in enumerate(([own, guest], [guest, own]))]
+    assert min(alone) == 13 and min(both) == 12
+
+
 def test_languages_of_held_out_texts(spark):
     # Invented languages: each has letters of its own, and some that all share.
     rng = random.Random(5)
