@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "opinio", master: str | None = None,
@@ -83,6 +86,28 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a DataFrame in the shared folder and returns it read back.
+
+    For the steps of one computation: all that was stored is removed at the
+    end, so results must not read it later.
+    """
+    folder = new_run_folder(spark, label)
+    numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with ``os``."""
     if path.startswith("file:"):
