@@ -11,7 +11,7 @@ repeated windows join up to maximal repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.llm.text import Runs, as_long, hash_words, pack_texts, passes, prepare, presence_filter, read_table, slices, unpack_text, with_row_numbers
+from opinio.session import scratch_tables
 
 LENGTH = 20
 ANCHOR = 6
@@ -109,34 +110,35 @@ def _open_windows(present):
     return run
 
 
-def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(rows: DataFrame, stored: Callable[[DataFrame], DataFrame], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Words that a window covers whose word sequence also starts earlier.
 
     Earlier means in a text with a smaller key, or further ahead in the same
     text. Returns ``key, begin, end``: spans of word numbers, which may
     overlap. Null and short texts have none. Keys are unique integers.
+    ``stored`` keeps a step's rows and returns them read back.
     """
     spark = rows.sparkSession
     prepare(spark)
     docs = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     share = spark.sparkContext.broadcast
     shared = (docs.select("text").mapInArrow(_all_anchors, "anchor bigint")
-              .groupBy("anchor").count().where("count > 1").select("anchor").checkpoint())
+              .groupBy("anchor").count().where("count > 1").select("anchor").transform(stored))
     found = (docs.mapInArrow(_shared_anchors(share(presence_filter(shared))), "anchor bigint, around bigint, key bigint, start int, count int")
-             .join(shared, "anchor", "left_semi").checkpoint())
+             .join(shared, "anchor", "left_semi").transform(stored))
 
     # Of equal surroundings, all but the earliest are repeats as a whole.
-    earliest = found.groupBy("anchor", "around").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).checkpoint()
+    earliest = found.groupBy("anchor", "around").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).transform(stored)
     spans = (found.join(earliest.where("n > 1").drop("n"), ["anchor", "around"])
              .where(F.struct("key", "start") != F.col("first"))
              .select("key", F.col("start").alias("begin"), (F.col("start") + F.col("count") - 1 + LENGTH).alias("end")))
 
     # Different surroundings can still share some of their windows, the earliest occurrences of each stand for all.
     several = earliest.groupBy("anchor").count().where("count > 1").select("anchor")
-    opened = earliest.join(several, "anchor", "left_semi").select("around", "first.key").checkpoint()
+    opened = earliest.join(several, "anchor", "left_semi").select("around", "first.key").transform(stored)
     present = share(presence_filter(opened.select(F.col("around").bitwiseXOR(F.xxhash64("key")))))
     windows = (docs.withColumn("mark", F.xxhash64("key"))
-               .mapInArrow(_open_windows(present), "anchor bigint, window bigint, key bigint, start int").checkpoint())
+               .mapInArrow(_open_windows(present), "anchor bigint, window bigint, key bigint, start int").transform(stored))
     source = (windows.groupBy("anchor", "window").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     single = (windows.join(source, ["anchor", "window"]).where(F.struct("key", "start") != F.col("first"))
@@ -191,8 +193,9 @@ def _marked(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 def _cut_texts(rows: DataFrame, key: str, text: str):
     """The texts with repeated passages after cutting, and a filter that lets their keys through."""
-    spans = (repeated_spans(rows, key, text).groupBy(F.col(key).alias("key"))
-             .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")).checkpoint())
+    with scratch_tables(rows.sparkSession, "passages") as stored:
+        spans = (repeated_spans(rows, stored, key, text).groupBy(F.col(key).alias("key"))
+                 .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")).checkpoint())
     present = rows.sparkSession.sparkContext.broadcast(presence_filter(spans.select(F.xxhash64("key"))))
     packed = _marked(rows, key, text).mapInArrow(pack_texts(present), "key bigint, size bigint, packed binary")
     return packed.join(spans, "key", "left").mapInArrow(_cut, _CUT_SCHEMA), present

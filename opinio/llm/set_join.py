@@ -21,7 +21,7 @@ index. Relations between sets keep long index lists cheap:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from opinio.llm.text import (Runs, as_long, counted, hash_words, mix, pack_texts, passes, prepare, presence_filter, read_table, shuffles_removed,
                              slices, unpack_text, with_row_numbers)
 from opinio.operators.graph import connected_components
+from opinio.session import scratch_tables
 
 SHINGLE = 5
 PERCENT = 80
@@ -222,14 +223,14 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     spark = rows.sparkSession
     prepare(spark)
     docs = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    with shuffles_removed(spark):
-        return _components(docs).toDF(key, "n_shingles", "component_id")
+    with shuffles_removed(spark), scratch_tables(spark, "shingles") as stored:
+        return _components(docs, stored).toDF(key, "n_shingles", "component_id").checkpoint()
 
 
-def _components(docs: DataFrame) -> DataFrame:
-    """The answer of ``link_similar`` for columns ``key`` and ``text``."""
+def _components(docs: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The answer of ``link_similar`` for columns ``key`` and ``text``; ``stored`` keeps a step's rows."""
     share = docs.sparkSession.sparkContext.broadcast
-    described = docs.mapInArrow(_describe, "key bigint, n bigint, class bigint, " + ", ".join(f"{c} bigint" for c in SKETCH)).checkpoint()
+    described = docs.mapInArrow(_describe, "key bigint, n bigint, class bigint, " + ", ".join(f"{c} bigint" for c in SKETCH)).transform(stored)
     classes = described.where("n > 0").groupBy("class").agg(F.min("key").alias("first"))
     sketches = described.where("n > 0").groupBy("class").agg(*[F.first(c).alias(c) for c in SKETCH])
 
@@ -240,26 +241,26 @@ def _components(docs: DataFrame) -> DataFrame:
     rank = F.shiftleft(F.col("place").cast("long"), 40).bitwiseOR(F.col("class").bitwiseAND(F.lit((1 << 40) - 1)))
     lists = (docs.select("text").mapInArrow(_postings(frequent), schema).groupBy("shingle")
              .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min(rank).alias("first_rank"))
-             .where("least != most").select("shingle", "first_rank").checkpoint())
+             .where("least != most").select("shingle", "first_rank").transform(stored))
     present = share(presence_filter(lists.select("shingle")))
     members = (docs.select("text").mapInArrow(_postings(frequent, present), schema)
-               .join(lists, "shingle").distinct().checkpoint())
+               .join(lists, "shingle").distinct().transform(stored))
     leaders = (members.where(rank == F.col("first_rank")).groupBy("shingle")
                .agg(F.min(F.struct("class", "n", "place")).alias("leader")))
-    members = members.drop("first_rank").join(leaders, "shingle").checkpoint()
+    members, leaders = members.drop("first_rank"), leaders.transform(stored)
 
     def compare(pairs: DataFrame) -> DataFrame:
         """Compare pairs of classes by one text of each."""
-        pairs = pairs.checkpoint()
+        pairs = pairs.transform(stored)
         asked = (pairs.select(F.explode(F.array("x", "y")).alias("class")).distinct()
-                 .join(classes.withColumnRenamed("first", "key"), "class").checkpoint())
+                 .join(classes.withColumnRenamed("first", "key"), "class").transform(stored))
         wanted = share(presence_filter(asked.select(F.xxhash64("key"))))
         texts = (docs.withColumn("mark", F.xxhash64("key"))
                  .mapInArrow(pack_texts(wanted), "key bigint, size bigint, packed binary")
-                 .join(asked, "key").select("class", "size", "packed").checkpoint())
+                 .join(asked, "key").select("class", "size", "packed").transform(stored))
         for side in ("x", "y"):
             pairs = pairs.join(texts.toDF(side, f"size_{side}", f"packed_{side}"), side)
-        return pairs.mapInArrow(_compare, "x bigint, y bigint, both bigint, either bigint").checkpoint()
+        return pairs.mapInArrow(_compare, "x bigint, y bigint, both bigint, either bigint").transform(stored)
 
     def groups(compared: DataFrame) -> DataFrame:
         """Component of every linked class, named by its smallest key."""
@@ -267,7 +268,7 @@ def _components(docs: DataFrame) -> DataFrame:
         first = classes.select(F.col("class"), "first")
         edges = (links.join(first.withColumnsRenamed({"class": "x", "first": "a"}), "x")
                  .join(first.withColumnsRenamed({"class": "y", "first": "b"}), "y").select(F.col("a").alias("x"), F.col("b").alias("y")))
-        edges = edges.checkpoint()
+        edges = edges.transform(stored)
         nodes = edges.select(F.col("x").alias("node")).union(edges.select("y")).distinct()
         return connected_components(nodes, edges).select(F.col("node").alias("first"), F.col("group_id").alias("component"))
 
@@ -287,22 +288,22 @@ def _components(docs: DataFrame) -> DataFrame:
         main = (known.groupBy("shingle", "component").count().groupBy("shingle")
                 .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
                 .where("groups > 1").select("shingle", "main"))
-        return known.join(main, "shingle").checkpoint()
+        return known.join(main, "shingle")
 
-    compared = compare(with_head(members, "leader"))
+    compared = compare(with_head(members.join(leaders, "shingle"), "leader"))
     # Of the sets beside a list's largest group, the one nearest to the middle meets all others.
-    known = in_groups(compared)
+    known = in_groups(compared).transform(stored)
     heads = known.where("component != main").groupBy("shingle").agg(F.min(F.struct("place", "class", "n", "component")).alias("head"))
     met = with_head(known.join(heads, "shingle").where("component != head.component"), "head")
-    compared = compared.unionByName(compare(met.join(compared, ["x", "y"], "left_anti"))).checkpoint()
+    compared = compared.unionByName(compare(met.join(compared, ["x", "y"], "left_anti"))).transform(stored)
 
     # Pairs that these leave open: in one list, but in different groups so far.
     distance = compared.select(F.col("x"), F.col("y"), (1 - F.col("both") / F.col("either")).alias("distance"))
     leader = F.col("leader.class")
-    known = (in_groups(compared).withColumns({"x": F.least("class", leader), "y": F.greatest("class", leader)})
+    known = (in_groups(compared).join(leaders, "shingle").withColumns({"x": F.least("class", leader), "y": F.greatest("class", leader)})
              .join(distance, ["x", "y"], "left").drop("x", "y")
              .withColumn("distance", F.when(F.col("class") == leader, 0.0).otherwise(F.col("distance")))
-             .join(sketches, "class").checkpoint())
+             .join(sketches, "class").transform(stored))
     larger, smaller = _with_blocks_to_meet(known), known.withColumn("block", _size_block(F.col("n")))
 
     def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
@@ -318,7 +319,7 @@ def _components(docs: DataFrame) -> DataFrame:
     beside = F.col("component") != F.col("main")
     open_pairs = (meet(larger.where(beside), smaller).unionByName(meet(larger.where(~beside), smaller.where(beside)))
                   .distinct().join(compared, ["x", "y"], "left_anti"))
-    final = groups(compared.unionByName(compare(open_pairs))).checkpoint()
+    final = groups(compared.unionByName(compare(open_pairs))).transform(stored)
     return (described.join(classes, "class", "left").join(final, "first", "left")
             .select("key", "n", F.when(F.col("n") > 0, F.coalesce("component", "first")).otherwise(F.col("key"))))
 

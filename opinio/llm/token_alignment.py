@@ -34,8 +34,8 @@ from opinio.llm.text import hash_spaced_words, prepare, read_table, slices, toge
 from opinio.session import new_run_folder
 
 #: Text whose words are tokenised together, and how many of them at a time; spans take much memory.
-BLOCK_BYTES = 5 << 20
-WORDS_AT_ONCE = 1 << 13
+BLOCK_BYTES = 3 << 20
+WORDS_AT_ONCE = 1 << 12
 WORDS_IN_LINE = 64
 
 
@@ -120,11 +120,12 @@ def piece_tokens(vocabulary: Vocabulary, texts: list[str]) -> Tokens:
     found = [text.pieces for text in vocabulary.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
     ids = [[p.id for p in pieces] for pieces in found]
     counts = [len(i) for i in ids]
-    begin, end = (np.fromiter(values, np.int64, sum(counts)) for values in (
-        (p.begin for pieces in found for p in pieces), (p.end for pieces in found for p in pieces)))
+    end = np.fromiter((p.end for pieces in found for p in pieces), np.int64, sum(counts))
     first = np.cumsum([0, *(len(t.encode()) for t in texts)])[:-1]
-    shift = np.repeat(first + 1, counts)  # spans count bytes after the added space
-    return _placed(vocabulary, ids, begin + shift, end + shift)
+    end += np.repeat(first + 1, counts)  # spans count bytes after the added space
+    # Each span begins where the one before it ends.
+    begin = np.concatenate([[-1], end[:-1]])[:len(end)]
+    return _placed(vocabulary, ids, begin, end)
 
 
 def _decode_to(vocabulary: Vocabulary, tokens: Tokens, texts: list[bytes]) -> np.ndarray:
@@ -140,7 +141,8 @@ def _written_groups(a: Tokens, b: Tokens, cuts: np.ndarray, n: int) -> list[byte
     for tokens, last in ((a, b"|"), (b, b";")):
         group = np.searchsorted(cuts, tokens.end)
         final = np.append(np.diff(group) != 0, True)[:len(group)]
-        parts.append((group, [b"%d%s" % (i, last if f else b",") for i, f in zip(tokens.ids.tolist(), final.tolist())]))
+        signs = (b"%d,", b"%d" + last)
+        parts.append((group, [signs[f] % i for i, f in zip(tokens.ids.tolist(), final.tolist())]))
     # Within a group, tokens of the first tokenizer come first.
     order = np.argsort(np.concatenate([2 * parts[0][0], 2 * parts[1][0] + 1]), kind="stable").tolist()
     written = parts[0][1] + parts[1][1]
