@@ -1,11 +1,11 @@
 """Score texts with context-tree weighting over bytes.
 
 A byte is eight binary decisions. For every decision and every context of zero
-to four bytes before it, a Krichevsky-Trofimov estimate follows from how often
+to five bytes before it, a Krichevsky-Trofimov estimate follows from how often
 either outcome was seen. Context-tree weighting mixes the estimates of all
 depths by how well each would have coded the training texts, so no depth has
 to be chosen. The model is a distributed table with one row for each sequence
-of five bytes in the corpus; texts are scored in blocks, each of which looks
+of six bytes in the corpus; texts are scored in blocks, each of which looks
 up its distinct sequences and words once.
 """
 
