@@ -80,16 +80,21 @@ def parse_event_body(body: Column | str) -> Column:
     booleans as their literal text, nested values as compact JSON;
     ``partition_number`` is only kept when it is an integer literal. The
     struct is NULL unless the whole body is one JSON object. The parser stops
-    at the end of a value, so the body is read as the only element of a list
-    and as the only field of an object: what follows the value would break
-    one of the two.
+    at the end of a value, so the body is read as the first of two elements
+    of a list: whatever follows the object would keep the parser from finding
+    the second, which holds the body's hash.
     """
     c = _col(body)
-    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(EVENT_BODY_SCHEMA), _STRICT_JSON)
-    nested = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", _STRICT_JSON)
-    number = F.from_json(c, "partition_number bigint", _STRICT_JSON)["partition_number"]
-    whole = (F.size(listed) == 1) & nested["v"].isNotNull()
-    return F.when(whole, listed[0].withField("partition_number", number.cast("string")))
+    mark = F.xxhash64(c).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit(',{"asin":"'), mark, F.lit('"}]')), T.ArrayType(EVENT_BODY_SCHEMA), _STRICT_JSON)
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["asin"] == mark)
+    parsed = F.get(listed, F.lit(0))
+    # A text of digits is a number unless the body may hold it in quotes; only then is the body read again.
+    number = parsed["partition_number"]
+    quoted = c.rlike(r'partition_number"\s*:\s*"|\\u00[4-7]')
+    literal = F.from_json(c, "partition_number bigint", _STRICT_JSON)["partition_number"].cast("string")
+    number = F.when(number.rlike(r"\A-?[0-9]+\z"), F.when(quoted, literal).otherwise(number))
+    return F.when(whole, parsed.withField("partition_number", number))
 
 
 def is_json_object(parsed: Column | str) -> Column:

@@ -18,9 +18,13 @@ _TEXT_FIELDS = ["asin", "image", "reviewText", "reviewerID", "reviewerName", "st
 
 
 def decode_events(events: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_p`` (parsed body) and ``_is_object`` to every event row."""
-    return (events.withColumn("_p", parse_event_body(body))
-            .withColumn("_is_object", is_json_object("_p")))
+    """Add ``_p`` (parsed body) and ``_is_object`` to every event row.
+
+    The body comes out of a generator of one row: filters on it stay above
+    that, where a plain column would be parsed again for each of them.
+    """
+    parsed = F.inline_outer(F.array(F.struct(parse_event_body(body).alias("_p"))))
+    return events.select("*", parsed).withColumn("_is_object", is_json_object("_p"))
 
 
 FIELD_ORDER = ["asin", "image", "overall", "reviewText", "reviewerID", "reviewerName", "style",

@@ -40,13 +40,22 @@ def forget(store: TableStore, marks_table: str = MARKS) -> None:
     store.drop(marks_table)
 
 
+def _loads(store: TableStore, table: str) -> DataFrame:
+    listed = store.spark.sql(f"SHOW PARTITIONS {store.qualified(table)}")
+    return listed.select(F.regexp_extract(listed.columns[0], f"^{LOAD_ID}=(.*)", 1).alias(LOAD_ID)).where(F.col(LOAD_ID) != "")
+
+
+def stored_loads(store: TableStore, table: str = "reviews") -> list[str]:
+    """Names of the loads that ``table`` has partitions of, from the catalog alone."""
+    return sorted(r[0] for r in _loads(store, table).collect())
+
+
 def current(store: TableStore, table: str = "reviews", marks_table: str = MARKS) -> DataFrame:
     """Marks of every load now in ``table``, measuring loads that lack one.
 
     Only the names of such loads reach the driver, normally none.
     """
-    listed = store.spark.sql(f"SHOW PARTITIONS {store.qualified(table)}")
-    loads = listed.select(F.regexp_extract(listed.columns[0], f"^{LOAD_ID}=(.*)", 1).alias(LOAD_ID)).where(F.col(LOAD_ID) != "")
+    loads = _loads(store, table)
     if not store.exists(marks_table):
         record(store, store.read(table).limit(0), "empty", marks_table)
     unmarked = loads.join(store.read(marks_table).select(LOAD_ID), LOAD_ID, "left_anti")

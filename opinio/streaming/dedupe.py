@@ -6,6 +6,10 @@ deliveries, and written to a partition of its own; a replay overwrites that
 partition, so no delivery counts twice. The partitions are merged when the
 events are read. Nothing is kept in memory between micro-batches, so an event
 counts however late it is delivered.
+
+A compaction merges the partitions of all micro-batches up to number ``n`` into
+partition ``-1 - n``. Readers take the newest compaction and the micro-batches
+after it, so counts are the same before, during and after a compaction.
 """
 
 from __future__ import annotations
@@ -43,7 +47,35 @@ def dedupe_stream(store: TableStore, events: DataFrame, checkpoint: str, changel
 
 def distinct_events(store: TableStore, changelog: str = LOG) -> DataFrame:
     """One row per (partition_id, event_seq) over all micro-batches so far."""
-    return _reduced(store.read(changelog), F.sum("deliveries"))
+    live = _live(_batches(store, changelog))
+    return _reduced(store.read(changelog).where(F.col("batch_id").isin(live)), F.sum("deliveries"))
+
+
+def compact_log(store: TableStore, changelog: str = LOG) -> None:
+    """Merge the log of all micro-batches but the newest, which a restart may write again.
+
+    Partitions that the compaction replaces go with the next one, so that
+    readers who began before it can finish.
+    """
+    batches = _batches(store, changelog)
+    live = _live(batches)
+    for old in set(batches) - set(live):
+        store.spark.sql(f"ALTER TABLE {store.qualified(changelog)} DROP IF EXISTS PARTITION (batch_id = {old})")
+    merged = sorted(live)[:-1]
+    if len(merged) > 1:
+        rows = _reduced(store.read(changelog).where(F.col("batch_id").isin(merged)), F.sum("deliveries"))
+        store.write_partition(rows.checkpoint(), changelog, "batch_id", -1 - merged[-1])
+
+
+def _batches(store: TableStore, changelog: str) -> list[int]:
+    listed = store.spark.sql(f"SHOW PARTITIONS {store.qualified(changelog)}").collect()
+    return [int(r[0].removeprefix("batch_id=")) for r in listed if r[0].removeprefix("batch_id=").lstrip("-").isdigit()]
+
+
+def _live(batches: list[int]) -> list[int]:
+    """The newest compaction and the micro-batches that it doesn't hold."""
+    newest = min([0, *batches])
+    return [b for b in batches if b == newest or b > -1 - newest]
 
 
 def minute_volume(events: DataFrame, late_after_s: int = 60) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from opinio.functions.columns import epoch_seconds, is_json_object, json_integer, parse_event_body
+from opinio.functions.columns import epoch_seconds
+from opinio.operators.events import decode_events, typed_fields
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
@@ -23,11 +24,8 @@ LANDED_SCHEMA = T.StructType([
 
 def landed_rows(events: DataFrame) -> DataFrame:
     """``body`` unchanged, reception second and the body's partition number."""
-    parsed = parse_event_body("body")
-    return events.select(
-        "body", epoch_seconds("received_at").alias("reception_time"),
-        F.when(is_json_object(parsed),
-               json_integer(parsed.getField("partition_number"))).alias("partition_number"))
+    return decode_events(events).select(
+        "body", epoch_seconds("received_at").alias("reception_time"), typed_fields()["partition_number"])
 
 
 def capture_events(events: DataFrame, landing: str, checkpoint: str,
