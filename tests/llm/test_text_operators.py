@@ -270,6 +270,24 @@ See the GNU General Public License for more details."""
     assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
 
 
+def test_licences_named_in_running_text(spark):
+    cases = {
+        "Licensed under GPL-3.0-or-later.": ["GPL-3.0-or-later"], "License: MIT": ["MIT"], "This project is MIT licensed.": ["MIT"],
+        "Released under the GPL v3.": ["GPL-3.0"], "Licensed under the GNU GPL version 2.": ["GPL-2.0"], "It is available under Apache 2.0.": ["Apache-2.0"],
+        "Licensed under the Apache-2.0 license.": ["Apache-2.0"], "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"], "Released under the 3-clause BSD license": ["BSD-3-Clause"], "License: BSD": ["BSD"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        # Mentions and denials grant nothing.
+        "I love the Creative Commons Attribution debate.": [], "It is not licensed under the MIT license.": [], "This is not MIT licensed.": [],
+        "We compared the GNU General Public License with others.": [], "It is no longer available under the GPL.": [], "The film was released by Mitra.": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), SCHEMA)
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(frame).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+
+
 def test_context_tree_scores(spark, rows):
     frame = spark.createDataFrame([(k, t, k % 5 != 0) for k, t in rows], SCHEMA + ", learn boolean")
     got = {r.doc_id: r for r in context_tree.score_texts(frame, "learn").collect()}
