@@ -95,11 +95,13 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text each.
+    """Cut a batch into runs of rows with about ``most`` bytes of text, or elements of lists, each.
 
-    A longer text is a slice of its own.
+    A longer text or list is a slice of its own.
     """
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = np.asarray(pc.fill_null(length(values), 0))
     total = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(sizes):

@@ -16,7 +16,6 @@ which token of one vocabulary is the other's usual counterpart.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -37,6 +36,8 @@ from opinio.session import new_run_folder
 BLOCK_BYTES = 3 << 20
 WORDS_AT_ONCE = 1 << 12
 WORDS_IN_LINE = 64
+#: Links that are counted together.
+LINKS_AT_ONCE = 1 << 20
 
 
 @dataclass
@@ -50,13 +51,18 @@ class Tokens:
 
 @dataclass
 class Vocabulary:
+    """Bytes of each id, and the id as it is written within a group and at the end of its part of one."""
+
     decoded: list[bytes]
     sizes: np.ndarray
+    inner: np.ndarray
+    last: np.ndarray
     encode: object
 
 
-def _vocabulary(pieces: list[bytes], encode) -> Vocabulary:
-    return Vocabulary(pieces, np.array([len(p) for p in pieces], np.int64), encode)
+def _vocabulary(pieces: list[bytes], end: bytes, encode) -> Vocabulary:
+    inner, last = (np.array([b"%d%b" % (i, sign) for i in range(len(pieces))], object) for sign in (b",", end))
+    return Vocabulary(pieces, np.array([len(p) for p in pieces], np.int64), inner, last, encode)
 
 
 @lru_cache(maxsize=2)
@@ -70,10 +76,9 @@ def byte_vocabulary(path: str) -> Vocabulary:
     # Byte-level vocabularies write printable bytes as themselves and the others, in order, as characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    with open(path, encoding="utf-8") as file:
-        special = {t["id"] for t in json.load(file).get("added_tokens", [])}
+    special = tokenizer.get_added_tokens_decoder()
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return _vocabulary([n.encode() if i in special else bytes(byte[c] for c in n) for i, n in enumerate(names)], tokenizer.encode_batch)
+    return _vocabulary([n.encode() if i in special else bytes(byte[c] for c in n) for i, n in enumerate(names)], b"|", tokenizer.encode_batch)
 
 
 @lru_cache(maxsize=2)
@@ -85,13 +90,12 @@ def piece_vocabulary(path: str) -> Vocabulary:
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     single = re.compile("<0x([0-9A-F]{2})>")
     decoded = [bytes.fromhex(m[1]) if (m := single.fullmatch(n)) else n.replace("▁", " ").encode() for n in names]
-    return _vocabulary(decoded, model.encode)
+    return _vocabulary(decoded, b";", model.encode)
 
 
-def _placed(vocabulary: Vocabulary, ids: list[list[int]], begin: np.ndarray, end: np.ndarray) -> Tokens:
+def _placed(vocabulary: Vocabulary, flat: np.ndarray, counts: list[int], begin: np.ndarray, end: np.ndarray) -> Tokens:
     """Tokens with the exact byte where each ends, given spans that are no finer than characters."""
-    text = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-    flat = np.fromiter(chain.from_iterable(ids), np.int64, len(text))
+    text = np.repeat(np.arange(len(counts)), counts)
     if not len(flat):
         return Tokens(flat, text, end)
     # A span's end is exact unless the next token begins before it, or is still within its character.
@@ -106,48 +110,56 @@ def byte_tokens(vocabulary: Vocabulary, texts: list[str]) -> Tokens:
     """Tokens of the texts put one after the other, each tokenised by itself."""
     found = vocabulary.encode(texts, add_special_tokens=False)
     ids = [e.ids for e in found]
-    spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64, 2 * sum(map(len, ids))).reshape(-1, 2)
+    counts = [len(i) for i in ids]
+    spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in found)), np.int64, 2 * sum(counts)).reshape(-1, 2)
     first = np.cumsum([0, *map(len, texts)])
-    spans += np.repeat(first[:-1], [len(i) for i in ids])[:, None]
+    spans += np.repeat(first[:-1], counts)[:, None]
     # These spans count characters.
     joined = np.frombuffer("".join(texts).encode(), np.uint8)
     byte = np.append(np.flatnonzero((joined & 0xC0) != 0x80), len(joined))
-    return _placed(vocabulary, ids, byte[spans[:, 0]], byte[spans[:, 1]])
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(counts))
+    return _placed(vocabulary, flat, counts, byte[spans[:, 0]], byte[spans[:, 1]])
 
 
 def piece_tokens(vocabulary: Vocabulary, texts: list[str]) -> Tokens:
     """The same for texts that begin with a space, which this kind of model adds itself."""
     found = [text.pieces for text in vocabulary.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
-    ids = [[p.id for p in pieces] for pieces in found]
-    counts = [len(i) for i in ids]
-    end = np.fromiter((p.end for pieces in found for p in pieces), np.int64, sum(counts))
+    counts = [len(pieces) for pieces in found]
+    # One number for both, as each look at a piece costs time.
+    both = np.array([p.id << 32 | p.end for pieces in found for p in pieces], np.int64)
+    ids, end = both >> 32, both & 0xFFFFFFFF
     first = np.cumsum([0, *(len(t.encode()) for t in texts)])[:-1]
     end += np.repeat(first + 1, counts)  # spans count bytes after the added space
     # Each span begins where the one before it ends.
     begin = np.concatenate([[-1], end[:-1]])[:len(end)]
-    return _placed(vocabulary, ids, begin, end)
+    return _placed(vocabulary, ids, counts, begin, end)
 
 
 def _decode_to(vocabulary: Vocabulary, tokens: Tokens, texts: list[bytes]) -> np.ndarray:
     """Which texts their tokens decode to, byte by byte."""
-    first = np.searchsorted(tokens.text, np.arange(len(texts) + 1)).tolist()
+    first = np.searchsorted(tokens.text, np.arange(len(texts) + 1))
     pieces = list(map(vocabulary.decoded.__getitem__, tokens.ids.tolist()))
+    # Normally all do: then the whole is the same, and each text's tokens end where it does.
+    ends = np.concatenate([[0], np.cumsum(vocabulary.sizes[tokens.ids])])[first[1:]]
+    if np.array_equal(ends, np.cumsum([len(t) for t in texts])) and b"".join(pieces) == b"".join(texts):
+        return np.ones(len(texts), bool)
+    first = first.tolist()
     return np.array([b"".join(pieces[a:b]) == t for a, b, t in zip(first, first[1:], texts)], bool)
 
 
-def _written_groups(a: Tokens, b: Tokens, cuts: np.ndarray, n: int) -> list[bytes]:
+def _written_groups(a: Tokens, b: Tokens, a_vocabulary: Vocabulary, b_vocabulary: Vocabulary, cuts: np.ndarray, n: int) -> list[bytes]:
     """Groups of each text as ``a1,a2|b1;a3|b2,b3``."""
-    parts = []
-    for tokens, last in ((a, b"|"), (b, b";")):
+    groups, parts = [], []
+    for tokens, vocabulary in ((a, a_vocabulary), (b, b_vocabulary)):
         group = np.searchsorted(cuts, tokens.end)
         final = np.append(np.diff(group) != 0, True)[:len(group)]
-        signs = (b"%d,", b"%d" + last)
-        parts.append((group, [signs[f] % i for i, f in zip(tokens.ids.tolist(), final.tolist())]))
+        groups.append(group)
+        parts.append(np.where(final, vocabulary.last[tokens.ids], vocabulary.inner[tokens.ids]))
     # Within a group, tokens of the first tokenizer come first.
-    order = np.argsort(np.concatenate([2 * parts[0][0], 2 * parts[1][0] + 1]), kind="stable").tolist()
-    written = parts[0][1] + parts[1][1]
+    order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+    written = np.concatenate(parts)[order].tolist()
     first = (np.searchsorted(a.text, np.arange(n + 1)) + np.searchsorted(b.text, np.arange(n + 1))).tolist()
-    return [b"".join([written[i] for i in order[x:y]])[:-1] for x, y in zip(first, first[1:])]
+    return [b"".join(written[x:y])[:-1] for x, y in zip(first, first[1:])]
 
 
 @dataclass
@@ -184,7 +196,7 @@ def align_words(words: list[bytes], alone: np.ndarray, a_vocabulary: Vocabulary,
     a, b = (Tokens(t.ids[keep], t.text[keep], t.end[keep]) for t in (a, b) for keep in (right[t.text],))
     cuts, at_a, at_b = np.intersect1d(a.end, b.end, assume_unique=True, return_indices=True)
     counts = [np.bincount(text, minlength=n) for text in (a.text, b.text, a.text[at_a])]
-    return Aligned(*counts, a.ids[at_a], b.ids[at_b], _written_groups(a, b, cuts, n), right)
+    return Aligned(*counts, a.ids[at_a], b.ids[at_b], _written_groups(a, b, a_vocabulary, b_vocabulary, cuts, n), right)
 
 
 def align_block(texts: pa.Array, a_vocabulary: Vocabulary, b_vocabulary: Vocabulary, digest: bool) -> pa.RecordBatch:
@@ -253,7 +265,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
     however large the corpus is.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "linked_a", LINKS_AT_ONCE) for b in batches):
             a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("linked_a", "linked_b"))
             pairs, n = np.unique(a << 32 | b, return_counts=True)
             yield pa.record_batch([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n, pa.int64())], ["a", "b", "n"])
@@ -278,7 +290,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, n, best = shared.value
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "linked_a", LINKS_AT_ONCE) for b in batches):
             linked = batch.column("linked_a")
             a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("linked_a", "linked_b"))
             at = np.searchsorted(code, a << 32 | b)
