@@ -4,14 +4,16 @@ A global ``row_number()`` over an unpartitioned window moves every row into
 one task. Instead the rows are range-partitioned (on the order key, or on a
 compact key that is monotone in it) and sorted within partitions on the
 full order key; each row records its partition and its position inside it,
-the result is checkpointed so every later pass sees the same boundaries,
-and a small table of per-partition counts (one row per partition) gives
-each partition its starting offset. Groups of identical rows are numbered
-as one weighted row and expanded afterwards (:func:`number_reviews`).
+the result is stored so every later pass sees the same boundaries, and a
+small table of per-partition counts (one row per partition) gives each
+partition its starting offset. Very large groups of identical rows are
+numbered as one weighted row and expanded afterwards (:func:`number_reviews`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,12 +66,16 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
 def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "ID",
                           start: int = 1, start_from: DataFrame | None = None,
                           range_by: list[Column] | None = None,
-                          weight: str | None = None) -> tuple[DataFrame, dict]:
+                          weight: str | None = None,
+                          stored: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, dict]:
     """:func:`assign_ids`, also returning ``{"rows", "ids", "max_weight"}``.
 
     The per-partition counts (one row per partition) are read once on the
     driver; offsets are their running totals and go back to the executors
-    as a broadcast of that small table.
+    as a broadcast of that small table. ``stored`` writes the ordered rows
+    and returns them read back, such as that of
+    :func:`opinio.session.scratch_tables`; without it they are checkpointed,
+    which takes more disk.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -79,8 +85,8 @@ def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "
         ordered = df.orderBy(*order_by)
     tagged = (ordered
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = stored(tagged) if stored else tagged.checkpoint(eager=True)
     size = F.col(weight) if weight else F.lit(1)
     counts = (tagged.groupBy("_pid")
               .agg(F.sum(size).alias("_n"), F.min("_pos").alias("_first"),
@@ -151,17 +157,29 @@ def continue_ids(new_rows: DataFrame, existing: DataFrame, order_by: list[Column
     return assign_ids(new_rows, order_by, id_col=id_col, start_from=base, range_by=range_by)
 
 
-def number_reviews(reviews: DataFrame, chunk: int = 100_000) -> DataFrame:
+def number_reviews(reviews: DataFrame, chunk: int = 100_000,
+                   stored: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Dense IDs 1..N over stored reviews ordered by rating (NULL first).
 
-    Identical rows are first collapsed to one row with a copy count (the
-    partial aggregate merges copies before the shuffle), the distinct rows
-    are numbered with the count as weight, and each run of copies is
-    expanded back to consecutive IDs.
+    Equal rows lie next to each other in that order. Only where more than
+    ``chunk`` rows are equal, which would fill one task, are they collapsed
+    to one row that is numbered with its copy count as weight and expanded
+    to consecutive IDs afterwards. Such groups are found by row hash, so the
+    rows themselves are shuffled once. ``stored`` is that of
+    :func:`assign_ids_with_stats`.
     """
-    runs = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    first, stats = assign_ids_with_stats(runs, review_order(), id_col="_first_id",
-                                         range_by=review_range_key(), weight="_copies")
+    row_hash = F.xxhash64(*reviews.columns)
+    counted = reviews.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_copies"))
+    # At most one hash for every ``chunk`` rows.
+    large = [r["_hash"] for r in counted.where(F.col("_copies") > chunk).select("_hash").collect()]
+    if not large:
+        return assign_ids_with_stats(reviews, review_order(), range_by=review_range_key(), stored=stored)[0]
+    hashes = F.broadcast(reviews.sparkSession.createDataFrame([(h,) for h in large], "_hash BIGINT"))
+    is_large = row_hash == hashes["_hash"]
+    single = reviews.join(hashes, is_large, "left_anti").withColumn("_copies", F.lit(1).cast("long"))
+    runs = reviews.join(hashes, is_large, "left_semi").groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first, stats = assign_ids_with_stats(single.unionByName(runs), review_order(), id_col="_first_id",
+                                         range_by=review_range_key(), weight="_copies", stored=stored)
     return expand_runs(first, "_first_id", "_copies", chunk=chunk, longest=stats["max_weight"])
 
 

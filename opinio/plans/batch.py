@@ -20,6 +20,7 @@ from opinio.plans.common import (NUMBERED_COLUMNS, numbered_reviews, prepared_st
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
 from opinio.plans.sqlparts import CONFORMED_REVIEWS
 from opinio.schemas import DETAIL_KEYS, RAW_PRODUCT_JSON_SCHEMA, RAW_REVIEW_JSON_SCHEMA, REVIEW_COLUMNS, SUMMARY_COLUMNS
+from opinio.session import scratch_tables
 from opinio.sources.files import export_csv, read_summary_csv, scan_json_tree, with_source_file
 from opinio.sources.tables import TableStore
 
@@ -45,10 +46,11 @@ def load_numbered_reviews_table(store: TableStore, raw: DataFrame, table: str =
     """Load raw review records and number them in a single write."""
     if "source_file" not in raw.columns:
         raw = with_source_file(raw)
-    rows = numbered(conform_reviews(raw, keep=("source_file",)))
-    rows = rows.select(*NUMBERED_COLUMNS, "source_file").withColumn(LOAD_ID, F.lit(load_id))
     marks.forget(store)
-    return store.create(rows, table, partition_by=[LOAD_ID])
+    with scratch_tables(store.spark, "numbering") as stored:
+        rows = numbered(conform_reviews(raw, keep=("source_file",)), stored=stored)
+        rows = rows.select(*NUMBERED_COLUMNS, "source_file").withColumn(LOAD_ID, F.lit(load_id))
+        return store.create(rows, table, partition_by=[LOAD_ID])
 
 
 def load_catalog_table(store: TableStore, raw: DataFrame, table: str = "products_metadata",
@@ -69,8 +71,9 @@ def number_reviews_table(store: TableStore, table: str = "reviews") -> DataFrame
     """Rewrite ``reviews`` with dense IDs 1..N ordered by rating, NULL first."""
     current = store.read(table)
     extra = [c for c in current.columns if c not in REVIEW_COLUMNS and c != "ID"]
-    rows = numbered(current.select(*REVIEW_COLUMNS, *extra))
-    out = store.replace(rows.select(*NUMBERED_COLUMNS, *extra), table, partition_by=[LOAD_ID])
+    with scratch_tables(store.spark, "numbering") as stored:
+        rows = numbered(current.select(*REVIEW_COLUMNS, *extra), stored=stored)
+        out = store.replace(rows.select(*NUMBERED_COLUMNS, *extra), table, partition_by=[LOAD_ID])
     marks.forget(store)
     return out
 

@@ -96,3 +96,8 @@ def test_hot_product_code_is_split_in_the_full_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_numbering_leaves_no_shuffle_of_rows_behind_the_ordered_ones(spark):
+    text = _plan(number_reviews(source_reviews(spark, data_dir("sf0.01"))))
+    assert "Window" not in text and "hashpartitioning" not in text
