@@ -43,11 +43,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Month boundaries are UTC months; adaptive execution re-plans joins and
     splits skewed partitions at run time (one product code may hold a large
-    share of all reviews).
+    share of all reviews). A task that writes rows of few table partitions
+    keeps a file open for each, where it would otherwise sort all its rows
+    by partition first and hold them in memory for that.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "16")
     ensure_checkpoint_dir(spark)
     return spark
 

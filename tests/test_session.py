@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from opinio.session import ensure_checkpoint_dir, shared_root
+from opinio.sources.tables import TableStore
 
 
 def test_shared_root_follows_the_checkpoint_setting(spark, work_dir):
@@ -10,3 +11,13 @@ def test_shared_root_follows_the_checkpoint_setting(spark, work_dir):
     assert root.endswith("checkpoints")
     assert ensure_checkpoint_dir(spark).startswith(root.replace("file:", "").rstrip("/")) or \
         root in ensure_checkpoint_dir(spark)
+
+
+def test_writing_few_partitions_takes_no_sort(spark):
+    store = TableStore.fresh(spark, "unsorted_write")
+    store.create(spark.range(6).selectExpr("id", "id % 2 AS part"), "numbers", partition_by=["part"])
+    insert = f"INSERT INTO {store.qualified('numbers')} SELECT id, id % 2 FROM range(6)"
+    plan = spark.sql(f"EXPLAIN {insert}").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+    spark.sql(insert)
+    assert sorted((r["id"], r["part"]) for r in store.read("numbers").collect()) == sorted([(i, i % 2) for i in range(6)] * 2)
