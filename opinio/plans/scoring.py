@@ -19,11 +19,13 @@ from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews, prepared_sto
 from opinio.plans.events import ingest_landed
 from opinio.plans.profiling import NUMBERED_REVIEWS_SQL
 from opinio.schemas import NO_RESPONSE, PRODUCT_KEY, SENTIMENTS
+from opinio.session import scratch_tables
 from opinio.sources.tables import TableStore
 
 SCORES_TABLE = "review_sentiment"
 ENRICHED_TABLE = "reviews_with_sentiment"
 RETRIES_TABLE = "review_sentiment_retries"
+RETRIED_TABLE = "reviews_with_retried_sentiment"
 MODEL_TABLE = "sentiment_model"
 QUALITY_TABLE = "sentiment_model_quality"
 PROBLEMS_TABLE = "review_problems"
@@ -65,25 +67,28 @@ def enriched_reviews(store: TableStore, table: str = ENRICHED_TABLE) -> DataFram
 
 
 def retry_failed_reviews(store: TableStore, model_factory, batch_size: int = 400,
-                         table: str = ENRICHED_TABLE, scores: str = RETRIES_TABLE) -> DataFrame:
+                         table: str = ENRICHED_TABLE, scores: str = RETRIES_TABLE,
+                         taken_up: str = RETRIED_TABLE) -> DataFrame:
     """Score the reviews again whose sentiment call failed, and update their labels.
 
     New scores are saved by ID first, so that no retried task asks the model
-    again, and then joined back. Only ID ranges with new labels are rewritten.
-    Calls that fail once more leave ``NO RESPONSE`` for the next run. Returns
-    the reviews taken up, with their labels afterwards.
+    again, and then joined back. Only ID ranges with new labels are rewritten,
+    and only the reviews taken up are shuffled for that. Calls that fail once
+    more leave ``NO RESPONSE`` for the next run. Returns the reviews taken up,
+    with their labels afterwards, as saved in the table ``taken_up``.
     """
-    failed = store.read(table).where(F.col("Sentiment") == NO_RESPONSE)
+    is_failed = F.col("Sentiment").eqNullSafe(F.lit(NO_RESPONSE))
+    failed = store.read(table).where(is_failed)
     again = sc.score_sentiment(failed.select("ID", "reviewText", ID_RANGE), model_factory, batch_size, allowed=SENTIMENTS)
     saved = store.replace(again.select("ID", ID_RANGE, "Sentiment"), scores)
-    taken_up = failed.drop("Sentiment").join(saved.select("ID", "Sentiment"), "ID").select(*ENRICHED_COLUMNS).checkpoint()
-
-    labels = saved.where(F.col("Sentiment") != NO_RESPONSE)
-    rows = store.read(table).join(labels.select(ID_RANGE).distinct(), ID_RANGE, "left_semi")
-    new = labels.select("ID", F.col("Sentiment").alias("new"))
-    updated = rows.join(new, "ID", "left").withColumn("Sentiment", F.coalesce("new", "Sentiment")).drop("new")
-    store.overwrite_partitions(updated.checkpoint(), table)
-    return taken_up
+    again_labelled = failed.drop("Sentiment").join(saved.select("ID", "Sentiment"), "ID")
+    again_labelled = store.replace(again_labelled.select(*ENRICHED_COLUMNS, ID_RANGE), taken_up)
+
+    ranges = saved.where(F.col("Sentiment") != NO_RESPONSE).select(ID_RANGE).distinct()
+    rows = store.read(table).where(~is_failed).unionByName(again_labelled).join(ranges, ID_RANGE, "left_semi")
+    with scratch_tables(store.spark, "retried_sentiment") as stored:
+        store.overwrite_partitions(stored(rows), table)
+    return again_labelled.select(*ENRICHED_COLUMNS)
 
 
 def train_sentiment_table(store: TableStore, table: str = "reviews", model: str = MODEL_TABLE,

@@ -45,12 +45,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     splits skewed partitions at run time (one product code may hold a large
     share of all reviews). A task that writes rows of few table partitions
     keeps a file open for each, where it would otherwise sort all its rows
-    by partition first and hold them in memory for that.
+    by partition first and hold them in memory for that. Stored tables are
+    compressed with zstd, as review texts take far less room that way.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "16")
+    spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
     ensure_checkpoint_dir(spark)
     return spark
 

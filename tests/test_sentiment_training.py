@@ -11,7 +11,7 @@ from opinio.models.standins import LexiconSentiment
 from opinio.models.trained import WordSentiment
 from opinio.operators.training import rating_label, train_word_weights
 from opinio.plans import scoring
-from opinio.schemas import NO_RESPONSE, RAW_REVIEW_SCHEMA
+from opinio.schemas import NO_RESPONSE, RAW_REVIEW_SCHEMA, REVIEW_SCHEMA
 from opinio.plans.batch import load_numbered_reviews_table
 from opinio.sources.tables import TableStore
 from tests.conftest import data_dir
@@ -107,3 +107,16 @@ def test_retries_change_failed_labels_only(spark, store, monkeypatch):
     second = {r.ID: r.Sentiment for r in scoring.retry_failed_reviews(store, LexiconSentiment()).collect()}
     assert set(second) == still and labels() == whole
     assert scoring.retry_failed_reviews(store, LexiconSentiment()).isEmpty() and labels() == whole
+
+
+def test_only_reviews_taken_up_are_joined_to_new_scores(spark):
+    store = TableStore.fresh(spark, "retried_rows")
+    rows = [("A", i, f"good {i}", NO_RESPONSE if i % 2 else None) for i in range(1, 9)]
+    given = spark.createDataFrame(rows, "asin string, ID long, reviewText string, Sentiment string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields if f.name not in given.columns]
+    whole = scoring.with_id_range(given.select("*", *missing).select(*scoring.ENRICHED_COLUMNS))
+    store.create(whole, scoring.ENRICHED_TABLE, partition_by=[scoring.ID_RANGE])
+    got = scoring.retry_failed_reviews(store, LexiconSentiment())
+    assert sorted(r.ID for r in got.collect()) == sorted(r.ID for r in store.read(scoring.RETRIED_TABLE).collect()) == [1, 3, 5, 7]
+    labels = {r.ID: r.Sentiment for r in scoring.enriched_reviews(store).collect()}
+    assert len(labels) == 8 and all((labels[i] is None) == (i % 2 == 0) for i in labels)
