@@ -9,7 +9,7 @@ again after a failure, in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.operators.joins import join_products
@@ -47,7 +47,7 @@ class JoinedReviews:
         loads = marks.stored_loads(self.store, self.reviews)
         self.store.drop(self.taken_in)
         rows = self._join(self.store.read(self.reviews), self.store.read(self.catalog), self.code_parts)
-        self.store.replace(self._arranged(rows), self.table, comment=JOINED_COMMENT, partition_by=[LOAD_ID, CODE_PART])
+        self.store.replace(rows, self.table, comment=JOINED_COMMENT, partition_by=[LOAD_ID, CODE_PART])
         self._remember(loads, self.code_parts)
 
     def take_in_reviews(self) -> None:
@@ -88,22 +88,30 @@ class JoinedReviews:
             codes = codes.withColumnRenamed(PRODUCT_KEY, "asin")
             reviews = self.store.read(self.reviews).where(F.col(LOAD_ID).isin(sorted(known)))
             catalog = self.store.read(self.catalog).join(codes, F.col(PRODUCT_KEY) == codes["asin"], "left_semi")
-            fresh = stored(self._join(reviews.join(codes, "asin", "left_semi"), catalog, parts))
+            reviews = reviews.join(codes, "asin", "left_semi")
+            fresh = self._join(reviews, catalog, parts)
             # Every joined row of a delivered code has a successor in its own partition.
-            touched = fresh.select(LOAD_ID, CODE_PART).distinct()
+            touched = reviews.select(LOAD_ID, self._code_part(parts)).distinct()
             kept = (self.store.read(self.table).join(touched, [LOAD_ID, CODE_PART], "left_semi")
                     .join(codes, "asin", "left_anti"))
-            self.store.overwrite_partitions(self._arranged(stored(kept.unionByName(fresh))), self.table)
+            self.store.overwrite_partitions(stored(kept.unionByName(fresh)), self.table)
 
     def read(self) -> DataFrame:
         return self.store.read(self.table).select(*NUMBERED_COLUMNS, *JOINED_PRODUCT_COLUMNS)
 
     def _join(self, reviews: DataFrame, catalog: DataFrame, parts: int) -> DataFrame:
         joined = join_products(reviews.select(*NUMBERED_COLUMNS, LOAD_ID), catalog)
-        return joined.withColumn(CODE_PART, F.pmod(F.xxhash64("asin"), F.lit(parts)).cast("int"))
+        return joined.select("*", self._code_part(parts))
+
+    def _code_part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64("asin"), F.lit(parts)).cast("int").alias(CODE_PART)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """One file for a small partition, several for a large one."""
+        """One file for each partition of a small load.
+
+        Not for the whole table: its joined rows are far larger than the
+        reviews, and are written where they were joined.
+        """
         return rows.hint("rebalance", LOAD_ID, CODE_PART)
 
     def _known(self) -> tuple[set[str], int]:

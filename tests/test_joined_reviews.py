@@ -96,3 +96,17 @@ def test_empty_tables(spark):
     store.append(_reviews(spark, ["A"], 1, "first"), "reviews")
     joined.take_in_reviews()
     assert len(_state(joined)) == 1
+
+
+def test_wide_joined_rows_are_written_where_they_were_joined(spark, joined, monkeypatch):
+    plans = []
+    replace = joined.store.replace
+
+    def seen(rows, table, **options):
+        plans.append((table, rows._jdf.queryExecution().optimizedPlan().toString()))
+        return replace(rows, table, **options)
+
+    monkeypatch.setattr(joined.store, "replace", seen)
+    joined.build()
+    plan = dict(plans)[joined.table]
+    assert "Join" in plan and "Rebalance" not in plan
