@@ -11,6 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Joined rows are much wider than the shuffled ones, so a product code's reviews are split from this size on.
+SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+
+
 def build_session(app_name: str = "opinio", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or get a session configured for these jobs.
@@ -53,6 +57,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "16")
     spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    if spark.conf.get(SKEW_THRESHOLD, None) is None:
+        spark.conf.set(SKEW_THRESHOLD, "64MB")
     ensure_checkpoint_dir(spark)
     return spark
 

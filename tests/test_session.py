@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from opinio.session import ensure_checkpoint_dir, shared_root
+from opinio.session import SKEW_THRESHOLD, ensure_checkpoint_dir, prepare_session, shared_root
 from opinio.sources.tables import TableStore
 
 
@@ -21,3 +21,16 @@ def test_writing_few_partitions_takes_no_sort(spark):
     assert "WriteFiles" in plan and "Sort" not in plan
     spark.sql(insert)
     assert sorted((r["id"], r["part"]) for r in store.read("numbers").collect()) == sorted([(i, i % 2) for i in range(6)] * 2)
+
+
+def test_a_chosen_skew_threshold_is_kept(spark):
+    before = spark.conf.get(SKEW_THRESHOLD)
+    try:
+        spark.conf.unset(SKEW_THRESHOLD)
+        prepare_session(spark)
+        assert spark.conf.get(SKEW_THRESHOLD) == "64MB"
+        spark.conf.set(SKEW_THRESHOLD, "32MB")
+        prepare_session(spark)
+        assert spark.conf.get(SKEW_THRESHOLD) == "32MB"
+    finally:
+        spark.conf.set(SKEW_THRESHOLD, before)
