@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm.text import hash_spaced_words, prepare, read_table, slices, together
+from opinio.llm.text import hash_spaced_words, prepare, read_table, slices, small_batches, together
 from opinio.session import new_run_folder
 
 #: Text whose words are tokenised together, and how many of them at a time; spans take much memory.
@@ -308,12 +308,15 @@ def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens, groups and links of every document under two public tokenizers.
 
     Alignments are stored in the session's shared folder, so texts are
-    tokenised once.
+    tokenised once. The result is stored there as well, as batches are small
+    only for queries that run here.
     """
     folder = os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                            os.path.join(folder, "piece_bpe_32k.model"), digest=True)
     path = new_run_folder(spark, "alignment")
-    aligned.write.parquet(path)
-    return (with_link_counts(spark.read.parquet(path))
+    with small_batches(spark, BLOCK_BYTES):
+        aligned.write.parquet(f"{path}/aligned")
+        with_link_counts(spark.read.parquet(f"{path}/aligned")).write.parquet(f"{path}/counted")
+    return (spark.read.parquet(f"{path}/counted")
             .select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))

@@ -6,11 +6,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from opinio.llm import token_alignment
+from opinio.llm.text import small_batches
 from tests.llm.texts import SCHEMA, corpus
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -81,5 +83,19 @@ def test_counts_over_the_corpus(spark, rows, tmp_path):
         assert got[key] == (n_a, n_b, len(links), len(links), sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links), digest)
 
 
+def test_long_lists_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    rows = spark.range(0, 4000, 1, 1).selectExpr("array_repeat(1, 1000) as linked")
+    with small_batches(spark, 1 << 20):
+        found = [r["size"] for r in rows.mapInArrow(sizes, "size long").collect()]
+    assert max(found) <= 1 << 20 and sum(found) >= 16_000_000
+    assert spark.conf.get(setting, None) == before
+
+
 def test_empty_table(spark):
     assert token_alignment.align_tokens(spark.createDataFrame([], SCHEMA), *PATHS).count() == 0
