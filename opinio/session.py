@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Joined rows are much wider than the shuffled ones, so a product code's reviews are split from this size on.
 SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+#: Parts that shuffles begin with; adaptive execution puts small ones together.
+FIRST_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Up to this many, a shuffle writes its parts without sorting rows in memory first.
+MOST_UNSORTED_PARTS = 200
 
 
 def build_session(app_name: str = "opinio", master: str | None = None,
@@ -51,6 +55,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     keeps a file open for each, where it would otherwise sort all its rows
     by partition first and hold them in memory for that. Stored tables are
     compressed with zstd, as review texts take far less room that way.
+    Shuffles begin with many parts whatever the session's usual number is, so
+    that a task's share of a large table fits in its memory.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -59,6 +65,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
     if spark.conf.get(SKEW_THRESHOLD, None) is None:
         spark.conf.set(SKEW_THRESHOLD, "64MB")
+    if spark.conf.get(FIRST_PARTS, None) is None and int(spark.conf.get("spark.sql.shuffle.partitions")) < MOST_UNSORTED_PARTS:
+        spark.conf.set(FIRST_PARTS, str(MOST_UNSORTED_PARTS))
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from opinio.session import SKEW_THRESHOLD, ensure_checkpoint_dir, prepare_session, shared_root
+from opinio.session import FIRST_PARTS, MOST_UNSORTED_PARTS, SKEW_THRESHOLD, ensure_checkpoint_dir, prepare_session, shared_root
 from opinio.sources.tables import TableStore
 
 
@@ -34,3 +34,18 @@ def test_a_chosen_skew_threshold_is_kept(spark):
         assert spark.conf.get(SKEW_THRESHOLD) == "32MB"
     finally:
         spark.conf.set(SKEW_THRESHOLD, before)
+
+
+def test_shuffles_begin_with_many_parts_in_a_session_of_few(spark):
+    chosen = spark.conf.get(FIRST_PARTS, None)
+    try:
+        spark.conf.unset(FIRST_PARTS)
+        prepare_session(spark)
+        assert spark.range(9).repartitionByRange("id")._jdf.queryExecution().executedPlan().toString().count(f", {MOST_UNSORTED_PARTS})") == 1
+        spark.conf.set(FIRST_PARTS, "16")
+        prepare_session(spark)
+        assert spark.conf.get(FIRST_PARTS) == "16"
+    finally:
+        spark.conf.unset(FIRST_PARTS)
+        if chosen is not None:
+            spark.conf.set(FIRST_PARTS, chosen)
