@@ -25,11 +25,24 @@ from opinio.session import ship_package
 
 
 def _slices(ids: np.ndarray, batch_size: int) -> list[np.ndarray]:
-    """Positions of rows grouped by ID batch, each group at most ``batch_size`` long."""
-    batches = (ids - 1) // batch_size
-    order = np.argsort(batches, kind="stable")
-    groups = np.split(order, np.flatnonzero(np.diff(batches[order])) + 1)
-    return [g[i:i + batch_size] for g in groups if len(g) for i in range(0, len(g), batch_size)]
+    """Positions of rows in order of ID, in slices of at most ``batch_size``.
+
+    Slices end where ID batches do. Batches of which only a few rows are here
+    share a slice with their neighbours, so rows in any order need few calls.
+    """
+    order = np.argsort(ids, kind="stable")
+    batches = (ids[order] - 1) // batch_size
+    edges = [*(np.flatnonzero(np.diff(batches)) + 1).tolist(), len(order)]
+    slices, start, end = [], 0, 0
+    for edge in edges:
+        if edge - start > batch_size and end > start:
+            slices.append(order[start:end])
+            start = end
+        while edge - start > batch_size:
+            slices.append(order[start:start + batch_size])
+            start += batch_size
+        end = edge
+    return [*slices, order[start:]] if start < len(order) else slices
 
 
 def label_texts(predict: Callable[[list[str]], list[str]], texts: pd.Series,
@@ -61,8 +74,9 @@ def score_sentiment(df: DataFrame, model_factory, batch_size: int = 400,
 
     Labels outside ``allowed``, when given, count as failed calls.
 
-    Partitions are sorted by ID first so that each call holds consecutive
-    IDs; numbered tables are written in ID ranges, so this sort is local.
+    Rows are put in order of ID within each Arrow batch only, so a task's
+    memory doesn't grow with its partition. Numbered tables are stored in
+    order of ID, so their calls hold consecutive IDs all the same.
     """
     ship_package(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(label_col, T.StringType())])
@@ -73,7 +87,7 @@ def score_sentiment(df: DataFrame, model_factory, batch_size: int = 400,
             pdf[label_col] = label_texts(predict, pdf[text_col], pdf[id_col], batch_size, allowed)
             yield pdf
 
-    return df.sortWithinPartitions(id_col).mapInPandas(run, schema)
+    return df.mapInPandas(run, schema)
 
 
 def problem_prompts(df: DataFrame, text_col: str = "reviewText") -> DataFrame:

@@ -69,6 +69,14 @@ def test_batches_hold_at_most_400_consecutive_ids(spark):
     assert max(int(r.Sentiment) for r in out) <= 400
 
 
+def test_scattered_ids_fill_calls_without_sorting_the_partition(spark):
+    df = spark.createDataFrame([(i, f"t{i}") for i in range(29_600, 0, -37)], "ID BIGINT, reviewText STRING").coalesce(1)
+    scored = sc.score_sentiment(df, RecordSizes())
+    sizes = sorted(int(r.Sentiment) for r in scored.collect())
+    assert len(sizes) == 800 and 380 <= sizes[400] <= sizes[-1] <= 400
+    assert "Sort" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failed_batch_marks_only_its_rows(spark):
     df = _frame(spark, 1000, text=lambda i: "boom" if i == 450 else f"t{i}").coalesce(1)
     out = {r.ID: r.Sentiment for r in sc.score_sentiment(df, FailOnMarker()).collect()}
