@@ -12,12 +12,19 @@ numbered as one weighted row and expanded afterwards (:func:`number_reviews`).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.schemas import REVIEW_COLUMNS
+from opinio.session import MOST_UNSORTED_PARTS
+
+#: Rows that a sorted partition holds as a rule, and at most in very large tables.
+ROWS_IN_PART = 100_000
+MOST_ROWS_IN_PART = 400_000
 
 # Order of stored reviews for numbering: rating first, then every content
 # column, so that only identical rows tie.
@@ -43,9 +50,22 @@ def review_range_key(prefix_chars: int = 64) -> list[Column]:
             F.substring("reviewerID", 1, prefix_chars).asc_nulls_first()]
 
 
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """How many range partitions to sort ``rows`` rows in.
+
+    A sort holds its partition in memory. Left alone, adaptive execution sizes
+    partitions by their compressed bytes, which says little about that: alike
+    reviews take hardly any. Up to ``MOST_UNSORTED_PARTS`` a shuffle needn't
+    sort while writing, so more are only made once they would grow too large.
+    """
+    few = min(math.ceil(rows / ROWS_IN_PART), MOST_UNSORTED_PARTS)
+    return max(few, math.ceil(rows / MOST_ROWS_IN_PART), min(spark.sparkContext.defaultParallelism, math.ceil(rows / 1000)), 1)
+
+
 def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
                start: int = 1, start_from: DataFrame | None = None,
-               range_by: list[Column] | None = None, weight: str | None = None) -> DataFrame:
+               range_by: list[Column] | None = None, weight: str | None = None,
+               rows: int | None = None) -> DataFrame:
     """Number all rows start, start+1, ... in ``order_by`` order.
 
     ``start_from`` may be a one-row DataFrame with a column ``start`` (such
@@ -59,15 +79,19 @@ def assign_ids(df: DataFrame, order_by: list[Column], id_col: str = "ID",
     With ``weight``, a row takes that many consecutive IDs and gets the
     first of them; running totals inside each partition then come from a
     window over the partition's rows.
+
+    ``rows``, the number of rows or a little more, keeps the partitions of
+    ``range_by`` to a size that fits in memory (see :func:`parts_for`).
     """
-    return assign_ids_with_stats(df, order_by, id_col, start, start_from, range_by, weight)[0]
+    return assign_ids_with_stats(df, order_by, id_col, start, start_from, range_by, weight, rows=rows)[0]
 
 
 def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "ID",
                           start: int = 1, start_from: DataFrame | None = None,
                           range_by: list[Column] | None = None,
                           weight: str | None = None,
-                          stored: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, dict]:
+                          stored: Callable[[DataFrame], DataFrame] | None = None,
+                          rows: int | None = None) -> tuple[DataFrame, dict]:
     """:func:`assign_ids`, also returning ``{"rows", "ids", "max_weight"}``.
 
     The per-partition counts (one row per partition) are read once on the
@@ -80,7 +104,8 @@ def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "
     spark = df.sparkSession
     cols = df.columns
     if range_by:
-        ordered = df.repartitionByRange(*range_by).sortWithinPartitions(*order_by)
+        parts = [] if rows is None else [parts_for(spark, rows)]
+        ordered = df.repartitionByRange(*parts, *range_by).sortWithinPartitions(*order_by)
     else:
         ordered = df.orderBy(*order_by)
     tagged = (ordered
@@ -100,7 +125,9 @@ def assign_ids_with_stats(df: DataFrame, order_by: list[Column], id_col: str = "
         running += row["_n"]
     stats = {"rows": sum(r["_rows"] for r in counts), "ids": running - start,
              "max_weight": max((r["_maxw"] for r in counts), default=0)}
-    table = spark.createDataFrame(offsets, "_pid INT, _first BIGINT, _base BIGINT")
+    # An Arrow table needs no Python workers to become rows.
+    columns = [pa.array([o[i] for o in offsets], kind) for i, kind in enumerate([pa.int32(), pa.int64(), pa.int64()])]
+    table = spark.createDataFrame(pa.table(columns, names=["_pid", "_first", "_base"]))
     # One row per partition: bounded by the partition count, safe to broadcast.
     numbered = tagged.join(F.broadcast(table), "_pid")
     if weight:
@@ -165,24 +192,32 @@ def number_reviews(reviews: DataFrame, chunk: int = 100_000,
     ``chunk`` rows are equal, which would fill one task, are they collapsed
     to one row that is numbered with its copy count as weight and expanded
     to consecutive IDs afterwards. Such groups are found by row hash, so the
-    rows themselves are shuffled once. ``stored`` is that of
+    rows themselves are shuffled once. Whole rows are only hashed when rows
+    dealt out by product, time and reviewer pile up in one place, as equal
+    rows must. ``stored`` is that of
     :func:`assign_ids_with_stats`.
     """
+    copies = F.count(F.lit(1)).alias("_copies")
+    place = F.pmod(F.xxhash64("asin", "unixReviewTime", "reviewerID"), F.lit(65_536))
+    total = reviews.groupBy(place).agg(copies).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.coalesce(F.max("_copies"), F.lit(0)).alias("most")).first()
     row_hash = F.xxhash64(*reviews.columns)
-    counted = reviews.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_copies"))
-    # At most one hash for every ``chunk`` rows.
-    large = [r["_hash"] for r in counted.where(F.col("_copies") > chunk).select("_hash").collect()]
+    large = []
+    if total["most"] > chunk:
+        # At most one hash for every ``chunk`` rows.
+        counted = reviews.groupBy(row_hash.alias("_hash")).agg(copies)
+        large = [r["_hash"] for r in counted.where(F.col("_copies") > chunk).select("_hash").collect()]
     if not large:
-        return assign_ids_with_stats(reviews, review_order(), range_by=review_range_key(), stored=stored)[0]
+        return assign_ids_with_stats(reviews, review_order(), range_by=review_range_key(), stored=stored, rows=total["rows"])[0]
     hashes = F.broadcast(reviews.sparkSession.createDataFrame([(h,) for h in large], "_hash BIGINT"))
     is_large = row_hash == hashes["_hash"]
     single = reviews.join(hashes, is_large, "left_anti").withColumn("_copies", F.lit(1).cast("long"))
     runs = reviews.join(hashes, is_large, "left_semi").groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("_copies"))
     first, stats = assign_ids_with_stats(single.unionByName(runs), review_order(), id_col="_first_id",
-                                         range_by=review_range_key(), weight="_copies", stored=stored)
+                                         range_by=review_range_key(), weight="_copies", stored=stored, rows=total["rows"])
     return expand_runs(first, "_first_id", "_copies", chunk=chunk, longest=stats["max_weight"])
 
 
 __all__ = ["REVIEW_COLUMNS", "REVIEW_ORDER", "assign_ids", "assign_ids_with_stats", "continue_ids",
            "expand_runs",
-           "max_id", "number_reviews", "review_order", "review_range_key"]
+           "max_id", "number_reviews", "parts_for", "review_order", "review_range_key"]

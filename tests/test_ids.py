@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
+from opinio.operators import ids as numbering
 from opinio.operators.ids import assign_ids, continue_ids, max_id, number_reviews, review_order
 from opinio.schemas import REVIEW_COLUMNS, REVIEW_SCHEMA
 
@@ -91,3 +92,35 @@ def test_hot_copy_group_spreads_over_tasks(spark):
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert sum(sizes) == 3600
     assert max(sizes) <= 1500, sizes
+
+
+def _sorted_parts(spark, number):
+    """Rows in each sorted partition while ``number`` runs, given a function that stores rows."""
+    sizes = []
+
+    def stored(rows):
+        rows = rows.checkpoint()
+        sizes.extend(r["count"] for r in rows.groupBy("_pid").count().collect())
+        return rows
+
+    number(stored).count()
+    return sizes
+
+
+def test_alike_reviews_are_sorted_in_parts_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_IN_PART", 1000)
+    # Such rows hardly take any room in a shuffle.
+    alike = spark.createDataFrame(_rows(1), REVIEW_SCHEMA).drop("unixReviewTime").crossJoin(
+        spark.range(40_000).withColumnRenamed("id", "unixReviewTime")).select(*REVIEW_COLUMNS)
+    sizes = _sorted_parts(spark, lambda stored: number_reviews(alike, stored=stored))
+    assert sum(sizes) == 40_000 and max(sizes) < 3000
+
+
+def test_whole_rows_are_compared_where_many_share_product_time_and_reviewer(spark):
+    one = spark.createDataFrame(_rows(1), REVIEW_SCHEMA)
+    copies = one.crossJoin(spark.range(60)).drop("id")
+    other = one.drop("summary").crossJoin(spark.range(60).selectExpr("cast(id as string) as summary")).select(*REVIEW_COLUMNS)
+    rows = copies.unionByName(other)
+    sizes = _sorted_parts(spark, lambda stored: number_reviews(rows, chunk=50, stored=stored))
+    assert sum(sizes) == 61
+    assert sorted(r.ID for r in number_reviews(rows, chunk=50).collect()) == list(range(1, 121))
