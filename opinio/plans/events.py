@@ -49,10 +49,9 @@ def append_new_reviews(store: TableStore, rows: DataFrame, table: str = "reviews
     ``file_name``. Returns the appended rows with their IDs.
     """
     base, _ = marks.base_and_mark(store, table)
-    unique = ev.collapse_repeats(rows, [F.min("file_name").alias("source_file")])
-    numbered = assign_ids(unique, _new_row_order(), start=base + 2, range_by=_new_row_range())
-    # Materialize the new rows before they are appended to the table they were numbered against.
-    numbered = numbered.checkpoint(eager=True)
+    unique = ev.collapse_repeats(rows, [F.min("file_name").alias("source_file")]).checkpoint(eager=True)
+    # The numbered rows are stored before they are appended to the table they were numbered against.
+    numbered = assign_ids(unique, _new_row_order(), start=base + 2, range_by=_new_row_range(), rows=unique.count())
     load_id = load_id or f"events-{uuid.uuid4().hex[:12]}"
     store.append(numbered.withColumn(LOAD_ID, F.lit(load_id)), table)
     marks.record(store, numbered, load_id)
