@@ -82,19 +82,24 @@ def parse_event_body(body: Column | str) -> Column:
     struct is NULL unless the whole body is one JSON object. The parser stops
     at the end of a value, so the body is read as the first of two elements
     of a list: whatever follows the object would keep the parser from finding
-    the second, which holds the body's hash.
+    the second, which holds the body's hash. The list is bound to the variable
+    of a function, as an expression is parsed again at each of its uses.
     """
     c = _col(body)
     mark = F.xxhash64(c).cast("string")
     listed = F.from_json(F.concat(F.lit("["), c, F.lit(',{"asin":"'), mark, F.lit('"}]')), T.ArrayType(EVENT_BODY_SCHEMA), _STRICT_JSON)
-    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["asin"] == mark)
-    parsed = F.get(listed, F.lit(0))
-    # A text of digits is a number unless the body may hold it in quotes; only then is the body read again.
-    number = parsed["partition_number"]
-    quoted = c.rlike(r'partition_number"\s*:\s*"|\\u00[4-7]')
-    literal = F.from_json(c, "partition_number bigint", _STRICT_JSON)["partition_number"].cast("string")
-    number = F.when(number.rlike(r"\A-?[0-9]+\z"), F.when(quoted, literal).otherwise(number))
-    return F.when(whole, parsed.withField("partition_number", number))
+
+    def first_of(listed: Column) -> Column:
+        whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1))["asin"] == mark)
+        parsed = F.get(listed, F.lit(0))
+        # A text of digits is a number unless the body may hold it in quotes; only then is the body read again.
+        number = parsed["partition_number"]
+        quoted = c.rlike(r'partition_number"\s*:\s*"|\\u00[4-7]')
+        literal = F.from_json(c, "partition_number bigint", _STRICT_JSON)["partition_number"].cast("string")
+        number = F.when(number.rlike(r"\A-?[0-9]+\z"), F.when(quoted, literal).otherwise(number))
+        return F.when(whole, parsed.withField("partition_number", number))
+
+    return F.get(F.transform(F.array(listed), first_of), F.lit(0))
 
 
 def is_json_object(parsed: Column | str) -> Column:

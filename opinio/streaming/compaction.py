@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opinio.operators.ids import parts_for
 from opinio.plans import marks
 from opinio.sources.tables import TableStore
 from opinio.streaming.ingest import LOAD_ID, STREAM_QUARANTINE
@@ -40,7 +41,8 @@ def compact_reviews(store: TableStore, table: str = "reviews") -> DataFrame:
     """
     load = _merged_load(marks.stored_loads(store, table))
     order = [LOAD_ID, "asin", "ID"]
-    store.rewrite(table, lambda rows: rows.withColumn(LOAD_ID, load).repartitionByRange(*order).sortWithinPartitions(*order))
+    parts = parts_for(store.spark, marks.current(store, table).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+    store.rewrite(table, lambda rows: rows.withColumn(LOAD_ID, load).repartitionByRange(parts, *order).sortWithinPartitions(*order))
     # Marks of the merged loads are taken now, so that the next micro-batch needn't.
     marks.forget(store)
     marks.current(store, table)

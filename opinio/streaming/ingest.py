@@ -123,7 +123,7 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
                 if overlap:
                     earlier = store.read(table).where(F.col(LOAD_ID).isin(overlap))
                     fresh = new_rows_only(unique, earlier, lo, hi)
-            numbered = assign_ids(fresh, _order(), start=base + 2, range_by=_range()).checkpoint(eager=True)
+            numbered = assign_ids(fresh, _order(), start=base + 2, range_by=_range(), rows=unique.count())
             store.overwrite_partition(numbered, table, LOAD_ID, load_id)
             marks.record(store, numbered, load_id)
             if on_appended is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from opinio.operators.events import split_landed
 from opinio.operators.ids import number_reviews
 from opinio.plans import insights, profiling
 from opinio.plans.batch import load_reviews_table
@@ -57,6 +58,13 @@ def test_numbering_has_no_single_task_step_over_rows(spark):
     assert "BroadcastHashJoin" in text
 
 
+def test_an_event_body_is_parsed_once(spark):
+    rows, _ = split_landed(source(spark, data_dir("sf0.001"), "review_events"))
+    optimized = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The other use reads one field of the few bodies that may hold a quoted number.
+    assert optimized.count("from_json(ArrayType") == 1
+
+
 def test_id_range_filter_reaches_the_scan(spark):
     store = TableStore.fresh(spark, "pushdown")
     load_reviews_table(store, source(spark, data_dir("sf0.001"), "reviews"))
