@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 #: Parts that shuffles begin with; adaptive execution puts small ones together.
 FIRST_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: Most that a task reads of a table's files. Stored reviews are some ten times as large once read.
+READ_BY_TASK = "spark.sql.files.maxPartitionBytes"
 #: Up to this many, a shuffle writes its parts without sorting rows in memory first.
 MOST_UNSORTED_PARTS = 200
 
@@ -56,7 +58,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     by partition first and hold them in memory for that. Stored tables are
     compressed with zstd, as review texts take far less room that way.
     Shuffles begin with many parts whatever the session's usual number is, so
-    that a task's share of a large table fits in its memory.
+    that a task's share of a large table fits in its memory. For the same
+    reason, and to keep all cores busy to the end, tasks read small shares of
+    compressed tables.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -67,6 +71,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
         spark.conf.set(SKEW_THRESHOLD, "64MB")
     if spark.conf.get(FIRST_PARTS, None) is None and int(spark.conf.get("spark.sql.shuffle.partitions")) < MOST_UNSORTED_PARTS:
         spark.conf.set(FIRST_PARTS, str(MOST_UNSORTED_PARTS))
+    if spark.conf.get(READ_BY_TASK, None) is None:
+        spark.conf.set(READ_BY_TASK, "16MB")
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -113,9 +113,8 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
             if only_later:
                 good = after_mark(good, mark=marks.latest_time_outside(store, own, table))
             unique = collapse_repeats(good, [F.min("file_name").alias("source_file")]).drop("copies")
-            unique = unique.checkpoint(eager=True)
             base, _ = marks.base_and_mark(store, table, exclude=load_id)
-            lo, hi = time_bounds(unique)
+            lo, hi = time_bounds(good)
             fresh = unique
             if lo is not None:
                 # Only earlier stream loads whose seconds overlap this batch can hold equal rows.
@@ -123,7 +122,9 @@ def ingest_stream(store: TableStore, events: DataFrame, checkpoint: str, stream_
                 if overlap:
                     earlier = store.read(table).where(F.col(LOAD_ID).isin(overlap))
                     fresh = new_rows_only(unique, earlier, lo, hi)
-            numbered = assign_ids(fresh, _order(), start=base + 2, range_by=_range(), rows=unique.count())
+            # Stored once compared, as numbering reads them several times.
+            fresh = fresh.checkpoint(eager=True)
+            numbered = assign_ids(fresh, _order(), start=base + 2, range_by=_range(), rows=fresh.count())
             store.overwrite_partition(numbered, table, LOAD_ID, load_id)
             marks.record(store, numbered, load_id)
             if on_appended is not None:

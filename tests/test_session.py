@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from opinio.session import FIRST_PARTS, MOST_UNSORTED_PARTS, SKEW_THRESHOLD, ensure_checkpoint_dir, prepare_session, shared_root
+from opinio.session import FIRST_PARTS, MOST_UNSORTED_PARTS, READ_BY_TASK, SKEW_THRESHOLD, ensure_checkpoint_dir, prepare_session, shared_root
 from opinio.sources.tables import TableStore
 
 
@@ -49,3 +49,18 @@ def test_shuffles_begin_with_many_parts_in_a_session_of_few(spark):
         spark.conf.unset(FIRST_PARTS)
         if chosen is not None:
             spark.conf.set(FIRST_PARTS, chosen)
+
+
+def test_tasks_read_small_shares_of_tables_unless_chosen_otherwise(spark):
+    chosen = spark.conf.get(READ_BY_TASK, None)
+    try:
+        spark.conf.unset(READ_BY_TASK)
+        prepare_session(spark)
+        assert spark.conf.get(READ_BY_TASK) == "16MB"
+        spark.conf.set(READ_BY_TASK, "64MB")
+        prepare_session(spark)
+        assert spark.conf.get(READ_BY_TASK) == "64MB"
+    finally:
+        spark.conf.unset(READ_BY_TASK)
+        if chosen is not None:
+            spark.conf.set(READ_BY_TASK, chosen)
