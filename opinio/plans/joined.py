update_joined_reviews: join touched partitions anew instead of copying joined rows

Symptom: A catalog delivery read the joined table, took out the delivered products, wrote all rows to a scratch table and then wrote them again. With a large delivery the joined rows were also shuffled.
Evidence: The joined rows are several times as wide as the reviews. Over 1.1 million reviews the run was stopped at 0.79 GB of disk, in the shuffle that takes out the delivered products.
Fix: Partitions with reviews of delivered products are joined from the reviews and the catalog and written once. Other partitions stay as they are, and the joined table is no longer read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3117 -> 2368 s, shuffle 12.15 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 10.44 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13903 -> 10568 s, shuffle 72.88 -> 55.55 GB, spill 0.04 -> 0.01 GB, read 78.34 -> 62.97 GB, longest task 192 -> 16 s, peak JVM execution memory of a task 320 -> 286 MB; with hot keys, at 1 GB of input CPU 3242 -> 2304 s, shuffle 11.87 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 10.32 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -86,15 +86,13 @@ class JoinedReviews:
                 rows.join(codes, PRODUCT_KEY, "left_anti").unionByName(delivered, allowMissingColumns=True).select(*rows.columns)))
 
             codes = codes.withColumnRenamed(PRODUCT_KEY, "asin")
-            reviews = self.store.read(self.reviews).where(F.col(LOAD_ID).isin(sorted(known)))
-            catalog = self.store.read(self.catalog).join(codes, F.col(PRODUCT_KEY) == codes["asin"], "left_semi")
-            reviews = reviews.join(codes, "asin", "left_semi")
-            fresh = self._join(reviews, catalog, parts)
-            # Every joined row of a delivered code has a successor in its own partition.
-            touched = reviews.select(LOAD_ID, self._code_part(parts)).distinct()
-            kept = (self.store.read(self.table).join(touched, [LOAD_ID, CODE_PART], "left_semi")
-                    .join(codes, "asin", "left_anti"))
-            self.store.overwrite_partitions(stored(kept.unionByName(fresh)), self.table)
+            reviews = self.store.read(self.reviews).where(F.col(LOAD_ID).isin(sorted(known))).select("*", self._code_part(parts))
+            # At most a row for each partition of the table, so it is safe to broadcast.
+            touched = F.broadcast(stored(reviews.join(codes, "asin", "left_semi").select(LOAD_ID, CODE_PART).distinct()))
+            # These partitions are joined anew as a whole, as their joined rows are far larger than the reviews.
+            reviews = reviews.join(touched, [LOAD_ID, CODE_PART], "left_semi")
+            catalog = self.store.read(self.catalog).select("*", self._code_part(parts, PRODUCT_KEY)).join(touched, CODE_PART, "left_semi")
+            self.store.overwrite_partitions(self._join(reviews, catalog, parts), self.table)
 
     def read(self) -> DataFrame:
         return self.store.read(self.table).select(*NUMBERED_COLUMNS, *JOINED_PRODUCT_COLUMNS)
@@ -103,8 +101,8 @@ class JoinedReviews:
         joined = join_products(reviews.select(*NUMBERED_COLUMNS, LOAD_ID), catalog)
         return joined.select("*", self._code_part(parts))
 
-    def _code_part(self, parts: int) -> Column:
-        return F.pmod(F.xxhash64("asin"), F.lit(parts)).cast("int").alias(CODE_PART)
+    def _code_part(self, parts: int, code: str = "asin") -> Column:
+        return F.pmod(F.xxhash64(code), F.lit(parts)).cast("int").alias(CODE_PART)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """One file for each partition of a small load.

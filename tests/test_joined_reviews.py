@@ -9,7 +9,7 @@ from opinio.operators.joins import join_products
 from opinio.plans import marks
 from opinio.plans.batch import LOAD_ID
 from opinio.plans.common import NUMBERED_COLUMNS, numbered_reviews
-from opinio.plans.joined import JoinedReviews
+from opinio.plans.joined import CODE_PART, JoinedReviews
 from opinio.schemas import JOINED_PRODUCT_COLUMNS, REVIEW_SCHEMA
 from opinio.sources.tables import TableStore
 
@@ -110,3 +110,20 @@ def test_wide_joined_rows_are_written_where_they_were_joined(spark, joined, monk
     joined.build()
     plan = dict(plans)[joined.table]
     assert "Join" in plan and "Rebalance" not in plan
+
+
+def test_a_delivery_joins_only_its_partitions_and_reads_no_joined_rows(spark, joined, monkeypatch):
+    written = []
+    overwrite = joined.store.overwrite_partitions
+
+    def seen(rows, table):
+        written.append((rows._jdf.queryExecution().optimizedPlan().toString(), {r[CODE_PART] for r in rows.select(CODE_PART).collect()}))
+        overwrite(rows, table)
+
+    monkeypatch.setattr(joined.store, "overwrite_partitions", seen)
+    joined.take_in_products(_catalog(spark, [("B", "Music"), ("no reviews", "Toys")]))
+    ((plan, parts),) = written
+    assert f"{joined.store.database}.reviews[" in plan
+    assert f"{joined.store.database}.{joined.table}[" not in plan
+    assert parts == {r[0] for r in joined.store.read(joined.table).where("asin = 'B'").select(CODE_PART).collect()}
+    assert len(_state(joined)) == 6
