@@ -11,7 +11,7 @@ reading only their own partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.sources.tables import TableStore
@@ -64,6 +64,13 @@ def current(store: TableStore, table: str = "reviews", marks_table: str = MARKS)
     return store.read(marks_table).join(loads, LOAD_ID, "left_semi")
 
 
+def merged(marks: DataFrame, load: Column) -> DataFrame:
+    """Marks of the loads that ``load`` puts together, from the marks of each."""
+    return marks.groupBy(load.alias(LOAD_ID)).agg(
+        F.max("max_id").alias("max_id"), F.min("min_time").alias("min_time"),
+        F.max("max_time").alias("max_time"), F.sum("rows").alias("rows"))
+
+
 def latest_time_outside(store: TableStore, prefix: str, table: str = "reviews") -> int | None:
     """Latest stored time, leaving out loads named ``prefix...``."""
     return current(store, table).where(~F.col(LOAD_ID).startswith(prefix)).agg(F.max("max_time")).first()[0]

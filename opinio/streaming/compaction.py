@@ -41,11 +41,11 @@ def compact_reviews(store: TableStore, table: str = "reviews") -> DataFrame:
     """
     load = _merged_load(marks.stored_loads(store, table))
     order = [LOAD_ID, "asin", "ID"]
-    parts = parts_for(store.spark, marks.current(store, table).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+    merged = marks.merged(marks.current(store, table), load)
+    parts = parts_for(store.spark, merged.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
     store.rewrite(table, lambda rows: rows.withColumn(LOAD_ID, load).repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    # Marks of the merged loads are taken now, so that the next micro-batch needn't.
-    marks.forget(store)
-    marks.current(store, table)
+    # The rows are the same as before, so the table needn't be read for the marks of its merged loads.
+    store.replace(merged, marks.MARKS, partition_by=[LOAD_ID])
     if store.exists(STREAM_QUARANTINE):
         load = _merged_load(marks.stored_loads(store, STREAM_QUARANTINE))
         store.rewrite(STREAM_QUARANTINE, lambda rows: rows.withColumn(LOAD_ID, load).hint("rebalance", LOAD_ID))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from opinio.plans import marks
 from opinio.plans.common import NUMBERED_COLUMNS, prepared_store
+from opinio.schemas import REVIEW_SCHEMA
+from opinio.sources.tables import TableStore
 from opinio.streaming import dedupe
 from opinio.streaming.compaction import compact_reviews
 from opinio.streaming.ingest import ingest_stream
@@ -52,6 +55,23 @@ def test_compacted_reviews_keep_their_rows_and_the_stream_goes_on(spark):
     assert after.count() == len(before) + 1 == after.select("ID").distinct().count()
 
 
+def test_marks_of_merged_loads_come_from_earlier_marks(spark, monkeypatch):
+    store = TableStore.fresh(spark, "compacted_marks")
+    # Review times, NULL among them, of a first load and of four micro-batches.
+    loads = {"batch-load": [7, None], "stream-events-000000000000": [20, 21, 21], "stream-events-000000000001": [None],
+             "stream-events-000000000002": [5], "stream-events-000000000003": [30]}
+    times = [(load, time) for load, of_load in loads.items() for time in of_load]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(times, 1)], "ID long, load_id string, unixReviewTime long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields if f.name != "unixReviewTime"]
+    store.create(rows.select("*", *missing), "reviews", partition_by=[marks.LOAD_ID])
+    marks.current(store)
+    monkeypatch.setattr(marks, "record", lambda *_: pytest.fail("the compacted table was read for its marks"))
+    for _ in range(2):
+        compact_reviews(store)
+        kept = {r[marks.LOAD_ID]: tuple(r[c] for c in ("max_id", "min_time", "max_time", "rows")) for r in marks.current(store).collect()}
+        assert kept == {"batch-load": (2, 7, 7, 2), "stream-events-compacted": (7, 5, 21, 5), "stream-events-000000000003": (8, 30, 30, 1)}
+
+
 def test_the_log_of_events_counts_the_same_through_compactions(spark):
     store = prepared_store(spark, data_dir("sf0.001"), "log_compaction", catalog=False)
     events = spark.read.parquet(f"{data_dir('sf0.001')}/review_events.parquet")
